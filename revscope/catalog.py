@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,15 +13,22 @@ _MODULES = (
     "plans.queries",
     "history.queries",
     "streaming.queries",
+    "graph.queries",
+    "sketches.queries",
+    "learning.queries",
 )
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the query modules."""
-    modules = [import_module(f"revscope.{name}") for name in _MODULES]
+def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define."""
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of the library."""
+    return queries_of(*(import_module(f"revscope.{name}") for name in _MODULES))

@@ -38,6 +38,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. A table has a true
+    size, so the steps after it are planned from facts, and they read only the columns they need.
+    """
+    path = output_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage is kept, so lost blocks are recomputed."""
@@ -46,26 +57,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-class LoopState:
-    """The successive values of one variable of an iterative job, each stored as a table.
-
-    A checkpoint inherits its plan's size estimate, which a loop that joins its state to itself
-    squares in every pass. A table has a true size, so each pass is planned from facts. Only the
-    last two values are kept.
-    """
-
-    def __init__(self, spark: SparkSession, name: str):
-        self._root = output_folder(spark, name)
-        self._folders = filesystem.OwnFolders(spark, self._root)
-        self._recent: list[str] = []
-
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Write the next value and return it without its lineage."""
-        name = self._folders.new_name()
-        path = filesystem.join(self._root, name)
-        rows.write.parquet(path)
-        self._recent = [*self._recent[-1:], name]
-        self._folders.keep_only(self._recent)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
