@@ -61,7 +61,7 @@ def _find_hubs(edges: DataFrame) -> DataFrame | None:
         return None
     shards = edges.groupBy("source").agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))
     hubs = shards.where("n_shards > 1").toArrow()
-    return spark.createDataFrame(hubs) if hubs else None
+    return spark.createDataFrame(hubs, shards.schema) if hubs else None
 
 
 def directed(pairs: DataFrame, source: str, target: str) -> DataFrame:

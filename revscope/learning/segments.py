@@ -42,7 +42,7 @@ def cluster_editors(revisions: DataFrame, k: int = 5) -> DataFrame:
     decide the outcome. k-means can settle badly, so the best of several starts is kept.
     """
     styles = checkpoint(working_styles(revisions))
-    if styles.isEmpty():
+    if len(styles.drop("editor").distinct().take(2)) < 2:
         return styles.withColumn("cluster", F.lit(0))
     measured = styles.withColumn("measures", array_to_vector(F.array(*map(F.log1p, _COUNTS), "minor_share")))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(measured)

@@ -9,7 +9,6 @@ results are exact wherever the cuts fall, and without large keys the plan is the
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -38,10 +37,14 @@ class Sequences:
 
         n_rows = rows.count()
         piece_size = piece_rows(rows.sparkSession, n_rows)
-        if n_rows > piece_size and (cuts := self._choose_cuts(rows, piece_size)):
-            self._cuts = rows.sparkSession.createDataFrame(cuts.select([key, "_cuts"]))
-            self._has_many_copies = any(cuts["repeats_a_cut"].to_pylist())
-            self._max_cuts = max(cuts["n_cuts"].to_pylist())
+        if n_rows <= piece_size:
+            return
+        cuts = self._choose_cuts(rows, piece_size)
+        # Fetching the cuts fixes them, whatever a second run of the sample would give.
+        if fixed := cuts.toArrow():
+            self._cuts = rows.sparkSession.createDataFrame(fixed, cuts.schema).select(key, "_cuts")
+            self._has_many_copies = any(fixed["repeats_a_cut"].to_pylist())
+            self._max_cuts = max(fixed["n_cuts"].to_pylist())
 
     def without_copies(self, rows: DataFrame) -> DataFrame:
         """Each row once. Copies sort next to each other, so normally this needs no extra shuffle."""
@@ -102,7 +105,7 @@ class Sequences:
         """Number each key's rows from 1."""
         return self.with_running_total(rows, name, F.lit(1))
 
-    def _choose_cuts(self, rows: DataFrame, piece_size: int) -> pa.Table:
+    def _choose_cuts(self, rows: DataFrame, piece_size: int) -> DataFrame:
         """One cut per ``piece_size`` rows of a key, so a few per shuffle partition in all."""
         step = min(piece_size, _SAMPLES_PER_PIECE)
         sample = rows.select(self._key, F.struct(*self._order).alias("place")).sample(step / piece_size, seed=0)
@@ -113,7 +116,6 @@ class Sequences:
             .groupBy(self._key)
             .agg(F.sort_array(F.collect_set("place")).alias("_cuts"), F.count("*").alias("n_cuts"))
             .withColumn("repeats_a_cut", F.size("_cuts") < F.col("n_cuts"))
-            .toArrow()
         )
 
     def _with_piece(self, rows: DataFrame) -> DataFrame:

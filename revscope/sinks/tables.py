@@ -54,13 +54,18 @@ class VersionedTable:
         """The batches that ``replace`` has been told the table contains."""
         return list(self._commit.batches)
 
+    def create(self, schema: StructType) -> None:
+        """Commit an empty table, unless there is a table already."""
+        if not self.exists:
+            self._publish(_Commit(1, schema.jsonValue()))
+
     def read(self) -> DataFrame:
         """The rows as of the newest commit that this object has found or made."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been committed at {self._root}")
         reader = self._spark.read.schema(StructType.fromJson(self._commit.schema))
         layers = [reader.parquet(filesystem.join(self._root, name)) for name in self._commit.layers]
-        return _newest_per_key(layers, self._commit.keys)
+        return _newest_per_key(layers, self._commit.keys) if layers else reader.parquet()
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows``, which may be derived from ``read()``, the whole table.
@@ -83,12 +88,14 @@ class VersionedTable:
     def _write(self, rows: DataFrame, keys: list[str], below: list[str], batches: list[str]) -> None:
         previous, layer = self._commit, self._folders.new_name()
         rows.write.parquet(filesystem.join(self._root, layer))
-        commit = _Commit(previous.number + 1, rows.schema.jsonValue(), keys, [*below, layer], batches)
+        self._publish(_Commit(previous.number + 1, rows.schema.jsonValue(), keys, [*below, layer], batches))
+        # The version before stays, for readers that are in the middle of it.
+        self._folders.keep_only([*previous.layers, layer])
+
+    def _publish(self, commit: _Commit) -> None:
         path = filesystem.join(self._commits, f"{commit.number:012d}.json")
         filesystem.publish_text(self._spark, path, json.dumps(asdict(commit)))
         self._commit = commit
-        # The version before stays, for readers that are in the middle of it.
-        self._folders.keep_only(previous.layers + commit.layers)
 
     def _newest_commit(self) -> _Commit:
         names = [name for name in filesystem.list_names(self._spark, self._commits) if name.endswith(".json")]

@@ -17,13 +17,12 @@ def leaderboards(log: DataFrame, runner: StreamRunner, k: int = TOP_K) -> DataFr
     Totals only rise, so the new leaders are among the old ones and the names in the batch. The
     full set of totals is never read again.
     """
-    table = runner.table("leaders")
+    table = runner.table("leaders", "kind string, rank int, name string, n_edits bigint")
 
     def publish(changed: DataFrame) -> None:
-        if table.exists:
-            both = changed.unionByName(table.read().drop("rank"))
-            changed = both.groupBy("kind", "name").agg(F.max("n_edits").alias("n_edits"))
-        leaders = top_per_group(changed, ["kind"], [F.desc("n_edits"), "name"], k)
+        both = changed.unionByName(table.read().drop("rank"))
+        totals = both.groupBy("kind", "name").agg(F.max("n_edits").alias("n_edits"))
+        leaders = top_per_group(totals, ["kind"], [F.desc("n_edits"), "name"], k)
         table.replace(leaders.select("kind", "rank", "name", "n_edits"))
 
     credited = credit_edits(parse_edits(log, "title", "editor"))

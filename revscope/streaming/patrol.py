@@ -20,15 +20,6 @@ def article_rushes(log: DataFrame, runner: StreamRunner, min_edits: int = 5) ->
     to one task. State is instead a summary per title and clock hour, mirrored in ``hours``. Edits
     within an hour always share a run, so a batch redraws the runs of its titles from those alone.
     """
-    hours, rushes = runner.table("hours"), runner.table("rushes")
-
-    def publish(changed: DataFrame) -> None:
-        with cached(changed):
-            hours.upsert(changed, ["title", "hour"])
-            touched = hours.read().join(changed.select("title").distinct(), "title", "left_semi")
-            # Runs only grow, so a title that has had a rush always has rows to replace them with.
-            rushes.upsert(_join_hours(touched).where(F.col("n_edits") >= min_edits), ["title"])
-
     summaries = (
         parse_edits(log, "title", "edited_at", "is_anonymous")
         .where(F.col("edited_at").isNotNull())
@@ -40,6 +31,16 @@ def article_rushes(log: DataFrame, runner: StreamRunner, min_edits: int = 5) ->
             F.count_if("is_anonymous").alias("n_anonymous"),
         )
     )
+    hours = runner.table("hours", summaries.schema)
+    rushes = runner.table("rushes", summaries.drop("hour").schema)
+
+    def publish(changed: DataFrame) -> None:
+        with cached(changed):
+            hours.upsert(changed, ["title", "hour"])
+            touched = hours.read().join(changed.select("title").distinct(), "title", "left_semi")
+            # Runs only grow, so a title that has had a rush always has rows to replace them with.
+            rushes.upsert(_join_hours(touched).where(F.col("n_edits") >= min_edits), ["title"])
+
     runner.on_change("rushes", summaries, publish)
     runner.run()
     return rushes.read()

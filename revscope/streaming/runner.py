@@ -43,9 +43,11 @@ class StreamRunner:
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
         self._writers: dict[str, DataStreamWriter] = {}
 
-    def table(self, name: str) -> VersionedTable:
-        """One of the job's upserted or replaced tables, as it is now."""
-        return VersionedTable(self._spark, filesystem.join(self._out_dir, name))
+    def table(self, name: str, schema: StructType | str) -> VersionedTable:
+        """One of the job's upserted or replaced tables. It can be read even before the first batch."""
+        table = VersionedTable(self._spark, filesystem.join(self._out_dir, name))
+        table.create(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        return table
 
     def append(self, name: str, rows: DataFrame) -> Callable[[], DataFrame]:
         """Append a stream to a Parquet table. Returns a function that reads the committed rows."""
@@ -58,7 +60,7 @@ class StreamRunner:
 
         Each batch carries the new totals of the keys it changed, so replaying one is harmless.
         """
-        table = self.table(name)
+        table = self.table(name, rows.schema)
         self.on_change(name, rows, lambda changed: table.upsert(changed, keys))
         return table.read
 

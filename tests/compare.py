@@ -1,6 +1,8 @@
-"""Comparing a query's result with its SQL statement, run in DuckDB."""
+"""Looking at results, files and plans, and comparing results with SQL run in DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,6 +44,20 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _in_order([tuple(row) for row in frame.collect()])
 
 
+def lines_in(folder: Path) -> list[str]:
+    """The lines of a written report, in the order of its files."""
+    text = b"".join(part.read_bytes() for part in sorted(folder.glob("part-*"))).decode()
+    return text.split("\n")[:-1]
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan that a small query really ran with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as multisets, allowing for rounding in floating-point numbers."""
     for ours, theirs in zip(_in_order(actual), _in_order(expected)):
