@@ -1,3 +1 @@
 """Analytics for wiki revision logs on Apache Spark: who changed which article, and when."""
-
-__version__ = "0.1.0"

@@ -7,11 +7,11 @@ A record has thirteen lines of tokens separated by single spaces, each line led
     ...
 
 Fields are found by position and tags are not checked, so a damaged line spoils only its own
-fields. Lines and tokens are cut out with ``substring_index``, which stops at the separator it is
-looking for: a report on titles never looks at the twelve lines below the header.
+fields.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,84 +38,78 @@ LINE_TAGS = (
 MIN_HEADER_TOKENS = 6
 
 
-def _has_parts(text: Column, separator: str, n_parts: int) -> Column:
-    return F.octet_length(F.substring_index(text, separator, n_parts - 1)) < F.octet_length(text)
+class Field(NamedTuple):
+    """The line that holds a field, and how to read it: from the header's tokens, or another line's text."""
 
+    tag: str
+    read: Callable[[Column], Column]
 
-def _part(text: Column, separator: str, position: int) -> Column:
-    """The part at a position counted from 0, for a text known to have that many."""
-    return F.substring_index(F.substring_index(text, separator, position + 1), separator, -1)
+    @property
+    def line(self) -> int:
+        """The line's position in a record, from 0."""
+        return LINE_TAGS.index(self.tag)
 
 
-def _optional_part(text: Column, separator: str, position: int) -> Column:
-    return F.when(_has_parts(text, separator, position + 1), _part(text, separator, position))
+def _after_tag(line: Column) -> Column:
+    return F.get(F.split(line, " ", 2), 1)
 
 
-def _header(record: Column) -> Column:
-    return F.rtrim(F.substring_index(record, "\n", 1))
+def _first_value(line: Column) -> Column:
+    return F.get(F.split(line, " ", 3), 1)
 
 
-def _header_token(record: Column, position: int) -> Column:
-    return _part(_header(record), " ", position)
+def _names(line: Column) -> Column:
+    return F.coalesce(F.array_remove(F.split(_after_tag(line), " "), ""), F.array())
 
 
-def _line(record: Column, tag: str) -> Column:
-    return _optional_part(record, "\n", LINE_TAGS.index(tag))
+def _free_text(line: Column) -> Column:
+    return F.when(line.isNotNull(), F.coalesce(_after_tag(line), F.lit("")))
 
 
-def _after_tag(record: Column, tag: str) -> Column:
-    """All after the first space of a line: empty without a space, null without the line."""
-    return F.regexp_replace(_line(record, tag), r"\A[^ ]* ?", "")
-
-
-def _first_value(record: Column, tag: str) -> Column:
-    return F.substring_index(_after_tag(record, tag), " ", 1)
-
-
-def _names(record: Column, tag: str) -> Column:
-    return F.coalesce(F.array_remove(F.split(_after_tag(record, tag), " "), ""), F.array())
+FIELDS = {
+    "article_id": Field("REVISION", lambda tokens: to_number(F.get(tokens, 1))),
+    "revision_id": Field("REVISION", lambda tokens: to_number(F.get(tokens, 2))),
+    "title": Field("REVISION", lambda tokens: F.get(tokens, 3)),
+    "ts_text": Field("REVISION", lambda tokens: F.get(tokens, 4)),
+    "day": Field("REVISION", lambda tokens: to_day(F.get(tokens, 4))),
+    "edited_at": Field("REVISION", lambda tokens: to_time(F.get(tokens, 4))),
+    "editor": Field("REVISION", lambda tokens: F.get(tokens, 5)),
+    "editor_id": Field("REVISION", lambda tokens: F.get(tokens, 6)),
+    "is_anonymous": Field("REVISION", lambda tokens: is_anonymous(F.get(tokens, 5))),
+    "category_line": Field("CATEGORY", lambda line: F.coalesce(line, F.lit(""))),
+    "categories": Field("CATEGORY", _names),
+    "images": Field("IMAGE", _names),
+    "main_links": Field("MAIN", _names),
+    "talk_links": Field("TALK", _names),
+    "user_links": Field("USER", _names),
+    "user_talk_links": Field("USER_TALK", _names),
+    "other_links": Field("OTHER", _names),
+    "external_links": Field("EXTERNAL", _names),
+    "templates": Field("TEMPLATE", _names),
+    "comment_text": Field("COMMENT", _free_text),
+    "is_minor": Field("MINOR", lambda line: to_flag(_first_value(line))),
+    "text_size": Field("TEXTDATA", lambda line: to_number(_first_value(line))),
+}
 
 
-# How each field is read from the text of a valid record.
-FIELDS: dict[str, Callable[[Column], Column]] = {
-    "article_id": lambda record: to_number(_header_token(record, 1)),
-    "revision_id": lambda record: to_number(_header_token(record, 2)),
-    "title": lambda record: _header_token(record, 3),
-    "ts_text": lambda record: _header_token(record, 4),
-    "day": lambda record: to_day(_header_token(record, 4)),
-    "edited_at": lambda record: to_time(_header_token(record, 4)),
-    "editor": lambda record: _header_token(record, 5),
-    "editor_id": lambda record: _optional_part(_header(record), " ", 6),
-    "is_anonymous": lambda record: is_anonymous(_header_token(record, 5)),
-    "category_line": lambda record: F.coalesce(_line(record, "CATEGORY"), F.lit("")),
-    "categories": lambda record: _names(record, "CATEGORY"),
-    "images": lambda record: _names(record, "IMAGE"),
-    "main_links": lambda record: _names(record, "MAIN"),
-    "talk_links": lambda record: _names(record, "TALK"),
-    "user_links": lambda record: _names(record, "USER"),
-    "user_talk_links": lambda record: _names(record, "USER_TALK"),
-    "other_links": lambda record: _names(record, "OTHER"),
-    "external_links": lambda record: _names(record, "EXTERNAL"),
-    "templates": lambda record: _names(record, "TEMPLATE"),
-    "comment_text": lambda record: _after_tag(record, "COMMENT"),
-    "is_minor": lambda record: to_flag(_first_value(record, "MINOR")),
-    "text_size": lambda record: to_number(_first_value(record, "TEXTDATA")),
-}
+def header_tokens(record: str = "record_text") -> Column:
+    """The tokens of the first line. Trailing spaces add none; a doubled space adds an empty one."""
+    return F.split(F.rtrim(F.substring_index(record, "\n", 1)), " ")
 
 
-def record_field(name: str, record: str = "record_text") -> Column:
-    """One field of a valid record, under its own name."""
-    return FIELDS[name](F.col(record)).alias(name)
+def is_valid_header(tokens: Column) -> Column:
+    """Whether a header reaches as far as the editor; false, not null, for a null text."""
+    return F.get(tokens, MIN_HEADER_TOKENS - 1).isNotNull()
 
 
 def is_valid_record(record: str = "record_text") -> Column:
-    """Whether the header reaches as far as the editor; false, not null, for a null text."""
-    return F.coalesce(_has_parts(_header(F.col(record)), " ", MIN_HEADER_TOKENS), F.lit(False))
+    """Whether a record has a valid header, which is the only thing that it must have."""
+    return is_valid_header(header_tokens(record))
 
 
-def line_tags(record: str = "record_text") -> Column:
-    """The first token of every line of a record."""
-    return F.regexp_extract_all(F.concat(F.lit("\n"), record), F.lit(r"\n([^ \n]*)"))
+def has_expected_tags(record: str = "record_text") -> Column:
+    """Whether a record has exactly the usual lines, each led by its own tag."""
+    return F.col(record).rlike(r"\A" + r"\n".join(rf"{tag}(?: [^\n]*+)?" for tag in LINE_TAGS) + r"\z")
 
 
 def record_digest(record: str = "record_text") -> Column:

@@ -9,6 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_DELAY = timedelta(hours=24)
+
 
 def day_of(time: str = "edited_at") -> Column:
     """The calendar day of a time column."""
@@ -43,3 +45,8 @@ def seconds_between(earlier: str, later: str) -> Column:
 def epoch_seconds(time: str = "edited_at") -> Column:
     """The whole seconds from the start of 1970 to a time column."""
     return (F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
+
+
+def is_late(max_delay: timedelta = MAX_DELAY) -> Column:
+    """Whether ``received_at`` lies more than ``max_delay`` after ``edited_at``."""
+    return F.col("received_at") > F.col("edited_at") + interval(max_delay)

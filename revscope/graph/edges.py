@@ -5,7 +5,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revscope.operators.sizing import piece_rows
+from revscope.operators.sizing import PIECES_PER_SHARE, hot_key_rows
 from revscope.session import shuffle_partitions
 
 
@@ -53,15 +53,16 @@ class EdgeList:
 
 
 def _find_hubs(edges: DataFrame) -> DataFrame | None:
-    """``(source, n_shards)`` of the oversized nodes, at most a few per shuffle partition."""
+    """``(source, n_shards)`` of the hot nodes, of which there is at most one per shuffle partition."""
     spark = edges.sparkSession
     n_edges = edges.count()
-    shard_size = piece_rows(spark, n_edges)
-    if n_edges <= shard_size:
+    hub_size = hot_key_rows(spark, n_edges)
+    if n_edges < hub_size:
         return None
-    shards = edges.groupBy("source").agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))
-    hubs = shards.where("n_shards > 1").toArrow()
-    return spark.createDataFrame(hubs, shards.schema) if hubs else None
+    degrees = edges.groupBy("source").count().where(F.col("count") >= hub_size)
+    hubs = degrees.select("source", F.ceil(F.col("count") * PIECES_PER_SHARE / hub_size).alias("n_shards"))
+    found = hubs.toArrow()
+    return spark.createDataFrame(found, hubs.schema) if found else None
 
 
 def directed(pairs: DataFrame, source: str, target: str) -> DataFrame:

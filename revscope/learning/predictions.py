@@ -109,7 +109,7 @@ def newcomer_returns(revisions: DataFrame, training_end: str = TRAINING_END) ->
     newcomers = starts.where(began + interval(RETURN_HORIZON) <= history_end)
     in_first_week = edited_at < began + interval(FIRST_WEEK)
     n_first_week = F.count_if(in_first_week)
-    first_week = [
+    signs = [
         F.log(n_first_week),
         F.log1p(F.max(F.when(in_first_week, seconds_between("began_at", "edited_at")))),
         F.bool_or(in_first_week & (day_of() > day_of("began_at"))),
@@ -120,7 +120,7 @@ def newcomer_returns(revisions: DataFrame, training_end: str = TRAINING_END) ->
         join_summary(timed_revisions(own, "editor", "edited_at", "is_minor", has_comment()), newcomers, "editor")
         .where(edited_at < began + interval(RETURN_HORIZON))
         .groupBy("editor", "began_at")
-        .agg(n_first_week.alias("n_first_week"), F.bool_or(~in_first_week).alias("came_back"), feature_array(first_week))
+        .agg(n_first_week.alias("n_first_week"), F.bool_or(~in_first_week).alias("came_back"), feature_array(signs))
     )
     is_past = is_before("began_at", training_end)
     scored = with_probability(examples.where(~is_past), "score", examples.where(is_past), "came_back")

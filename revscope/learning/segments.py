@@ -32,7 +32,7 @@ def working_styles(revisions: DataFrame) -> DataFrame:
         )
     )
     breadth = categories_per_editor(category_pairs(own, "editor"))
-    return activity.join(breadth, "editor", "left").fillna({"n_categories": 0}).select("editor", *_COUNTS, "minor_share")
+    return activity.join(breadth, "editor", "left").fillna(0).select("editor", *_COUNTS, "minor_share")
 
 
 def cluster_editors(revisions: DataFrame, k: int = 5) -> DataFrame:

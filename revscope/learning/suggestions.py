@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from revscope.history.associations import shared_titles
 from revscope.learning import TRAINING_END, is_before
 from revscope.operators.edits import registered_edits
+from revscope.operators.frames import explode_names
 from revscope.operators.joins import join_summary
 from revscope.operators.ranking import top_per_group
 from revscope.operators.revisions import category_pairs
@@ -19,6 +20,7 @@ from revscope.workspace import materialize
 
 # No category has an empty name, so it is free for the shelf of all items.
 _EVERYTHING = ""
+_SETTLED_SHARE = 0.25
 
 
 def recommend_articles(revisions: DataFrame, k: int = 10, training_end: str = TRAINING_END) -> DataFrame:
@@ -29,14 +31,7 @@ def recommend_articles(revisions: DataFrame, k: int = 10, training_end: str = TR
     """
     past = registered_edits(revisions).where(is_before("edited_at", training_end))
     seen = materialize(past.select("editor", "title").distinct().toDF("owner", "item"))
-    shelved = category_pairs(past, "title").toDF("item", "shelf")
-    popularity = seen.groupBy("item").agg(F.count("*").alias("n_editors"))
-    parts = shelved.groupBy("item").agg((1 / F.count("*")).alias("part"))
-    placements = materialize(
-        join_summary(shelved, parts.join(popularity, "item"), "item").unionByName(
-            popularity.withColumns({"shelf": F.lit(_EVERYTHING), "part": F.lit(1.0)})
-        )
-    )
+    placements = _shelve_titles(past, seen)
     shelf_totals = placements.groupBy("shelf").agg(F.sum("n_editors").alias("shelf_total"))
     n_titles = seen.groupBy("owner").agg(F.count("*").alias("n_titles"))
     interests = (
@@ -51,6 +46,27 @@ def recommend_articles(revisions: DataFrame, k: int = 10, training_end: str = TR
     return best_unseen(interests, offers, seen, k).toDF("editor", "rank", "title", "score")
 
 
+def _shelve_titles(revisions: DataFrame, seen: DataFrame) -> DataFrame:
+    """``(item, shelf, n_editors, part)`` for the categories that a fair share of a title's editors saw.
+
+    A much-edited title collects many passing categories. They say little about it, and crediting
+    each to each of its editors would be quadratic. With this rule those credits number at most
+    ``1 / _SETTLED_SHARE`` times the category names in the input.
+    """
+    popularity = seen.groupBy("item").agg(F.count("*").alias("n_editors"))
+    settled = materialize(
+        explode_names(revisions, "categories", "shelf", F.col("title").alias("item"), "editor")
+        .groupBy("item", "shelf")
+        .agg(F.count_distinct("editor").alias("n_witnesses"))
+        .transform(join_summary, popularity, "item")
+        .where(F.col("n_witnesses") >= F.col("n_editors") * _SETTLED_SHARE)
+        .drop("n_witnesses")
+    )
+    parts = settled.groupBy("item").agg((1 / F.count("*")).alias("part"))
+    everything = popularity.withColumns({"shelf": F.lit(_EVERYTHING), "part": F.lit(1.0)})
+    return materialize(join_summary(settled, parts, "item").unionByName(everything))
+
+
 def suggest_categories(revisions: DataFrame, k: int = 3, training_end: str = TRAINING_END) -> DataFrame:
     """``(title, rank, category, score)``: ``k`` categories that each title lacked by ``training_end``.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revscope.functions.names import is_anonymous, is_registered
-from revscope.functions.records import FIELDS, is_valid_record, record_field
+from revscope.functions.records import FIELDS, header_tokens, is_valid_header, is_valid_record
 from revscope.operators.frames import stack_kinds
 
 # The text whose presence in a category line makes an edit political.
@@ -35,10 +35,28 @@ def invalid_records(records: DataFrame) -> DataFrame:
     return records.where(~is_valid_record())
 
 
+def with_fields(records: DataFrame, *names: str) -> DataFrame:
+    """Add ``is_valid`` and the named fields, which mean something only where it is true.
+
+    The text is cut up once, and no further than the last line needed: a report on titles never
+    looks at the twelve lines below the header.
+    """
+    fields = {name: FIELDS[name] for name in names}
+    last_line = max((field.line for field in fields.values()), default=0)
+    lines = F.split("record_text", "\n", last_line + 2) if last_line else F.lit(None)
+    # From a plain projection, Spark would copy the splitting into every later filter on a field.
+    cut = records.select("*", F.stack(F.lit(1), header_tokens(), lines).alias("_header", "_lines"))
+    values = [
+        field.read(F.get("_lines", field.line) if field.line else F.col("_header")).alias(name)
+        for name, field in fields.items()
+    ]
+    return cut.select(*records.columns, is_valid_header(F.col("_header")).alias("is_valid"), *values)
+
+
 def parse_edits(records: DataFrame, *columns: str) -> DataFrame:
     """One row per valid record. Each column is a record field or a column of the input."""
-    chosen = [record_field(name) if name in FIELDS else name for name in columns or CORE_FIELDS]
-    return valid_records(records).select(chosen)
+    parsed = with_fields(records, *(name for name in columns if name in FIELDS))
+    return parsed.where("is_valid").select(*columns)
 
 
 def registered_edits(edits: DataFrame) -> DataFrame:

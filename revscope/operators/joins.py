@@ -10,11 +10,16 @@ from revscope.session import shuffle_partitions
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate that has one row per key, letting Spark split the large keys.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
-    an aggregate by the join key would be joined where it lies. ``coalesce`` moves no rows, but
-    hides that layout, so the summary is shuffled afresh (or broadcast, if it turns out small).
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
+    nothing after it relies on its layout. An aggregate by the join key, before or after, prevents
+    that. So the join is given shuffles of its own, or a broadcast if the summary turns out small.
     """
-    return rows.join(summary.coalesce(shuffle_partitions(rows.sparkSession)), on, how)
+    return _forget_layout(_forget_layout(rows).join(_forget_layout(summary), on, how))
+
+
+def _forget_layout(rows: DataFrame) -> DataFrame:
+    # Coalescing to more partitions than there are moves no rows.
+    return rows.coalesce(2**31 - 1)
 
 
 def tiled_self_join(rows: DataFrame, key: str, *, left: Column | None = None) -> DataFrame:

@@ -7,17 +7,17 @@ and the little that has to cross a cut is put right afterwards. The sample only
 results are exact wherever the cuts fall, and without large keys the plan is the plain window.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from revscope.operators.sizing import piece_rows
+from revscope.operators.sizing import PIECES_PER_SHARE, hot_key_rows
 
-# 0 for the rows of a key that is left whole; the pieces of any other key count from 1.
 PIECE = "_piece"
 
-_SAMPLES_PER_PIECE = 50
+_SAMPLES_PER_PIECE = 25
 
 
 class Sequences:
@@ -32,17 +32,19 @@ class Sequences:
         self._key = key
         self._order = tuple(order)
         self._cuts: DataFrame | None = None
+        self._hot_keys: list = []
         self._has_many_copies = False
         self._max_cuts = 0
 
         n_rows = rows.count()
-        piece_size = piece_rows(rows.sparkSession, n_rows)
-        if n_rows <= piece_size:
+        hot_size = hot_key_rows(rows.sparkSession, n_rows)
+        if n_rows < hot_size:
             return
-        cuts = self._choose_cuts(rows, piece_size)
+        cuts = self._choose_cuts(rows, hot_size)
         # Fetching the cuts fixes them, whatever a second run of the sample would give.
         if fixed := cuts.toArrow():
             self._cuts = rows.sparkSession.createDataFrame(fixed, cuts.schema).select(key, "_cuts")
+            self._hot_keys = fixed[key].to_pylist()
             self._has_many_copies = any(fixed["repeats_a_cut"].to_pylist())
             self._max_cuts = max(fixed["n_cuts"].to_pylist())
 
@@ -72,7 +74,7 @@ class Sequences:
 
         def near_cut(distance: int) -> Column:
             before, after = F.lag(PIECE, distance).over(piece), F.lead(PIECE, distance).over(piece)
-            return (F.col(PIECE) > 0) & (before.isNull() | after.isNull())
+            return self._is_hot() & (before.isNull() | after.isNull())
 
         # Rows beside a cut are done again per key, together with the few rows that they can see.
         marked = self._with_piece(rows).withColumns({"_at_cut": near_cut(reach), "_seen": near_cut(2 * reach)})
@@ -90,7 +92,7 @@ class Sequences:
             return totals
         earlier = Window.partitionBy(self._key).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            rows.where(F.col(PIECE) > 0)
+            rows.where(self._is_hot())
             .groupBy(self._key, PIECE)
             .agg(F.sum(amount).alias("_amount"))
             .select(self._key, PIECE, F.sum("_amount").over(earlier).alias("_carried"))
@@ -105,8 +107,12 @@ class Sequences:
         """Number each key's rows from 1."""
         return self.with_running_total(rows, name, F.lit(1))
 
-    def _choose_cuts(self, rows: DataFrame, piece_size: int) -> DataFrame:
-        """One cut per ``piece_size`` rows of a key, so a few per shuffle partition in all."""
+    def _is_hot(self) -> Column:
+        return F.col(self._key).isin(self._hot_keys)
+
+    def _choose_cuts(self, rows: DataFrame, hot_size: int) -> DataFrame:
+        """The places at which to cut each hot key, about ``PIECES_PER_SHARE`` per partition in all."""
+        piece_size = math.ceil(hot_size / PIECES_PER_SHARE)
         step = min(piece_size, _SAMPLES_PER_PIECE)
         sample = rows.select(self._key, F.struct(*self._order).alias("place")).sample(step / piece_size, seed=0)
         number = F.row_number().over(Window.partitionBy(self._key).orderBy("place"))
@@ -115,6 +121,7 @@ class Sequences:
             .where(F.col("number") % step == 0)
             .groupBy(self._key)
             .agg(F.sort_array(F.collect_set("place")).alias("_cuts"), F.count("*").alias("n_cuts"))
+            .where(F.col("n_cuts") * piece_size >= hot_size)
             .withColumn("repeats_a_cut", F.size("_cuts") < F.col("n_cuts"))
         )
 
@@ -129,7 +136,7 @@ class Sequences:
         # A binary search for the number of cuts at or before the row.
         strides = [2**power for power in reversed(range(self._max_cuts.bit_length()))]
         n_passed = F.aggregate(F.lit(strides), F.lit(0), advance)
-        piece = F.when(F.col("_cuts").isNull(), 0).otherwise(n_passed + 1)
+        piece = F.when(F.col("_cuts").isNull(), 0).otherwise(n_passed)
         return rows.join(F.broadcast(self._cuts), self._key, "left").withColumn(PIECE, piece).drop("_cuts")
 
     def _within_piece(self, within: Sequence[str] = ()) -> WindowSpec:

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from revscope.session import shuffle_partitions
 
-MIN_PIECE_ROWS = "spark.revscope.minPieceRows"
+MIN_HOT_KEY_ROWS = "spark.revscope.minHotKeyRows"
 MAX_BROADCAST_ROWS = "spark.revscope.maxBroadcastRows"
 TILE_ROWS = "spark.revscope.tileRows"
 MAX_INLINE_TERMS = "spark.revscope.maxInlineTerms"
 
-_DEFAULTS = {MIN_PIECE_ROWS: 20_000, MAX_BROADCAST_ROWS: 500_000, TILE_ROWS: 500, MAX_INLINE_TERMS: 200}
-_PIECES_PER_PARTITION = 4
+_DEFAULTS = {MIN_HOT_KEY_ROWS: 20_000, MAX_BROADCAST_ROWS: 500_000, TILE_ROWS: 500, MAX_INLINE_TERMS: 200}
+
+# A key that is just hot is split into this many pieces, so that hashing spreads them evenly.
+PIECES_PER_SHARE = 8
 
 
 def limit(spark: SparkSession, setting: str) -> int:
@@ -21,14 +23,12 @@ def limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
 
 
-def piece_rows(spark: SparkSession, n_rows: int) -> int:
-    """How many of ``n_rows`` one key may hold before it is split.
+def hot_key_rows(spark: SparkSession, n_rows: int) -> int:
+    """How many of ``n_rows`` make a key hot: a whole task's even share of a shuffle.
 
-    A piece is a fraction of an even share of a shuffle. So the number of oversized keys, and of
-    their pieces, is bounded by the number of partitions however large the data is.
+    So there are never more hot keys than partitions, however large the data is.
     """
-    even_share = math.ceil(n_rows / (_PIECES_PER_PARTITION * shuffle_partitions(spark)))
-    return max(limit(spark, MIN_PIECE_ROWS), even_share)
+    return max(limit(spark, MIN_HOT_KEY_ROWS), math.ceil(n_rows / shuffle_partitions(spark)))
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:

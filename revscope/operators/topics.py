@@ -3,6 +3,7 @@
 import operator
 from collections import defaultdict
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -38,14 +39,18 @@ def _match_inline(rows: DataFrame, terms: list[Row], text: str, is_list: bool) -
     for topic, needle in terms:
         needles[topic].add(needle)
 
-    def matches(topic: str) -> Column:
-        def has_needle(value: Column) -> Column:
-            return reduce(operator.or_, (value.contains(needle) for needle in sorted(needles[topic])))
+    searched = F.col(text)
+    if is_list:
+        # A list is searched as one string. No needle can match across a character that none contains.
+        used = {character for _, needle in terms for character in needle}
+        searched = F.concat_ws(next(mark for mark in map(chr, count()) if mark not in used), searched)
 
-        return F.exists(text, has_needle) if is_list else has_needle(F.col(text))
+    def matches(topic: str) -> Column:
+        return reduce(operator.or_, (F.col("_text").contains(needle) for needle in sorted(needles[topic])))
 
     topics = F.array(*[F.when(matches(topic), topic) for topic in sorted(needles)]).cast("array<string>")
-    return rows.withColumn("topic", F.explode_outer(topics)).where(F.col("topic").isNotNull())
+    matched = rows.withColumn("_text", searched).select(*rows.columns, topics.alias("_topics"))
+    return matched.select(*rows.columns, F.explode_outer("_topics").alias("topic")).dropna(subset=["topic"])
 
 
 def _match_by_join(rows: DataFrame, terms: DataFrame, texts: Column, row_id: str) -> DataFrame:

@@ -6,20 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revscope import filesystem
-from revscope.functions.records import LINE_TAGS, is_valid_record, line_tags, record_digest, record_field
-from revscope.functions.times import interval, month_of
+from revscope.functions.records import LINE_TAGS, has_expected_tags, record_digest
+from revscope.functions.times import MAX_DELAY, is_late, month_of
+from revscope.operators.edits import with_fields
 from revscope.operators.joins import join_summary
 from revscope.session import run_together
 from revscope.sinks.tables import publish_table
 from revscope.workspace import cached
 
-MAX_DELAY = timedelta(hours=24)
-
-
-def is_late(edited_at: Column, max_delay: timedelta = MAX_DELAY) -> Column:
-    """Whether a record's ``received_at`` lies more than ``max_delay`` after its edit."""
-    return F.col("received_at") > edited_at + interval(max_delay)
-
 
 def audit_log(log: DataFrame, out_dir: str, max_delay: timedelta = MAX_DELAY) -> DataFrame:
     """Give each record the first finding that applies, and count findings per month of delivery.
@@ -29,12 +23,13 @@ def audit_log(log: DataFrame, out_dir: str, max_delay: timedelta = MAX_DELAY) ->
     every record that is not ok to ``out_dir/findings``: with its text, or for a repeat with
     ``repeat_of``, the record that first had that text. So sound text is never shuffled.
     """
-    inspected = log.withColumn("finding", _own_finding(max_delay)).select(
+    parsed = with_fields(log, "article_id", "revision_id", "edited_at")
+    inspected = parsed.withColumn("finding", _own_finding(max_delay)).select(
         "record_id",
         "received_at",
         "finding",
         F.when(F.col("finding") != "ok", F.col("record_text")).alias("record_text"),
-        F.when(is_valid_record(), record_digest()).alias("digest"),
+        F.when(F.col("is_valid"), record_digest()).alias("digest"),
     )
     with cached(inspected):
         inspected.count()
@@ -49,15 +44,14 @@ def audit_log(log: DataFrame, out_dir: str, max_delay: timedelta = MAX_DELAY) ->
 
 def _own_finding(max_delay: timedelta) -> Column:
     """The finding for a record as far as it can be told without looking at others."""
-    edited_at = record_field("edited_at")
+    has_all_lines = F.size(F.split("record_text", "\n")) == len(LINE_TAGS)
     return (
         F.when(F.coalesce("record_text", F.lit("")) == "", "no_text")
-        .when(~is_valid_record(), "short_header")
-        .when(record_field("article_id").isNull() | record_field("revision_id").isNull(), "bad_id")
-        .when(edited_at.isNull(), "bad_time")
-        .when(F.regexp_count("record_text", F.lit("\n")) != len(LINE_TAGS) - 1, "wrong_length")
-        .when(line_tags() != F.lit(list(LINE_TAGS)), "wrong_tag")
-        .when(is_late(edited_at, max_delay), "late")
+        .when(~F.col("is_valid"), "short_header")
+        .when(F.col("article_id").isNull() | F.col("revision_id").isNull(), "bad_id")
+        .when(F.col("edited_at").isNull(), "bad_time")
+        .when(~has_expected_tags(), F.when(has_all_lines, "wrong_tag").otherwise("wrong_length"))
+        .when(is_late(max_delay), "late")
         .otherwise("ok")
     )
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope import filesystem
-from revscope.functions.records import FIELDS, is_valid_record, record_field
-from revscope.operators.edits import parse_edits
+from revscope.functions.records import FIELDS
+from revscope.operators.edits import parse_edits, with_fields
+from revscope.operators.ranking import first_per_group
 from revscope.session import run_together
 from revscope.sinks.tables import VersionedTable, publish_table
 
@@ -13,26 +14,23 @@ from revscope.sinks.tables import VersionedTable, publish_table
 def merge_log(revisions: DataFrame, log: DataFrame) -> DataFrame:
     """One row per revision of either input, with a ``status``: inserted, updated or kept.
 
-    The record delivered last replaces the whole stored row, nulls and all. Dropping stored copies,
-    picking that record and matching the two sides are one aggregation, so rows are shuffled once.
+    The record delivered last replaces the whole stored row, nulls and all. Stored rows count as
+    delivered before any record, so one shuffle both drops their copies and picks the winners.
     """
     columns = [name for name in revisions.columns if name in FIELDS]
-    stored = revisions.select(*columns, F.lit(False).alias("is_change"))
     changes = parse_edits(log, *columns, "record_id").where(F.col("revision_id").isNotNull())
-    versions = stored.unionByName(changes.withColumn("is_change", F.lit(True)), allowMissingColumns=True)
-    status = F.when(F.bool_and("is_change"), "inserted").when(F.bool_or("is_change"), "updated").otherwise("kept")
-    values = F.struct(*[name for name in columns if name != "revision_id"])
-    return (
-        versions.groupBy("revision_id")
-        .agg(F.max_by(values, F.struct("is_change", "record_id")).alias("winner"), status.alias("status"))
-        .select("revision_id", "winner.*", "status")
-    )
+    versions = revisions.select(columns).unionByName(changes, allowMissingColumns=True)
+    winners = first_per_group(versions, ["revision_id"], [F.desc_nulls_last("record_id")])
+    stored_ids = revisions.select("revision_id").distinct().withColumn("was_stored", F.lit(True))
+    status = F.when(F.col("record_id").isNull(), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
+    return winners.join(stored_ids, "revision_id", "left").select(*columns, status.alias("status"))
 
 
 def unmergeable_records(log: DataFrame) -> DataFrame:
     """The records that cannot be tied to a revision, with the ``reason``."""
-    reason = F.when(~is_valid_record(), "short_header").when(record_field("revision_id").isNull(), "no_revision_id")
-    return log.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    reason = F.when(~F.col("is_valid"), "short_header").when(F.col("revision_id").isNull(), "no_revision_id")
+    judged = with_fields(log, "revision_id").select(*log.columns, reason.alias("reason"))
+    return judged.where(F.col("reason").isNotNull())
 
 
 def run_merge(revisions: DataFrame, log: DataFrame, out_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revscope.functions.names import is_anonymous, is_registered
-from revscope.functions.records import is_valid_record, record_field
-from revscope.operators.edits import parse_edits
+from revscope.operators.edits import parse_edits, with_fields
 from revscope.operators.topics import with_topics
 from revscope.reports import YEAR_LABEL
 
@@ -20,9 +19,9 @@ def log_totals(records: DataFrame) -> DataFrame:
     Each valid record is unrolled into the names it holds: title, editor, then categories. One
     grouping by name then stands in for four separate distinct counts.
     """
-    names = F.concat(F.array(record_field("title"), record_field("editor")), record_field("categories"))
-    unrolled = records.select(F.when(is_valid_record(), names).alias("names")).select(
-        (F.size("names") > 2).alias("has_category"), F.posexplode_outer("names").alias("place", "name")
+    names = F.when(F.col("is_valid"), F.concat(F.array("title", "editor"), "categories"))
+    unrolled = with_fields(records, "title", "editor", "categories").select(
+        (F.size("categories") > 0).alias("has_category"), F.posexplode_outer(names).alias("place", "name")
     )
     place = F.col("place")
     kind = F.when(place == 0, "title").when(place == 1, "editor").when(place > 1, "category").otherwise("invalid")

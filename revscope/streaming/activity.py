@@ -5,10 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revscope.functions.times import hour_of
+from revscope.functions.times import MAX_DELAY, hour_of, is_late
 from revscope.operators.edits import is_on_topic, parse_edits
 from revscope.operators.topics import with_topics
-from revscope.plans.audit import MAX_DELAY, is_late
 from revscope.streaming.runner import StreamRunner
 
 
@@ -35,7 +34,7 @@ def hourly_activity(log: DataFrame, runner: StreamRunner, max_delay: timedelta =
     Lateness is judged from a record's own two times, so a replay sets aside the same records.
     """
     edits = parse_edits(log, *log.columns, "edited_at", "is_anonymous", "is_minor")
-    on_time = F.col("edited_at").isNotNull() & ~is_late(F.col("edited_at"), max_delay)
+    on_time = F.col("edited_at").isNotNull() & ~is_late(max_delay)
     hours = (
         edits.where(on_time)
         .groupBy(hour_of().alias("hour_start"))

@@ -55,7 +55,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def as_if_huge(spark):
     """Lower every size limit, so that small data takes the plans meant for very large data."""
     settings = {
-        sizing.MIN_PIECE_ROWS: "1",
+        sizing.MIN_HOT_KEY_ROWS: "1",
         sizing.MAX_BROADCAST_ROWS: "0",
         sizing.TILE_ROWS: "3",
         sizing.MAX_INLINE_TERMS: "1",

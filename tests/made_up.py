@@ -16,7 +16,7 @@ from revscope.sources.tables import SCHEMAS, table_path
 NOON = datetime(2012, 6, 1, 12)
 
 # U+FF21 sorts before U+10330 by code point, but after it in UTF-16.
-ODD_NAMES = ["", "a,b", "(c)", "d;e", '"f"', "g\\", "null", "#h", "\ti\r", "é", "é", "Ａ", "\U00010330"]
+ODD_NAMES = ["", "a,b", "(c)", "d;e", '"f"', "g\\", "null", "#h", "\ti\r", "é", "e\u0301", "\uff21", "\U00010330"]
 TITLES = ODD_NAMES + [f"Page_{number}" for number in range(14)]
 EDITORS = ODD_NAMES + ["IP:Cy", "ip:192.0.2.1", "ip:192.0.2.2", "ip:", "Page_1", "Group_1"]
 CATEGORIES = ODD_NAMES + ["Geopolitics", "Politics", "CATEGORY_x", "50%"] + [f"Group_{n}" for n in range(14)]
@@ -108,7 +108,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
 
     def lines(layout: str, names: list[str]) -> list[tuple]:
         spellings = names + [name.replace("_", " ") for name in names]
-        return [(line,) for line in broken + [layout.format(rng.choice(spellings), rng.choice(counts)) for _ in range(60)]]
+        filled = [layout.format(rng.choice(spellings), rng.choice(counts)) for _ in range(60)]
+        return [(line,) for line in broken + filled]
 
     needles = ["politic", "Politics", "%", ".", "(c)", "Group_1", "\U00010330", "GORY_x", "", None]
     return {
@@ -119,7 +120,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "editor_ranking": lines("1;{};{}", EDITORS),
         "saved_article_counts": lines("({},{})", TITLES),
         "saved_editor_counts": lines("({},{})", EDITORS),
-        "editor_labels": [(name, rng.choice([True, False, None]), date(2014 + n % 2, 6, 1)) for n, name in enumerate(EDITORS)],
+        "editor_labels": [
+            (name, rng.choice([True, False, None]), date(2014 + n % 2, 6, 1)) for n, name in enumerate(EDITORS)
+        ],
         "topic_terms": [(rng.choice(["politics", "arts", "sport", "", None]), rng.choice(needles)) for _ in range(25)],
     }
 

@@ -130,8 +130,9 @@ def test_reverted_edits_are_foreseen(spark, medium_dir):
 def test_the_risk_of_an_edit_does_not_depend_on_later_ones(spark, medium_dir):
     revisions = read_revisions(spark, medium_dir)
     is_early = F.col("edited_at") < "2013-07-01"
+    changes = {"text_size": 1, "editor": "X"}
     other_future = revisions.withColumns(
-        {name: F.when(is_early, F.col(name)).otherwise(value) for name, value in {"text_size": 1, "editor": "X"}.items()}
+        {name: F.when(is_early, F.col(name)).otherwise(value) for name, value in changes.items()}
     )
 
     def early_risks(history):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from revscope.graph.edges import EdgeList
 from revscope.operators.joins import join_summary, tiled_self_join
 from revscope.operators.sequences import PIECE, Sequences
+from revscope.operators.sizing import MAX_INLINE_TERMS
 from revscope.operators.topics import with_topics
 from revscope.session import session_settings
 from tests.compare import assert_same_rows, final_plan, rows_of
@@ -20,7 +21,8 @@ pytestmark = pytest.mark.usefixtures("as_if_huge")
 @pytest.fixture
 def keyed_rows(spark):
     rng = random.Random(5)
-    rows = [(rng.choice(["hot", "hot", "warm", f"cold{n % 20}"]), n % 7, n, rng.choice([1, 2, 3, None])) for n in range(400)]
+    keys = ["hot"] * 20 + ["warm"] * 14 + [f"cold{number}" for number in range(10)]
+    rows = [(rng.choice(keys), number % 7, number, rng.choice([1, 2, 3, None])) for number in range(400)]
     return frame(spark, "key string, time int, id int, value int", rows)
 
 
@@ -71,15 +73,17 @@ def test_spark_can_split_a_join_to_a_summary(spark):
 
 
 def test_the_edges_of_a_hub_are_spread_over_all_tasks(spark):
-    star = spark.range(8_000).select(F.lit(-1).alias("source"), F.col("id").alias("target"))
+    star = frame(spark, "source int, target int", [(-1, target) for target in range(8_000)])
     with EdgeList(star) as edges:
         messages = edges.send(frame(spark, "node int, value int", [(-1, 1)]))
         per_task = [row["count"] for row in messages.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 8_000 and max(per_task) < 4_000
 
 
-def test_joined_needles_match_literally_and_once_per_topic(spark):
-    texts = [(1, ["Geopolitics", "politic"]), (2, ["poli", "tic", "politiks"]), (3, ["a.c", None]), (4, ["abc"]), (5, None)]
+@pytest.mark.parametrize("max_inline_terms", ["1", "100"], ids=["joined", "inline"])
+def test_needles_match_literally_and_once_per_topic(spark, max_inline_terms):
+    texts = list(enumerate([["Geopolitics", "politic"], ["poli", "tic", "politiks"], ["a.c", None], ["abc"], None], 1))
     terms = frame(spark, "topic_terms", [("p", "politic"), ("p", "Geo"), ("dot", "."), ("all", ""), (None, "a")])
-    found = with_topics(frame(spark, "id int, names array<string>", texts), terms, text="names", row_id="id")
+    with session_settings(spark, {MAX_INLINE_TERMS: max_inline_terms}):
+        found = with_topics(frame(spark, "id int, names array<string>", texts), terms, text="names", row_id="id")
     assert rows_of(found.select("id", "topic")) == [(1, "p"), (3, "dot")]

@@ -100,7 +100,7 @@ def test_the_command_line_lists_and_runs_queries(spark, small_dir, tmp_path, cap
 
 
 def test_both_jobs_in_one_go_through_saved_files(spark, tmp_path):
-    rankings = [frame(spark, "line_text string", [(line,) for line in lines]) for lines in (ARTICLE_LINES, EDITOR_LINES)]
+    rankings = [frame(spark, "line_text string", list(zip(lines))) for lines in (ARTICLE_LINES, EDITOR_LINES)]
     report_then_validate(log_of(spark, *RECORDS), *rankings, str(tmp_path))
     assert lines_in(tmp_path / "top_articles") == RANKINGS["top_articles"]
     assert lines_in(tmp_path / "top_editors") == RANKINGS["top_editors"]

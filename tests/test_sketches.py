@@ -70,7 +70,8 @@ def test_quantiles(spark, data_dir):
     for year, measure, percentile, n_values, value in found:
         values, slack = ordered[year, measure], 0.001 * n_values + 1
         assert n_values == len(values) and value in values
-        assert bisect_left(values, value) + 1 - slack <= percentile / 100 * n_values <= bisect_right(values, value) + slack
+        first, last = bisect_left(values, value) + 1, bisect_right(values, value)
+        assert first - slack <= percentile / 100 * n_values <= last + slack
 
 
 def test_heavy_hitters(spark, data_dir):

@@ -65,7 +65,8 @@ def deliver(inbox, texts):
 
 
 def run(job, spark, inbox, out, **options):
-    return rows_of(job(read_log_stream(spark, str(inbox), max_files_per_batch=1), StreamRunner(spark, str(out)), **options))
+    log = read_log_stream(spark, str(inbox), max_files_per_batch=1)
+    return rows_of(job(log, StreamRunner(spark, str(out)), **options))
 
 
 def test_a_late_edit_joins_two_rushes_into_one(spark, tmp_path, inbox):

@@ -71,7 +71,8 @@ def test_ingested_and_quarantined_records_are_exactly_the_log(spark, awkward_dir
     ingest.ingest_log(read_log(spark, awkward_dir), str(tmp_path))
     invalid = select(awkward_dir, "SELECT record_id, record_text FROM log_records WHERE NOT is_valid")
     assert_same_rows(stored(spark, tmp_path / "quarantine", "*"), invalid)
-    assert_same_rows(stored(spark, tmp_path / "revisions", "record_id"), select(awkward_dir, "SELECT record_id FROM edits"))
+    valid = select(awkward_dir, "SELECT record_id FROM edits")
+    assert_same_rows(stored(spark, tmp_path / "revisions", "record_id"), valid)
 
 
 def test_dumps_are_loaded_and_their_damage_quarantined(spark, tmp_path):
@@ -165,7 +166,10 @@ def test_a_backfill_keeps_other_days_and_a_second_changes_nothing(spark, small_d
 
 
 def test_extracts_are_logs_again_and_replace_earlier_ones(spark, tmp_path):
-    political = {"anonymous": record(editor="ip:192.0.2.1", CATEGORY="Geopolitics"), "registered": record(CATEGORY="politic")}
+    political = {
+        "anonymous": record(editor="ip:192.0.2.1", CATEGORY="Geopolitics"),
+        "registered": record(CATEGORY="politic"),
+    }
     extracts.extract_topic(log_of(spark, *political.values(), record(COMMENT="politic")), str(tmp_path))
     for kind, text in political.items():
         assert rows_of(read_records(spark, str(tmp_path / f"editor_kind={kind}"))) == [(text,)]
