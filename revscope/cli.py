@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     reports = commands.add_parser("reports", parents=[line_ends], help="write ten reports on a text log")
     reports.add_argument("log_path", help="records separated by one blank line: a file, folder or glob")
     reports.add_argument("out_dir")
+    reports.add_argument("--tolerant", action="store_true", help="accept any line ends and blank lines; slower")
     reports.add_argument("--top", dest="k", type=int, default=TOP_K, help="length of the rankings")
     reports.add_argument("--needle", default=POLITICS_NEEDLE, help="text that marks the followed categories")
     reports.add_argument("--year", type=int, default=YEAR_LABEL, help="label of the summary rows")

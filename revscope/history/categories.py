@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from revscope.functions.names import distinct_names, is_registered
 from revscope.functions.times import month_of, year_of
-from revscope.operators.frames import explode_names, stack_kinds, union_kinds
+from revscope.operators.frames import explode_names, stack_kinds
 from revscope.operators.ranking import top_per_group
-from revscope.operators.revisions import histories, latest_revisions, revision_counts, timed_categories, with_known_time
+from revscope.operators.revisions import (
+    histories,
+    latest_revisions,
+    timed_categories,
+    timed_revisions,
+    with_known_time,
+)
 
 
 def _with_known_categories(revisions: DataFrame) -> DataFrame:
@@ -29,13 +35,20 @@ def top_editors_per_category(revisions: DataFrame, k: int = 3) -> DataFrame:
 
 
 def activity_rollup(revisions: DataFrame) -> DataFrame:
-    """Distinct revisions, editors and titles by category and year, with subtotals and a total."""
-    year = year_of().alias("year")
-    # A title keeps its categories over many revisions, so counting first leaves far less to unroll.
-    titles = _names_per_group(revision_counts(revisions, year, "title", "categories"), "title")
-    editors = _names_per_group(
-        with_known_time(revisions).select(year, "editor", "categories", F.lit(0).alias("n_edits")), "editor"
+    """Distinct revisions, editors and titles by category and year, with subtotals and a total.
+
+    Each revision is listed under its categories and once more under a null category. The subtotals
+    over categories come from that extra row, and so count no revision twice.
+    """
+    memberships = (
+        timed_revisions(revisions, year_of().alias("year"), "editor", "title", "categories")
+        .withColumn("categories", distinct_names("categories"))
+        .withColumn("groups", F.array_append("categories", F.lit(None).cast("string")))
+        .select("year", "editor", "title", F.posexplode_outer("groups").alias("place", "category"))
+        .where(F.col("category").isNotNull() | (F.col("place") > 0))
     )
+    names = memberships.select("category", "year", stack_kinds(editor=F.col("editor"), title=F.col("title")))
+    is_title = F.col("kind") == "title"
     has_category, has_year = F.col("category").isNotNull(), F.col("year").isNotNull()
     level = (
         F.when(has_category & has_year, "category_year")
@@ -43,34 +56,20 @@ def activity_rollup(revisions: DataFrame) -> DataFrame:
         .when(has_year, "year")
         .otherwise("total")
     )
+    name = ["category", "kind", "name"]
     return (
-        union_kinds(title=titles, editor=editors)
+        names.groupingSets([[*name, "year"], name], *name, "year")
+        .count()
         .groupBy("category", "year")
         .agg(
-            F.sum("n_edits").alias("n_edits"),
-            F.count_if(F.col("kind") == "editor").alias("n_editors"),
-            F.count_if(F.col("kind") == "title").alias("n_articles"),
+            F.sum(F.when(is_title, F.col("count"))).alias("n_edits"),
+            F.count_if(~is_title).alias("n_editors"),
+            F.count_if(is_title).alias("n_articles"),
         )
         .select(level.alias("level"), "*")
     )
 
 
-def _names_per_group(rows: DataFrame, name: str) -> DataFrame:
-    """``(category, year, n_edits)`` once per distinct name in each group; null stands for all.
-
-    A row with categories is listed under each, and once more under the null category. Subtotals
-    over categories come from that extra listing, and so count nothing twice.
-    """
-    groups = F.array_append(distinct_names("categories"), F.lit(None).cast("string"))
-    return (
-        rows.select("year", name, "n_edits", F.posexplode_outer(groups).alias("place", "category"))
-        .where(F.col("category").isNotNull() | (F.col("place") > 0))
-        .groupingSets([["category", name, "year"], ["category", name]], "category", name, "year")
-        .agg(F.sum("n_edits").alias("n_edits"))
-        .drop(name)
-    )
-
-
 def membership_history(revisions: DataFrame) -> DataFrame:
     """One row per spell of a title in a category: when and by whom it was added and removed.
 

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revscope import filesystem
 from revscope.operators.edits import POLITICS_NEEDLE, parse_edits, topic_edits
 from revscope.sinks.text import write_records
 
 
 def extract_topic(log: DataFrame, out_dir: str, needle: str = POLITICS_NEEDLE) -> DataFrame:
-    """Write the edits on a topic as two logs, ``editor_kind=anonymous`` and ``editor_kind=registered``.
+    """Write the edits on a topic as two logs, by anonymous and by registered editors.
 
-    Each can be fed to any job that reads a text log. Returns ``(record_id, editor_kind, record_text)``.
+    They go to ``out_dir/logs/editor_kind=<kind>``, and can be fed to any job that reads a text log.
+    Returns ``(record_id, editor_kind, record_text)``.
     """
     edits = parse_edits(log, "record_id", "record_text", "is_anonymous", "category_line")
     kind = F.when(F.col("is_anonymous"), "anonymous").otherwise("registered")
     extract = topic_edits(edits, needle).select("record_id", kind.alias("editor_kind"), "record_text")
-    write_records(extract, out_dir, partition_by=["editor_kind"])
+    write_records(extract, filesystem.join(out_dir, "logs"), partition_by=["editor_kind"])
     return extract

@@ -31,7 +31,7 @@ def add_batch(table: VersionedTable, batch: str, totals: DataFrame) -> None:
     """Add one batch's totals to the stored ones, unless the table already contains that batch."""
     if batch in table.finished_batches:
         return
-    both = table.read().unionByName(totals)
+    both = table.read().unionByName(totals) if table.exists else totals
     combined = both.groupBy("kind", "name").agg(
         F.sum("n_edits").alias("n_edits"),
         F.min("first_day").alias("first_day"),
@@ -51,7 +51,7 @@ def update_edit_totals(log: DataFrame, table_path: str) -> DataFrame:
     batched = log.withColumn("batch", F.trunc(day_of("received_at"), "quarter").cast("string"))
     unfinished = batched.where(~F.col("batch").isin(table.finished_batches))
     with cached(batch_totals(unfinished, "batch")) as pending:
-        table.create(pending.drop("batch").schema)
         for batch in sorted(row.batch for row in pending.select("batch").distinct().collect()):
             add_batch(table, batch, pending.where(F.col("batch") == batch).drop("batch"))
+    table.create_if_missing(pending.drop("batch").schema)
     return table.read()

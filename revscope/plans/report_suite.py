@@ -15,7 +15,7 @@ from revscope.operators.revisions import category_pairs
 from revscope.reports import YEAR_LABEL, articles, categories, daily, editors
 from revscope.session import run_together
 from revscope.sinks.text import NULL_TEXT, publish_delimited, publish_tuples
-from revscope.sources.log_text import read_records
+from revscope.sources.log_text import read_dump_records, read_records
 from revscope.workspace import cached
 
 
@@ -25,13 +25,17 @@ def run_report_suite(
     out_dir: str,
     *,
     newline: str = "\n",
+    tolerant: bool = False,
     k: int = TOP_K,
     needle: str = POLITICS_NEEDLE,
     year: int = YEAR_LABEL,
 ) -> DataFrame:
-    """Write the ten reports for a log of blank-line-separated records, and list what was written."""
+    """Write the ten reports for a log of blank-line-separated records, and list what was written.
+
+    ``tolerant`` accepts runs of blank lines and mixed line ends, at the price of shuffling the text.
+    """
     filesystem.require_paths(spark, out_dir, log_path=log_path)
-    records = read_records(spark, log_path, newline)
+    records = read_dump_records(spark, log_path) if tolerant else read_records(spark, log_path, newline)
     return list_figures(write_reports(records, out_dir, k=k, needle=needle, year=year))
 
 

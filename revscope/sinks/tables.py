@@ -54,7 +54,7 @@ class VersionedTable:
         """The batches that ``replace`` has been told the table contains."""
         return list(self._commit.batches)
 
-    def create(self, schema: StructType) -> None:
+    def create_if_missing(self, schema: StructType) -> None:
         """Commit an empty table, unless there is a table already."""
         if not self.exists:
             self._publish(_Commit(1, schema.jsonValue()))

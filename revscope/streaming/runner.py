@@ -12,6 +12,7 @@ from revscope.session import session_settings
 from revscope.sinks.tables import VersionedTable
 from revscope.sources.tables import SCHEMAS
 
+# Applied where the session has no setting of its own.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,7 +48,7 @@ class StreamRunner:
     def table(self, name: str, schema: StructType | str) -> VersionedTable:
         """One of the job's upserted or replaced tables. It can be read even before the first batch."""
         table = VersionedTable(self._spark, filesystem.join(self._out_dir, name))
-        table.create(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        table.create_if_missing(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         return table
 
     def append(self, name: str, rows: DataFrame) -> Callable[[], DataFrame]:
@@ -72,8 +73,9 @@ class StreamRunner:
     def run(self) -> None:
         """Start the queries and wait for them. If one fails, the others are stopped too."""
         queries: list[StreamingQuery] = []
+        settings = {name: self._spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
         try:
-            with session_settings(self._spark, _STATE_SETTINGS):
+            with session_settings(self._spark, settings):
                 for name, writer in self._writers.items():
                     progress = filesystem.join(self._out_dir, "checkpoints", name)
                     queries.append(writer.trigger(**self._trigger).start(checkpointLocation=progress))

@@ -64,6 +64,13 @@ def test_the_suite_writes_ten_reports_and_replaces_earlier_ones(spark, tmp_path)
     assert ("editor_activity_summary", "", 9, 5 / 3) in listed
 
 
+@pytest.mark.parametrize(("option", "separator"), [("--crlf", "\r\n\r\n"), ("--tolerant", "\r\n\n\n")])
+def test_other_line_ends_give_the_same_reports(spark, tmp_path, option, separator):
+    log = text_file(tmp_path / "log.txt", [text.replace("\n", "\r\n") for text in RECORDS], separator)
+    cli.main(["reports", log, str(tmp_path), option], spark)
+    assert {name: lines_in(tmp_path / name) for name in RANKINGS} == RANKINGS
+
+
 def test_an_empty_log_gives_summaries_without_shares(spark, tmp_path):
     figures = run_report_suite(spark, text_file(tmp_path / "log.txt", []), str(tmp_path / "out"))
     assert lines_in(tmp_path / "out" / "editor_focus_share") == ["(null,null)"]

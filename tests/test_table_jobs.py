@@ -172,6 +172,8 @@ def test_extracts_are_logs_again_and_replace_earlier_ones(spark, tmp_path):
     }
     extracts.extract_topic(log_of(spark, *political.values(), record(COMMENT="politic")), str(tmp_path))
     for kind, text in political.items():
-        assert rows_of(read_records(spark, str(tmp_path / f"editor_kind={kind}"))) == [(text,)]
+        assert rows_of(read_records(spark, str(tmp_path / "logs" / f"editor_kind={kind}"))) == [(text,)]
+    (tmp_path / "notes.txt").touch()
     extracts.extract_topic(log_of(spark, political["registered"]), str(tmp_path))
-    assert not (tmp_path / "editor_kind=anonymous").exists()
+    assert not (tmp_path / "logs" / "editor_kind=anonymous").exists()
+    assert (tmp_path / "notes.txt").exists()
