@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revscope.plans import audit, backfill, extracts, incremental, ingest, merge, validation
 from revscope.sinks.tables import VersionedTable
-from revscope.sources.tables import read_log, read_revisions, read_table
+from revscope.sources.tables import read_log, read_log_on_all_cores, read_revisions, read_table
 from revscope.workspace import output_folder
 
 
@@ -20,7 +20,8 @@ def report_then_validate(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def ingest_revision_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every valid record with all its fields typed, and quarantine the others."""
-    return ingest.ingest_log(read_log(spark, data_dir), output_folder(spark, "ingest_revision_log", out_dir))
+    folder = output_folder(spark, "ingest_revision_log", out_dir)
+    return ingest.ingest_log(read_log_on_all_cores(spark, data_dir), folder)
 
 
 def load_external_rankings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,13 +32,13 @@ def load_external_rankings(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def audit_log_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How many of each month's deliveries were sound, damaged, sent twice or late."""
-    return audit.audit_log(read_log(spark, data_dir), output_folder(spark, "audit_log_quality", out_dir))
+    return audit.audit_log(read_log_on_all_cores(spark, data_dir), output_folder(spark, "audit_log_quality", out_dir))
 
 
 def merge_log_into_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the history with the log's new and corrected revisions, and show what happened to each."""
     folder = output_folder(spark, "merge_log_into_revisions", out_dir)
-    merged = merge.run_merge(read_revisions(spark, data_dir), read_log(spark, data_dir), folder)
+    merged = merge.run_merge(read_revisions(spark, data_dir), read_log_on_all_cores(spark, data_dir), folder)
     return merged.select(
         "revision_id", "title", "edited_at", "editor", "categories", "comment_text", "text_size", "status"
     )

@@ -17,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job can generate more classes than the default of 100, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every stream and cached plan gets a class loader of its own, and its code is compiled afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -43,6 +43,12 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "revision_log")
 
 
+def read_log_on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``read_log`` for jobs that do much per record. Only a log with too few splits is shuffled."""
+    log, n_cores = read_log(spark, data_dir), spark.sparkContext.defaultParallelism
+    return log.repartition(n_cores, "record_id") if 2 * log.rdd.getNumPartitions() <= n_cores else log
+
+
 def read_edits(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """The given fields of the log's valid records."""
     return parse_edits(read_log(spark, data_dir), *fields)

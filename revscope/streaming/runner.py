@@ -1,6 +1,7 @@
 """Reading the log as a stream, and running streams into tables exactly once."""
 
 import posixpath
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A query copies the session's settings as it starts, so jobs that share a session start one at a time.
+_STARTING = threading.Lock()
 
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_batch: int = 1000) -> DataFrame:
@@ -75,7 +78,7 @@ class StreamRunner:
         queries: list[StreamingQuery] = []
         settings = {name: self._spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
         try:
-            with session_settings(self._spark, settings):
+            with _STARTING, session_settings(self._spark, settings):
                 for name, writer in self._writers.items():
                     progress = filesystem.join(self._out_dir, "checkpoints", name)
                     queries.append(writer.trigger(**self._trigger).start(checkpointLocation=progress))

@@ -1,5 +1,7 @@
 """Every query with an exact result is compared with an independent SQL statement of it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from revscope.catalog import all_queries
@@ -38,19 +40,18 @@ def check(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, data_dir), statement(PACKAGE_OF[name], name), data_dir)
 
 
-@pytest.mark.parametrize("name", PACKAGE_OF)
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
-
-
-@pytest.mark.parametrize("name", PACKAGE_OF)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def outcomes(spark, request):
+    """The selected comparisons on one data folder. Planning takes most of their time, so they run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames}
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, spark, name, data_dir) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", PACKAGE_OF)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_on_sample_awkward_and_empty_tables(outcomes, name):
+    outcomes[name].result()
 
 
 @pytest.mark.usefixtures("as_if_huge")
