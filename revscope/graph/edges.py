@@ -5,27 +5,35 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revscope.operators.sizing import PIECES_PER_SHARE, hot_key_rows
+from revscope.operators.sizing import MAX_BROADCAST_ROWS, PIECES_PER_SHARE, hot_key_rows, limit
 from revscope.session import shuffle_partitions
 
 
 class EdgeList:
-    """Edges with a ``source`` and a ``target``, shuffled and sorted once and then left in place.
+    """Distinct edges with a ``source`` and a ``target``, shuffled once and then left in place.
 
-    In each step only node values move. A node with more than its share of the edges has them split
-    into shards, and its value is copied to each. Use as a context manager; the edges are read a few
-    times at first, so they should come from a checkpoint, which also restores any lost cache block.
+    In each step only node values move. If the sources are counted and found to be few, their values
+    are broadcast and the edges lie by target, so a step needs no shuffle. Otherwise the edges lie
+    sorted by source, and those of a hub are split into shards that each get a copy of its value.
+
+    Use as a context manager. The edges should come from a checkpoint: they are read more than once
+    at the start, and again whenever a cached block is lost.
     """
 
     def __init__(self, edges: DataFrame):
-        self._hubs = _find_hubs(edges)
+        spark = edges.sparkSession
+        degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
+        n_sources, n_edges, max_degree = degrees.agg(F.count("*"), F.sum("degree"), F.max("degree")).first()
+        self._broadcasts = n_sources <= limit(spark, MAX_BROADCAST_ROWS)
         self._key = ["source"]
-        if self._hubs is not None:
+        self._hubs: DataFrame | None = None
+        if not self._broadcasts and max_degree >= (hub_degree := hot_key_rows(spark, n_edges)):
+            self._hubs = _hubs(degrees, hub_degree)
+            self._key.append("shard")
             shard = F.pmod(F.xxhash64("target"), F.col("n_shards"))
             edges = self._with_shard_count(edges).withColumn("shard", shard).drop("n_shards")
-            self._key.append("shard")
-        spread = edges.repartition(shuffle_partitions(edges.sparkSession), *self._key)
-        self._edges = spread.sortWithinPartitions(*self._key)
+        layout = ["target"] if self._broadcasts else self._key
+        self._edges = edges.repartition(shuffle_partitions(spark), *layout).sortWithinPartitions(*layout)
 
     def __enter__(self) -> Self:
         # Spark relies on the layout of a cache only once it is filled.
@@ -36,7 +44,7 @@ class EdgeList:
         self._edges.unpersist()
 
     def send(self, values: DataFrame) -> DataFrame:
-        """Carry ``(node, value)`` rows along the edges.
+        """Carry ``(node, value)`` rows, at most one per source, along the edges.
 
         Returns a row per edge out of those nodes, with the receiver as ``node``, the sender's
         ``value`` and the edge's other columns.
@@ -45,24 +53,18 @@ class EdgeList:
         if self._hubs is not None:
             shards = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
             senders = self._with_shard_count(senders).withColumn("shard", shards).drop("n_shards")
-        messages = self._edges.join(senders.hint("merge"), self._key)
+        messages = self._edges.join(senders.hint("broadcast" if self._broadcasts else "merge"), self._key)
         return messages.drop(*self._key).withColumnRenamed("target", "node")
 
     def _with_shard_count(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self._hubs), "source", "left").fillna({"n_shards": 1})
 
 
-def _find_hubs(edges: DataFrame) -> DataFrame | None:
-    """``(source, n_shards)`` of the hot nodes, of which there is at most one per shuffle partition."""
-    spark = edges.sparkSession
-    n_edges = edges.count()
-    hub_size = hot_key_rows(spark, n_edges)
-    if n_edges < hub_size:
-        return None
-    degrees = edges.groupBy("source").count().where(F.col("count") >= hub_size)
-    hubs = degrees.select("source", F.ceil(F.col("count") * PIECES_PER_SHARE / hub_size).alias("n_shards"))
-    found = hubs.toArrow()
-    return spark.createDataFrame(found, hubs.schema) if found else None
+def _hubs(degrees: DataFrame, hub_degree: int) -> DataFrame:
+    """``(source, n_shards)``, fetched once. There is at most one hub per shuffle partition."""
+    n_shards = F.ceil(F.col("degree") * PIECES_PER_SHARE / hub_degree)
+    hubs = degrees.where(F.col("degree") >= hub_degree).select("source", n_shards.alias("n_shards"))
+    return degrees.sparkSession.createDataFrame(hubs.toArrow(), hubs.schema)
 
 
 def directed(pairs: DataFrame, source: str, target: str) -> DataFrame:
