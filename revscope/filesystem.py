@@ -16,24 +16,17 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path, or anything matching a glob, exists."""
-    file_system, location = _resolve(spark, pattern)
-    return bool(file_system.globStatus(location))
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file."""
     file_system, location = _resolve(spark, path)
     return file_system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a small folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those matching a glob."""
+    file_system, location = _resolve(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -66,7 +59,7 @@ def require_paths(spark: SparkSession, out_dir: str | None, **inputs: str | None
     for name, path in inputs.items():
         if not path:
             raise ValueError(f"{name} is missing")
-        if not exists(spark, path):
+        if last_match(spark, path) is None:
             raise FileNotFoundError(f"{name} does not exist: {path}")
 
 

@@ -49,7 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(F.min("choice").getField("node").alias("leader"))
         )
         passes.append(materialize(leaders))
-        edges = _contract(edges, passes[-1])
+        edges = _relabel(edges, passes[-1])
     return _with_groups(nodes, passes)
 
 
@@ -79,7 +79,7 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while total:
         leaders = materialize(_best_merges(edges, communities, total))
-        edges = materialize(_contract(edges, leaders).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        edges = materialize(_relabel(edges, leaders).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
         communities = _strengths(edges)
         before, (_, modularity) = modularity, _total_and_modularity(communities)
         if modularity > before:
@@ -127,7 +127,7 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _relabel(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _follow(_follow(edges, "source", leaders), "target", leaders)
 
 

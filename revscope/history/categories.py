@@ -114,6 +114,7 @@ def size_by_month(revisions: DataFrame) -> DataFrame:
         .groupBy("category", "month")
         .agg(F.count_if(F.col("kind") == "enters").alias("n_in"), F.count_if(F.col("kind") == "leaves").alias("n_out"))
     )
+    # The calendar has one row per month, so it can be numbered in one task and broadcast.
     months = known.select("month").distinct().withColumn("month_no", F.row_number().over(Window.orderBy("month")))
     calendar = F.broadcast(months.withColumn("last_no", F.count("*").over(Window.partitionBy())))
     in_order = Window.partitionBy("category").orderBy("month_no")

@@ -1,7 +1,7 @@
 """Activity by day, month and year, over the timed revisions.
 
-Windows here run over rows already reduced to one per day, or one per distinct count, so their size
-is set by the calendar and not by the number of edits.
+Windows and broadcasts here take rows already reduced to one per day or distinct count, or a few per
+month, so they stay small however many edits there are.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -77,10 +77,8 @@ def topic_timelines(revisions: DataFrame, topic_terms: DataFrame) -> DataFrame:
 
 def fill_missing_days(daily: DataFrame) -> DataFrame:
     """A series of counts by ``day`` with rows of zeros for the days missing between its ends."""
-    last_of_gap = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
-    spread = daily.withColumn("gap", F.datediff(last_of_gap, "day")).withColumn(
-        "offset", F.explode(F.sequence(F.lit(0), "gap"))
-    )
+    days_to_next = F.coalesce(F.datediff(F.lead("day").over(Window.orderBy("day")), "day"), F.lit(1))
+    spread = daily.withColumn("gap", days_to_next - 1).withColumn("offset", F.explode(F.sequence(F.lit(0), "gap")))
     counts = [name for name in daily.columns if name != "day"]
     return spread.select(
         F.date_add("day", "offset").alias("day"),

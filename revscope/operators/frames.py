@@ -25,5 +25,5 @@ def stack_kinds(**names: Column) -> Column:
 
 def explode_names(rows: DataFrame, names: Column | str, alias: str, *keep: Column | str) -> DataFrame:
     """The ``keep`` columns once per name in a list. Repeats stay; null and empty names go."""
-    # An inner explode would make Spark evaluate the list twice more, to test it for emptiness.
+    # For an inner explode, Spark would evaluate a computed list again just to test it for emptiness.
     return rows.select(*keep, F.explode_outer(names).alias(alias)).where(F.col(alias) != "")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revscope import filesystem
-from revscope.operators.edits import invalid_records, parse_edits
+from revscope.operators.edits import invalid_records, parse_edits, with_fields
 from revscope.operators.frames import union_kinds
 from revscope.operators.joins import join_summary
 from revscope.session import run_together
@@ -35,16 +35,21 @@ def ingest_log(log: DataFrame, out_dir: str) -> DataFrame:
 
     Only a short header rejects a record; any other damage leaves a null field.
     """
+    schema = StructType.fromDDL(TYPED_LOG_SCHEMA)
     rejected = invalid_records(log).select("record_id", "record_text")
-    return _load(_typed(log, TYPED_LOG_SCHEMA), rejected, out_dir, "revisions")
+    return _load(parse_edits(log, *schema.names).to(schema), rejected, out_dir, "revisions")
 
 
 def ingest_dumps(spark: SparkSession, dump_path: str, out_dir: str) -> DataFrame:
     """Load a folder of text dumps, whatever their line ends and blank lines, into ``out_dir/revisions``."""
     filesystem.require_paths(spark, out_dir, dump_path=dump_path)
-    with cached(read_dump_records(spark, dump_path)) as records:
-        publish_table(invalid_records(records), filesystem.join(out_dir, "quarantine"))
-        return publish_table(_typed(records, TYPED_DUMP_SCHEMA), filesystem.join(out_dir, "revisions"))
+    schema = StructType.fromDDL(TYPED_DUMP_SCHEMA)
+    parsed = with_fields(read_dump_records(spark, dump_path), *schema.names[1:])
+    # Putting records together takes a shuffle, so it is done once. Only rejected text is kept.
+    with cached(parsed.withColumn("record_text", F.when(~F.col("is_valid"), F.col("record_text")))) as records:
+        rejected = records.where("NOT is_valid").select("file_name", "record_text")
+        publish_table(rejected, filesystem.join(out_dir, "quarantine"))
+        return publish_table(records.where("is_valid").to(schema), filesystem.join(out_dir, "revisions"))
 
 
 def load_rankings(article_lines: DataFrame, editor_lines: DataFrame, out_dir: str) -> DataFrame:
@@ -61,11 +66,6 @@ def load_rankings(article_lines: DataFrame, editor_lines: DataFrame, out_dir: st
     return _load(typed, rejected, out_dir, "rankings")
 
 
-def _typed(records: DataFrame, ddl: str) -> DataFrame:
-    schema = StructType.fromDDL(ddl)
-    return parse_edits(records, *schema.names).to(schema)
-
-
 def _load(typed: DataFrame, rejected: DataFrame, out_dir: str, table: str) -> DataFrame:
     stored, _ = run_together(
         typed.sparkSession,

@@ -29,8 +29,8 @@ def merge_log(revisions: DataFrame, log: DataFrame) -> DataFrame:
 def unmergeable_records(log: DataFrame) -> DataFrame:
     """The records that cannot be tied to a revision, with the ``reason``."""
     reason = F.when(~F.col("is_valid"), "short_header").when(F.col("revision_id").isNull(), "no_revision_id")
-    judged = with_fields(log, "revision_id").select(*log.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    checked = with_fields(log, "revision_id").select(*log.columns, reason.alias("reason"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def run_merge(revisions: DataFrame, log: DataFrame, out_dir: str) -> DataFrame:

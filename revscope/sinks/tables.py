@@ -98,11 +98,8 @@ class VersionedTable:
         self._commit = commit
 
     def _newest_commit(self) -> _Commit:
-        names = [name for name in filesystem.list_names(self._spark, self._commits) if name.endswith(".json")]
-        if not names:
-            return _Commit()
-        text = filesystem.read_text(self._spark, filesystem.join(self._commits, names[-1]))
-        return _Commit(**json.loads(text))
+        path = filesystem.last_match(self._spark, filesystem.join(self._commits, "*.json"))
+        return _Commit(**json.loads(filesystem.read_text(self._spark, path))) if path else _Commit()
 
 
 def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

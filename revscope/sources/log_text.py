@@ -36,12 +36,14 @@ def read_dump_records(spark: SparkSession, path: str) -> DataFrame:
 
     No file is read whole. Records are put together within each block that Spark splits a file
     into. Only a block's first and last run of lines can belong to a record that crosses its edge,
-    so just those two rows per block meet again to be joined up.
+    so just those few lines per block are put together per file.
     """
-    runs = _runs_within_blocks(_read_lines(spark, path))
-    inner = runs.where(~F.col("at_edge")).select("file", "text")
-    records = inner.unionByName(_join_edges(runs.where("at_edge"))).where(F.col("text") != "")
-    return records.select(_base_name(F.col("file")).alias("file_name"), F.col("text").alias("record_text"))
+    is_last_run = F.col("run") == F.max("run").over(Window.partitionBy("file", "block"))
+    lines = _number_runs(_read_lines(spark, path), "file", "block")
+    lines = lines.withColumn("at_edge", (F.col("run") == 0) | is_last_run)
+    inner = _join_runs(lines.where("NOT at_edge"), "file", "block")
+    at_edges = _join_runs(_number_runs(lines.where("at_edge"), "file"), "file")
+    return inner.unionByName(at_edges).select(_base_name(F.col("file")).alias("file_name"), "record_text")
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -55,35 +57,16 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _runs_within_blocks(lines: DataFrame) -> DataFrame:
-    """One row per block and ``run``, the number of blank lines that precede it in the block."""
-    block = Window.partitionBy("file", "block").orderBy("line_no")
-    numbered = lines.withColumns(
-        {
-            "run": F.count_if(F.col("text") == "").over(block.rowsBetween(Window.unboundedPreceding, 0)),
-            "ends_block": F.lead("line_no").over(block).isNull(),
-        }
-    )
-    return numbered.groupBy("file", "block", "run").agg(
-        _joined_text("line_no").alias("text"),
-        ((F.col("run") == 0) | F.bool_or("ends_block")).alias("at_edge"),
-    )
-
-
-def _join_edges(edges: DataFrame) -> DataFrame:
-    """Append each block's opening run to the run that ended the block before it."""
-    in_file = Window.partitionBy("file").orderBy("block", "run")
-    return (
-        edges.withColumn("record", F.count_if(F.col("run") > 0).over(in_file))
-        .groupBy("file", "record")
-        .agg(_joined_text("block").alias("text"))
-        .drop("record")
-    )
+def _number_runs(lines: DataFrame, *within: str) -> DataFrame:
+    """Set ``run`` to the number of blank lines so far, which the lines of one record have in common."""
+    so_far = Window.partitionBy(*within).orderBy("block", "line_no").rowsBetween(Window.unboundedPreceding, 0)
+    return lines.withColumn("run", F.count_if(F.col("text") == "").over(so_far))
 
 
-def _joined_text(order: str) -> Column:
-    parts = F.collect_list(F.when(F.col("text") != "", F.struct(order, "text")))
-    return F.array_join(F.sort_array(parts).getField("text"), "\n")
+def _join_runs(lines: DataFrame, *within: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "text"))).getField("text")
+    runs = lines.where(F.col("text") != "").groupBy(*within, "run")
+    return runs.agg(F.array_join(in_order, "\n").alias("record_text")).select("file", "record_text")
 
 
 def _base_name(uri: Column) -> Column:
