@@ -5,7 +5,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revscope.operators.sizing import MAX_BROADCAST_ROWS, PIECES_PER_SHARE, hot_key_rows, limit
+from revscope.operators.sizing import MAX_BROADCAST_ROWS, PIECES_PER_SHARE, hot_key_rows, limit, partitions_for
 from revscope.session import shuffle_partitions
 
 
@@ -27,13 +27,15 @@ class EdgeList:
         self._broadcasts = n_sources <= limit(spark, MAX_BROADCAST_ROWS)
         self._key = ["source"]
         self._hubs: DataFrame | None = None
-        if not self._broadcasts and max_degree >= (hub_degree := hot_key_rows(spark, n_edges)):
+        if self._broadcasts:
+            self._edges = edges.repartition(partitions_for(spark, n_edges or 0), "target")
+            return
+        if max_degree >= (hub_degree := hot_key_rows(spark, n_edges)):
             self._hubs = _hubs(degrees, hub_degree)
             self._key.append("shard")
             shard = F.pmod(F.xxhash64("target"), F.col("n_shards"))
             edges = self._with_shard_count(edges).withColumn("shard", shard).drop("n_shards")
-        layout = ["target"] if self._broadcasts else self._key
-        self._edges = edges.repartition(shuffle_partitions(spark), *layout).sortWithinPartitions(*layout)
+        self._edges = edges.repartition(shuffle_partitions(spark), *self._key).sortWithinPartitions(*self._key)
 
     def __enter__(self) -> Self:
         # Spark relies on the layout of a cache only once it is filled.

@@ -13,7 +13,7 @@ from revscope.operators.edits import registered_edits
 from revscope.operators.revisions import category_pairs, timed_revisions, with_known_time
 from revscope.reports.categories import categories_per_editor
 from revscope.session import run_together
-from revscope.workspace import cached, checkpoint
+from revscope.workspace import checkpoint
 
 _COUNTS = ("n_edits", "n_articles", "n_categories")
 _STARTS = 3
@@ -47,11 +47,10 @@ def cluster_editors(revisions: DataFrame, k: int = 5) -> DataFrame:
     measured = styles.withColumn("measures", array_to_vector(F.array(*map(F.log1p, _COUNTS), "minor_share")))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(measured)
     # Most accounts have the same few small numbers, so each distinct point is fitted once, weighted.
-    with cached(scaler.transform(measured.groupBy("measures").count())) as points:
-        points.count()
-        starts = [KMeans(k=k, seed=SEED + start, weightCol="count", maxIter=50, tol=1e-2) for start in range(_STARTS)]
-        models = run_together(revisions.sparkSession, *(partial(start.fit, points) for start in starts))
-        best = min(models, key=lambda model: model.summary.trainingCost)
+    points = checkpoint(scaler.transform(measured.groupBy("measures").count()))
+    starts = [KMeans(k=k, seed=SEED + start, weightCol="count", maxIter=50, tol=1e-2) for start in range(_STARTS)]
+    models = run_together(revisions.sparkSession, *(partial(start.fit, points) for start in starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = [sorted(centres).index(centre) for centre in centres]
     assigned = best.transform(scaler.transform(measured))

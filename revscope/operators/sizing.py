@@ -31,6 +31,11 @@ def hot_key_rows(spark: SparkSession, n_rows: int) -> int:
     return max(limit(spark, MIN_HOT_KEY_ROWS), math.ceil(n_rows / shuffle_partitions(spark)))
 
 
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """A number of partitions for rows that are gone over many times, where idle tasks add up."""
+    return min(shuffle_partitions(spark), 1 + n_rows // limit(spark, MIN_HOT_KEY_ROWS))
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows for broadcast if their counted number allows it; otherwise they are shuffled."""
     return F.broadcast(rows) if n_rows <= limit(rows.sparkSession, MAX_BROADCAST_ROWS) else rows

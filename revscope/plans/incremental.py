@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from revscope.functions.times import day_of
 from revscope.operators.edits import credit_edits, parse_edits
 from revscope.sinks.tables import VersionedTable
-from revscope.workspace import cached
+from revscope.workspace import materialize
 
 
 def batch_totals(records: DataFrame, *batch_columns: str) -> DataFrame:
@@ -50,8 +50,8 @@ def update_edit_totals(log: DataFrame, table_path: str) -> DataFrame:
     table = VersionedTable(log.sparkSession, table_path)
     batched = log.withColumn("batch", F.trunc(day_of("received_at"), "quarter").cast("string"))
     unfinished = batched.where(~F.col("batch").isin(table.finished_batches))
-    with cached(batch_totals(unfinished, "batch")) as pending:
-        for batch in sorted(row.batch for row in pending.select("batch").distinct().collect()):
-            add_batch(table, batch, pending.where(F.col("batch") == batch).drop("batch"))
+    pending = materialize(batch_totals(unfinished, "batch").sortWithinPartitions("batch"))
+    for batch in sorted(row.batch for row in pending.select("batch").distinct().collect()):
+        add_batch(table, batch, pending.where(F.col("batch") == batch).drop("batch"))
     table.create_if_missing(pending.drop("batch").schema)
     return table.read()

@@ -12,7 +12,7 @@ from revscope.session import run_together
 from revscope.sinks.tables import publish_table
 from revscope.sources.log_text import read_dump_records
 from revscope.sources.rankings import external_number, parse_ranking, unusable_lines
-from revscope.workspace import cached
+from revscope.workspace import materialize
 
 TYPED_LOG_SCHEMA = """
     record_id bigint, article_id bigint, revision_id bigint, title string,
@@ -46,10 +46,9 @@ def ingest_dumps(spark: SparkSession, dump_path: str, out_dir: str) -> DataFrame
     schema = StructType.fromDDL(TYPED_DUMP_SCHEMA)
     parsed = with_fields(read_dump_records(spark, dump_path), *schema.names[1:])
     # Putting records together takes a shuffle, so it is done once. Only rejected text is kept.
-    with cached(parsed.withColumn("record_text", F.when(~F.col("is_valid"), F.col("record_text")))) as records:
-        rejected = records.where("NOT is_valid").select("file_name", "record_text")
-        publish_table(rejected, filesystem.join(out_dir, "quarantine"))
-        return publish_table(records.where("is_valid").to(schema), filesystem.join(out_dir, "revisions"))
+    records = materialize(parsed.withColumn("record_text", F.when(~F.col("is_valid"), F.col("record_text"))))
+    rejected = records.where("NOT is_valid").select("file_name", "record_text")
+    return _load(records.where("is_valid").to(schema), rejected, out_dir, "revisions")
 
 
 def load_rankings(article_lines: DataFrame, editor_lines: DataFrame, out_dir: str) -> DataFrame:

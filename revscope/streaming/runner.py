@@ -9,11 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from revscope import filesystem
-from revscope.session import session_settings
+from revscope.session import is_local, session_settings
 from revscope.sinks.tables import VersionedTable
 from revscope.sources.tables import SCHEMAS
 
-# Applied where the session has no setting of its own.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -76,9 +75,8 @@ class StreamRunner:
     def run(self) -> None:
         """Start the queries and wait for them. If one fails, the others are stopped too."""
         queries: list[StreamingQuery] = []
-        settings = {name: self._spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
         try:
-            with _STARTING, session_settings(self._spark, settings):
+            with _STARTING, session_settings(self._spark, _stream_settings(self._spark)):
                 for name, writer in self._writers.items():
                     progress = filesystem.join(self._out_dir, "checkpoints", name)
                     queries.append(writer.trigger(**self._trigger).start(checkpointLocation=progress))
@@ -88,3 +86,12 @@ class StreamRunner:
         finally:
             for query in queries:
                 query.stop()
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that streams start with. Whatever the session sets itself is kept."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition is a state store of its own, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: spark.conf.get(name, value) for name, value in defaults.items()}

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from revscope import filesystem
+from revscope.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="revscope-")
     if context.getCheckpointDir() is None:

@@ -8,7 +8,6 @@ import pytest
 from revscope import workspace
 from revscope.graph.edges import EdgeList
 from revscope.graph.queries import article_pagerank
-from revscope.session import session_settings
 from revscope.statements import statement
 from tests.compare import assert_matches_sql
 
