@@ -100,16 +100,16 @@ def best_unseen(interests: DataFrame, offers: DataFrame, seen: DataFrame, k: int
     ``interests`` is ``(owner, shelf, weight, n_seen)``, ``offers`` is ``(shelf, item, value)`` and
     ``seen`` is ``(owner, item)``. ``n_seen`` is at least the number of items on the shelf that the
     owner has seen. So the first ``k + n_seen`` places hold ``k`` unseen items, and nothing further
-    down can outscore them from that shelf. Owners look up just those places, not whole shelves.
+    down can outscore them from that shelf. Places are grouped in tiers of doubling size, and an
+    owner joins just the tiers that hold those places, never a whole shelf.
     """
     ordered = offers.withColumn("shortfall", -F.col("value"))
     places = Sequences(ordered, "shelf", ["shortfall", "item"]).with_position(ordered)
-    lengths = offers.groupBy("shelf").agg(F.count("*").alias("length"))
-    depth = F.least(F.col("n_seen") + k, "length")
+    depth = F.col("n_seen") + k
     scores = (
-        join_summary(interests, lengths, "shelf")
-        .select("owner", "shelf", "weight", F.explode(F.sequence(F.lit(1), depth)).alias("position"))
-        .join(places, ["shelf", "position"])
+        interests.withColumn("tier", F.explode(F.sequence(F.lit(0), F.floor(F.log2(depth)))))
+        .join(places.withColumn("tier", F.floor(F.log2("position"))), ["shelf", "tier"])
+        .where(F.col("position") <= depth)
         .groupBy("owner", "item")
         .agg(F.max(F.col("weight") * F.col("value")).alias("score"))
         .join(seen, ["owner", "item"], "left_anti")

@@ -23,9 +23,10 @@ _SAMPLES_PER_PIECE = 25
 class Sequences:
     """The rows of each key in a given order.
 
-    The key and order columns must not be null, and together they identify a row up to copies. The
-    methods take any frame that has these columns. They may leave a ``PIECE`` column on it, which
-    lets the next step reuse the shuffle and is safe to drop.
+    The key and order columns must not be null, and together they identify a row up to copies.
+    Creating the object counts and samples those columns. The methods then take any frame that has
+    them. They may leave a ``PIECE`` column on it, which lets the next step reuse the shuffle and is
+    safe to drop. What they broadcast has one entry per piece, so a few per shuffle partition.
     """
 
     def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):

@@ -1,14 +1,17 @@
 """Streaming jobs give the same tables whatever the batches, and after a crash in the middle of one."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
 
 from revscope.catalog import queries_of
+from revscope.sinks.tables import VersionedTable
 from revscope.sources.tables import table_path
 from revscope.statements import statement
-from revscope.streaming import editors, patrol, queries
+from revscope.streaming import activity, editors, patrol, queries
 from revscope.streaming.runner import StreamRunner, read_log_stream
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, select
 from tests.made_up import NOON, awkward_tables, record, write_file
@@ -61,7 +64,10 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, tmp_path, inbox, nam
 def deliver(inbox, texts):
     first_id = 1000 * len(list(inbox.iterdir()))
     rows = [(first_id + number, datetime(2014, 1, 1), text) for number, text in enumerate(texts)]
-    write_file(inbox / f"{first_id}.parquet", "revision_log", rows)
+    # A running stream must never see half a file.
+    draft = inbox.parent / "draft.parquet"
+    write_file(draft, "revision_log", rows)
+    draft.rename(inbox / f"{first_id}.parquet")
 
 
 def run(job, spark, inbox, out, **options):
@@ -86,6 +92,29 @@ def test_a_name_that_never_leads_a_batch_can_lead_overall(spark, tmp_path, inbox
     assert run(editors.leaderboards, spark, inbox, tmp_path / "out", k=1) == [("article", 1, "Steady", 6)]
 
 
+def test_a_job_left_running_takes_files_as_they_come(spark, tmp_path, inbox):
+    def wait_for_total(n_edits):
+        for _ in range(240):
+            table = VersionedTable(spark, str(tmp_path / "out" / "days"))
+            if table.exists and [row.n_edits for row in table.read().collect()] == [n_edits]:
+                return
+            time.sleep(0.5)
+        pytest.fail(f"the table never showed {n_edits} edits")
+
+    runner = StreamRunner(spark, str(tmp_path / "out"), every="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(activity.daily_edits, read_log_stream(spark, str(inbox)), runner)
+        try:
+            for total in (1, 2):
+                deliver(inbox, [record()])
+                wait_for_total(total)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert job.result().first().n_edits == 2
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_before_any_file_has_arrived_the_result_is_empty(spark, tmp_path, inbox, name):
     write_file(inbox.parent / "topic_terms.parquet", "topic_terms", [])
