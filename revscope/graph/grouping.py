@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.history.associations import shared_titles
+from revscope.operators.components import connected_components, relabel, with_groups
 from revscope.operators.joins import join_summary
 from revscope.operators.revisions import category_pairs
 from revscope.workspace import checkpoint, materialize
@@ -33,26 +34,6 @@ def editor_category_components(revisions: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to each ``node`` a ``group`` that it shares with just the nodes it is connected to.
-
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node joins the
-    one with the least hash among itself and its neighbours. A constant share of the nodes is
-    expected to go each time, so the passes are logarithmic in number even for a long chain.
-    """
-    passes: list[DataFrame] = []
-    while not (edges := materialize(_undirected(edges))).isEmpty():
-        ends = [F.struct(F.xxhash64(F.lit(len(passes)), end), F.col(end).alias("node")) for end in edges.columns]
-        leaders = (
-            edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("choice"))
-            .groupBy("node")
-            .agg(F.min("choice").getField("node").alias("leader"))
-        )
-        passes.append(materialize(leaders))
-        edges = _relabel(edges, passes[-1])
-    return _with_groups(nodes, passes)
-
-
 def category_communities(revisions: DataFrame) -> DataFrame:
     """Subject areas among the categories that share two or more titles with another category."""
     shared = shared_titles(checkpoint(category_pairs(revisions, "title")))
@@ -79,14 +60,14 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while total:
         leaders = materialize(_best_merges(edges, communities, total))
-        edges = materialize(_relabel(edges, leaders).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        edges = materialize(relabel(edges, leaders).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
         communities = _strengths(edges)
         before, (_, modularity) = modularity, _total_and_modularity(communities)
         if modularity > before:
             passes.append(leaders)
         if modularity - before < MIN_MODULARITY_GAIN:
             break
-    return _with_groups(nodes.drop("inner"), passes)
+    return with_groups(nodes.drop("inner"), passes)
 
 
 def _strengths(edges: DataFrame) -> DataFrame:
@@ -114,26 +95,3 @@ def _best_merges(edges: DataFrame, communities: DataFrame, total: int) -> DataFr
     mutual = picks.join(picks.toDF("pick", "node"), ["node", "pick"], "left_semi")
     pairs = mutual.select("pick", F.least("node", "pick").alias("leader"))
     return join_summary(picks, pairs, "pick").select("node", "leader")
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    ends = [F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")]
-    return edges.where(F.col("source") != F.col("target")).select(ends).distinct()
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    joined = rows.join(leaders.toDF(column, "_leader"), column, "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
-
-
-def _relabel(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return _follow(_follow(edges, "source", leaders), "target", leaders)
-
-
-def _with_groups(nodes: DataFrame, passes: list[DataFrame]) -> DataFrame:
-    """Follow each node through the leaders of all passes to its ``group``."""
-    grouped = nodes.withColumn("group", F.col("node"))
-    for leaders in passes:
-        grouped = _follow(grouped, "group", leaders)
-    return grouped

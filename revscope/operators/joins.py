@@ -53,3 +53,28 @@ def tiled_self_join(rows: DataFrame, key: str, *, left: Column | None = None) ->
 
     first = side(banded if left is None else banded.where(left), "a", "b")
     return first.join(side(banded, "b", "a"), tile).select(key, "a", "b")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A many-to-many join, as ``(key, a, b)`` with one struct for each side's other columns.
+
+    Each side of a key is hashed into as many bands as its own size needs, and each pair of bands is
+    a join key of its own. So a few rows against very many copy only the few. Both sides are read
+    twice, and should be stored.
+    """
+    spark = left.sparkSession
+    sides = left.select(key, F.lit(True).alias("_is_a")).union(right.select(key, F.lit(False)))
+    sizes = [F.count_if(on_side) / limit(spark, TILE_ROWS) for on_side in (F.col("_is_a"), ~F.col("_is_a"))]
+    bands = sides.groupBy(key).agg(*map(F.ceil, sizes)).toDF(key, "_n_a", "_n_b").where("_n_a > 0 AND _n_b > 0")
+    tile = [key, "_band_a", "_band_b"]
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        member = F.struct(*[name for name in rows.columns if name != key])
+        return join_summary(rows, bands, key).select(
+            key,
+            member.alias(own),
+            F.pmod(F.xxhash64(member), F.col(f"_n_{own}")).alias(f"_band_{own}"),
+            F.explode(F.sequence(F.lit(0), F.col(f"_n_{other}") - 1)).alias(f"_band_{other}"),
+        ).repartition(shuffle_partitions(spark), *tile)
+
+    return side(left, "a", "b").join(side(right, "b", "a"), tile).select(key, "a", "b")

@@ -4,14 +4,21 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revscope import filesystem
-from revscope.session import is_local
+from revscope.session import is_local, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEP_SETTINGS = {
+    # Once a step's table is written, nothing reads the shuffles that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -58,3 +65,38 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+class Steps:
+    """The intermediate tables of a job whose steps are too large to leave behind.
+
+    Use as a context manager. A step's shuffle files go as soon as its table is written, and the
+    tables go at the end of the block, except those that were stored with ``keep``.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._root = output_folder(spark, job)
+        self._folders = filesystem.OwnFolders(spark, self._root)
+        self._kept: list[str] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folders.keep_only(self._kept)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, for use inside the block."""
+        return self._write(rows, self._folders.new_name())
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once, for use after the block as well."""
+        self._kept.append(self._folders.new_name())
+        return self._write(rows, self._kept[-1])
+
+    def _write(self, rows: DataFrame, name: str) -> DataFrame:
+        path = filesystem.join(self._root, name)
+        with session_settings(self._spark, _STEP_SETTINGS):
+            rows.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)

@@ -9,13 +9,14 @@ from revscope.graph import bipartite, grouping, links, similarity
 from revscope.history.associations import category_cooccurrence
 from revscope.sources.tables import read_revisions
 from revscope.statements import statement
+from revscope.operators.components import connected_components
 from tests.compare import rows_of, select
 from tests.made_up import frame, history_of
 
 
 def test_a_long_chain_is_one_component(spark):
     edges = frame(spark, "source bigint, target bigint", [*pairwise(range(300)), (300, 301)])
-    groups = grouping.connected_components(spark.range(303).toDF("node"), edges)
+    groups = connected_components(spark.range(303).toDF("node"), edges)
     assert sorted(Counter(row.group for row in groups.collect()).values()) == [1, 2, 300]
 
 
