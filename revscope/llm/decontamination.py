@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.llm.blocks import Columns, map_blocks
-from revscope.llm.documents import KEY, keyed_texts, without
+from revscope.llm.documents import KEY, attach, keyed_texts, without
 from revscope.llm.ragged import Ragged
 from revscope.llm.words import mix, plain_words, sequence_hashes, window_starts
 from revscope.operators.joins import join_summary
@@ -64,7 +64,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     reported as null, repeated documents get the same answer, and a repeated item counts once. Texts
     are read whole, and other columns are ignored.
     """
-    found = join_summary(keyed_texts(docs).drop("text"), _overlaps(docs, benchmark, rule), "key", "left")
+    found = attach(keyed_texts(docs).drop("text"), _overlaps(docs, benchmark, rule), "left")
     overlaps = F.coalesce("overlaps", F.array())
     return found.select(
         "doc_id",
@@ -93,7 +93,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
             .groupBy("key")
             .agg(F.collect_list(F.struct("item_id", "words", "shifts")).alias("suspects"))
         )
-        overlaps = _verify(texts.join(suspects, "key"), rule)
+        overlaps = _verify(attach(texts, suspects), rule)
         overlap = F.struct("item_id", "first_word", "n_words", "n_equal")
         return steps.keep(overlaps.groupBy("key").agg(F.sort_array(F.collect_set(overlap)).alias("overlaps")))
 

@@ -31,9 +31,18 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(document_key(), F.col("doc_id").cast("bigint"), "text", *more)
 
 
+def attach(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join findings with one row per ``key`` to wide rows, by the same plan at every size.
+
+    Findings grow with the corpus, and their compressed tables understate them, so they are never
+    broadcast. Hashing them partition by partition spares the texts a sort.
+    """
+    return join_summary(texts, findings.hint("shuffle_hash"), "key", how)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join findings with one row per ``key`` to documents, whose own columns are packed into ``row``."""
-    return join_summary(docs.select(document_key(), F.struct("*").alias("row")), findings, "key", how)
+    """Attach findings to documents, whose own columns are packed into ``row``."""
+    return attach(docs.select(document_key(), F.struct("*").alias("row")), findings, how)
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:

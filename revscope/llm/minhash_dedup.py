@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.llm.blocks import Columns, map_blocks
-from revscope.llm.documents import KEY, keyed_texts, with_findings
+from revscope.llm.documents import KEY, attach, keyed_texts, with_findings
 from revscope.llm.jaccard import Threshold, bitmap_distance, parity_bitmaps, verified
 from revscope.llm.ragged import Ragged
 from revscope.llm.words import folded_words, mix, shingles
@@ -167,7 +167,7 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> Dat
     def shingle(block: pa.RecordBatch) -> Columns:
         return {"node": block["node"], "shingles": _sets_of(block["text"], shingle_words).to_arrow()}
 
-    chosen = texts.join(nodes.select("first.key", "node"), "key").select("node", "text").distinct()
+    chosen = attach(texts, nodes.select("first.key", "node")).select("node", "text").distinct()
     return map_blocks(chosen, shingle, "node bigint, shingles array<bigint>")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revscope.llm.blocks import PACKED, Columns, count_groups, map_blocks, map_groups, pack
-from revscope.llm.documents import KEY, KEY_FIELDS, keyed_texts, keys_of, new_records, once
+from revscope.llm.documents import KEY, KEY_FIELDS, attach, keyed_texts, keys_of, new_records, once
 from revscope.llm.ragged import Ragged, among, runs
 from revscope.llm.words import exact_words, mix, sequence_hashes, window_starts
 from revscope.operators.joins import join_summary
@@ -48,11 +48,11 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = 200_
     texts = keyed_texts(docs)
     with Steps(docs.sparkSession, "substring-dedup") as steps:
         candidates = steps.store(_candidates(steps.store(_anchors(texts, window))))
-        stretches = steps.store(_stretches(texts.join(candidates, "key"), window))
+        stretches = steps.store(_stretches(attach(texts, candidates), window))
         leaves = _deep_leaves(stretches, window, group_suffixes)
         starts = F.sort_array(F.flatten(F.collect_set("starts")))
         repeats = steps.keep(leaves.groupBy("key").agg(_maximal_spans(starts, window).alias("repeats")))
-    return _cut_out(texts.join(repeats, "key", "left"))
+    return _cut_out(attach(texts, repeats, "left"))
 
 
 def _anchors(texts: DataFrame, window: int) -> DataFrame:
