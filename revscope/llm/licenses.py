@@ -38,8 +38,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     Texts and templates are normalised to lower-case runs of letters and digits, so layout, quotes and
     comment marks do not count. Three kinds of passage are compared with the templates: the whole
     text, each line, and each stretch of bigrams that templates use. A passage takes its best template
-    if their Dice coefficient reaches ``min_dice``, the smaller name winning a tie. Of overlapping
-    matches, the one that shares more bigrams stays.
+    if their Dice coefficient reaches ``min_dice``, the smaller name winning a tie. Of matches that
+    rest mostly on the same words, the one that shares more bigrams stays.
 
     ``matches`` lists ``(license, dice, first_word, n_words)``, the fullest first, and ``license`` and
     ``dice`` are those of the first. They are null if there is none, as for a null or empty text.
@@ -54,9 +54,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     index = _TemplateIndex(templates, min_dice)
 
     def scan(block: pa.RecordBatch) -> Columns:
-        found: list[list[tuple[int, _Match]]] = [[] for _ in range(block.num_rows)]
-        for row, n_shared, match in _matches(block["text"], index):
-            found[row].append((n_shared, match))
+        found: list[list[tuple[_Match, np.ndarray]]] = [[] for _ in range(block.num_rows)]
+        for row, match, shared in _matches(block["text"], index):
+            found[row].append((match, shared))
         return {"doc_id": block["doc_id"], "matches": pa.array(map(_fullest, found), pa.list_(_MATCH_TYPE))}
 
     schema = "doc_id bigint, matches array<struct<license: string, dice: double, first_word: int, n_words: int>>"
@@ -96,8 +96,8 @@ class _TemplateIndex:
         marks[likely] = among(bigrams[likely], self._known)
         return marks
 
-    def best_templates(self, passages: Ragged) -> Iterator[tuple[int, int, str, float]]:
-        """``(passage, n_shared, license, dice)`` for the bigram sets that match a template.
+    def best_templates(self, passages: Ragged) -> Iterator[tuple[int, str, float, np.ndarray]]:
+        """``(passage, license, dice, template)`` for the bigram sets that match a template's.
 
         Sets share no more than the smaller has, nor more than the passage's known bigrams. That
         bounds a matching template's size from both sides, and leaves most passages with none.
@@ -112,19 +112,20 @@ class _TemplateIndex:
             dice = 2 * n_shared / (candidates.sizes + passages.sizes[passage])
             if (top := dice.max()) >= self._min_dice:
                 name, best = min((self._licenses[fitting][tied], tied) for tied in np.flatnonzero(dice == top))
-                yield passage, n_shared[best], name, top
+                yield passage, name, top, candidates.row(best)
 
 
-def _matches(texts: pa.Array, index: _TemplateIndex) -> Iterator[tuple[int, int, _Match]]:
-    """``(row, n_shared, match)`` for every passage that matches a template."""
+def _matches(texts: pa.Array, index: _TemplateIndex) -> Iterator[tuple[int, _Match, np.ndarray]]:
+    """For every passage that matches a template: its row, the match, and the places of the shared bigrams."""
     lines = pc.split_pattern(texts.fill_null(""), "\n")
     by_line = _bigrams(plain_words(lines.flatten()))
     by_text = Ragged(by_line.values, by_line.offsets[lines.offsets.to_numpy()])
     passages = [(rows.offsets[:-1], np.maximum(rows.sizes - 1, 0)) for rows in (by_text, by_line)]
     for starts, sizes in [*passages, *_stretches(by_text, index)]:
-        for passage, n_shared, name, dice in index.best_templates(by_text.slices(starts, sizes).sorted_sets()):
+        for passage, name, dice, template in index.best_templates(by_text.slices(starts, sizes).sorted_sets()):
             row, first_word = by_text.locate(starts[passage])
-            yield row, n_shared, _Match(name, dice, first_word, sizes[passage] + 1)
+            shared = np.flatnonzero(among(by_text.row(row)[first_word : first_word + sizes[passage]], template))
+            yield row, _Match(name, dice, first_word, sizes[passage] + 1), first_word + shared
 
 
 def _stretches(bigrams: Ragged, index: _TemplateIndex) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -138,12 +139,11 @@ def _stretches(bigrams: Ragged, index: _TemplateIndex) -> Iterator[tuple[np.ndar
         yield known[firsts], known[firsts + counts - 1] - known[firsts] + 1
 
 
-def _fullest(found: list[tuple[int, _Match]]) -> list[_Match]:
+def _fullest(found: list[tuple[_Match, np.ndarray]]) -> list[_Match]:
     kept: list[_Match] = []
-    is_taken = np.zeros(max((match.first_word + match.n_words for _, match in found), default=0), bool)
-    for _, match in sorted(found, key=lambda pair: (-pair[0], -pair[1].dice, pair[1])):
-        words = is_taken[match.first_word : match.first_word + match.n_words]
-        if not words.any():
-            words[:] = True
+    is_taken = np.zeros(max((shared[-1] + 1 for _, shared in found), default=0), bool)
+    for match, shared in sorted(found, key=lambda pair: (-len(pair[1]), -pair[0].dice, pair[0])):
+        if is_taken[shared].mean() < 0.5:
+            is_taken[shared] = True
             kept.append(match)
     return kept
