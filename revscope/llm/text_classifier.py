@@ -1,6 +1,7 @@
 """Logistic classifiers of documents, on the shape of their text and on words that mark a class."""
 
 import string
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.llm.blocks import Columns, map_blocks
-from revscope.llm.ragged import Ragged, among
+from revscope.llm.ragged import Ragged, among, changes
 from revscope.llm.words import plain_words, shingles
 from revscope.workspace import Steps
 
@@ -21,7 +22,7 @@ _KINDS_OF_BYTES = np.array([[chr(byte) in kind for kind in _CHARACTER_KINDS] for
 
 # A cue word needs so many documents, a chi-squared that chance gives one word in 100,000, and so many
 # times the frequency in one class that it has in the other.
-_MIN_CUE_DOCS, _MIN_CUE_CHI_SQUARED, _MIN_CUE_LIFT = 5, 19.5, 8
+_MIN_CUE_DOCS, _MIN_CUE_CHI_SQUARED, _MIN_CUE_LIFT = 3, 19.5, 8
 _RIDGE, _NEWTON_STEPS = 0.1, 50
 
 
@@ -58,7 +59,7 @@ def train_classifier(
         joined = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
         one_per_id = joined.groupBy("doc_id").agg(F.min("text").alias("text"), *means)
         examples = steps.store(one_per_id.groupBy("text").agg(F.array(*means).alias("labels")))
-        cues = _cue_words(examples, len(targets), max_cues, steps)
+        cues, leanings = _cue_words(examples, len(targets), max_cues, steps)
 
         def describe(block: pa.RecordBatch) -> Columns:
             return {"features": _features(block["text"], plain_words(block["text"]), cues), "labels": block["labels"]}
@@ -69,7 +70,7 @@ def train_classifier(
         table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
         for name, width in (("features", n_features), ("labels", len(targets)))
     )
-    weights, priors = zip(*(_fit(features[~np.isnan(column)], column[~np.isnan(column)]) for column in outcomes.T))
+    weights, priors = zip(*(_fit_pooled(features, *of_target) for of_target in zip(outcomes.T, leanings.T)))
     return TextClassifier(tuple(targets), cues, np.column_stack(weights), np.array(priors))
 
 
@@ -92,14 +93,15 @@ def _features(texts: pa.Array, words: Ragged, cues: np.ndarray) -> np.ndarray:
             10 / np.sqrt(n_words),
             np.log(n_bytes / n_words),
             5 * (vocabulary.sizes + 1) / n_words,
+            10 * (words.where(changes(words.values, words.owners())).sizes + 1) / n_words,
             5 * (phrases.sorted_sets().sizes + 1) / (phrases.sizes + 1),
             has_cue,
         ]
     )
 
 
-def _cue_words(examples: DataFrame, n_targets: int, max_cues: int, steps: Steps) -> np.ndarray:
-    """The sorted hashes of the words that are far more frequent in one class of a target than in the other."""
+def _cue_words(examples: DataFrame, n_targets: int, max_cues: int, steps: Steps) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the words that mark a class, and for each word and target 1, -1 or 0 for which class."""
 
     def vocabulary(block: pa.RecordBatch) -> Columns:
         return {"words": plain_words(block["text"]).sorted_sets().to_arrow(), "labels": block["labels"]}
@@ -112,7 +114,7 @@ def _cue_words(examples: DataFrame, n_targets: int, max_cues: int, steps: Steps)
     counts = occurrences.select(F.explode("words").alias("word"), "labels").groupBy("word").agg(F.count("*"), *sums)
     counts = steps.store(counts.toDF("word", "n", *names).where(F.col("n") >= _MIN_CUE_DOCS))
 
-    cues = set()
+    leanings = defaultdict(lambda: np.zeros(n_targets))
     for target in range(n_targets):
         yes, no = F.col(f"yes_{target}"), F.col(f"no_{target}")
         n_yes, n_no = totals[f"yes_{target}"], totals[f"no_{target}"]
@@ -120,8 +122,17 @@ def _cue_words(examples: DataFrame, n_targets: int, max_cues: int, steps: Steps)
         chi_squared = F.try_divide((yes * n_no - no * n_yes) ** 2 * (n_yes + n_no), margins)
         is_lopsided = F.greatest(yes * n_no, no * n_yes) >= _MIN_CUE_LIFT * F.least(yes * n_no, no * n_yes)
         best = counts.where(is_lopsided & (chi_squared >= _MIN_CUE_CHI_SQUARED)).orderBy(chi_squared.desc(), "word")
-        cues.update(row.word for row in best.limit(max_cues).collect())
-    return np.sort(np.array(list(cues), np.int64).view(np.uint64))
+        for word, sign in best.limit(max_cues).select("word", F.signum(yes * n_no - no * n_yes)).collect():
+            leanings[word % 2**64][target] = sign
+    cues = sorted(leanings)
+    return np.array(cues, np.uint64), np.reshape([leanings[word] for word in cues], (-1, n_targets))
+
+
+def _fit_pooled(features: np.ndarray, outcomes: np.ndarray, leanings: np.ndarray) -> tuple[np.ndarray, float]:
+    """Fit with one more weight that all cues of the target share, so that a rare cue borrows from the others."""
+    pooling, is_known = np.pad(leanings, (features.shape[1] - len(leanings), 0)), ~np.isnan(outcomes)
+    weights, prior = _fit(np.column_stack([features, features @ pooling])[is_known], outcomes[is_known])
+    return weights[:-1] + weights[-1] * pooling, prior
 
 
 def _fit(features: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, float]:
