@@ -11,9 +11,6 @@ from revscope.operators.joins import join_summary
 from revscope.operators.revisions import category_pairs
 from revscope.workspace import checkpoint, materialize
 
-# Merging ends when a pass raises the modularity by less than this.
-MIN_MODULARITY_GAIN = 0.01
-
 
 def editor_category_components(revisions: DataFrame) -> DataFrame:
     """Each category's connected component in the editor-category graph, with the component's size.
@@ -52,8 +49,9 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
 
     A parallel form of greedy modularity merging. In each pass every community picks the neighbour
     that it gains most by joining. Two that pick each other merge, along with those that picked
-    either. A pass that does not raise the modularity is discarded. Nothing depends on chance or on
-    the order of floating-point sums, so the same graph gives the same groups.
+    either. Merging goes on, however small the gains, until a pass gains nothing; that pass is
+    discarded. Nothing depends on chance or on the order of floating-point sums, so the same graph
+    gives the same groups.
     """
     nodes = communities = _strengths(edges)
     total, modularity = _total_and_modularity(communities)
@@ -63,10 +61,9 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
         edges = materialize(relabel(edges, leaders).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
         communities = _strengths(edges)
         before, (_, modularity) = modularity, _total_and_modularity(communities)
-        if modularity > before:
-            passes.append(leaders)
-        if modularity - before < MIN_MODULARITY_GAIN:
+        if modularity <= before:
             break
+        passes.append(leaders)
     return with_groups(nodes.drop("inner"), passes)
 
 

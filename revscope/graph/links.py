@@ -68,7 +68,9 @@ def _transitions(articles: DataFrame, links: DataFrame, n_articles: int, damping
     )
     # Every article holds the base as well, so the base flows wherever any article's score does.
     of_base = own.groupBy("target").agg(F.sum("weight").alias("weight")).withColumn("source", base)
-    return union_all([own, of_base])
+    # The base must receive something in every iteration, even if all articles have links.
+    loop = articles.sparkSession.range(1, numPartitions=1).select(base, base, F.lit(0.0)).toDF(*own.columns)
+    return union_all([own, of_base, loop])
 
 
 def distance_to_top_articles(revisions: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revscope.operators.edits import registered_edits
-from revscope.operators.joins import join_summary, tiled_self_join
+from revscope.operators.joins import join_summary, tiled_join, tiled_self_join
 from revscope.operators.sequences import Sequences
 from revscope.workspace import materialize
 
@@ -27,8 +27,8 @@ def similar_editors(revisions: DataFrame, min_jaccard: float = 0.6, min_titles:
     jaccard = F.col("n_shared") / (F.col("small_size") + F.col("large_size") - F.col("n_shared"))
     titles = members.select("editor", "title")
     return (
-        _candidates(members, threshold)
-        .join(titles.toDF("small", "title"), "small")
+        tiled_join(materialize(_candidates(members, threshold)), titles.toDF("small", "title"), "small")
+        .select("small", "a.*", "b.title")
         .join(titles.toDF("large", "title"), ["large", "title"])
         .groupBy(pair)
         .agg(F.count("*").alias("n_shared"))

@@ -7,9 +7,9 @@ import pytest
 
 from revscope.graph import bipartite, grouping, links, similarity
 from revscope.history.associations import category_cooccurrence
+from revscope.operators.components import connected_components
 from revscope.sources.tables import read_revisions
 from revscope.statements import statement
-from revscope.operators.components import connected_components
 from tests.compare import rows_of, select
 from tests.made_up import frame, history_of
 
@@ -33,6 +33,21 @@ def test_one_iteration_of_pagerank_by_hand(spark):
     assert scores == pytest.approx({"A": 0.075 + 0.85 * 0.25, "B": 0.075 + 0.85 * 0.75})
 
 
+@pytest.mark.parametrize("plans", [None, "as_if_huge"])
+@pytest.mark.parametrize(
+    "graph", [{"A": "B", "B": "AC", "C": "A"}, {"A": "", "B": ""}, {"A": ""}], ids=["all_link", "none_links", "alone"]
+)
+def test_pagerank_equals_a_plain_power_iteration(spark, request, graph, plans):
+    if plans:
+        request.getfixturevalue(plans)
+    targets, expected = {title: graph[title] or graph for title in graph}, dict.fromkeys(graph, 1 / len(graph))
+    for _ in range(20):
+        received = {to: sum(expected[by] / len(targets[by]) for by in graph if to in targets[by]) for to in graph}
+        expected = {title: 0.15 / len(graph) + 0.85 * received[title] for title in graph}
+    history = history_of(spark, *({"title": title, "main_links": list(graph[title])} for title in graph))
+    assert dict(links.pagerank(history).select("title", "score").collect()) == pytest.approx(expected)
+
+
 def test_peeling_a_tail_leaves_the_cycle(spark):
     cycle = [("a", "A"), ("a", "B"), ("b", "A"), ("b", "B"), ("e0", "A")]
     tail = [(f"e{n + step}", f"T{n}") for n in range(6) for step in (0, 1)]
@@ -62,6 +77,17 @@ def test_cliques_joined_by_light_edges_become_communities(spark):
     assert len(set(group.values())) == 3
 
 
+def test_dense_cliques_are_merged_although_the_first_passes_gain_little(spark):
+    edges = (
+        spark.range(3 * 800 * 800)
+        .selectExpr("id div 800 AS source", "id div 640000 * 800 + id % 800 AS target")
+        .where("source != target")
+        .selectExpr("*", "2 + pmod(xxhash64(least(source, target), greatest(source, target)), 1000) AS weight")
+    )
+    groups = grouping.modularity_communities(edges).selectExpr("node div 800", "group").distinct().collect()
+    assert len(groups) == len({group for _, group in groups}) == 3
+
+
 def test_category_communities_are_modular_and_repeatable(spark, medium_dir):
     revisions = read_revisions(spark, medium_dir)
     rows = rows_of(grouping.category_communities(revisions))
