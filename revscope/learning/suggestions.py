@@ -8,100 +8,98 @@ popularity, so that everybody can be served.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revscope.history.associations import shared_titles
 from revscope.learning import TRAINING_END, is_before
 from revscope.operators.edits import registered_edits
 from revscope.operators.frames import explode_names
 from revscope.operators.joins import join_summary
-from revscope.operators.ranking import top_per_group
+from revscope.operators.ranking import first_per_group, top_per_group
 from revscope.operators.revisions import category_pairs
 from revscope.operators.sequences import Sequences
 from revscope.workspace import materialize
 
 # No category has an empty name, so it is free for the shelf of all items.
 _EVERYTHING = ""
-_SETTLED_SHARE = 0.25
+_CLUSTERING_PASSES = 4
 
 
 def recommend_articles(revisions: DataFrame, k: int = 10, training_end: str = TRAINING_END) -> DataFrame:
     """``(editor, rank, title, score)``: ``k`` titles that each account had not edited by ``training_end``.
 
-    Shelves are categories. A title's value is its share of the shelf's editors. An editor's interest
-    is the share of their titles that lie on the shelf, each divided among its categories.
+    Shelves are categories. A title's value on one is its share of the editors who saw a title there.
+    An editor's interest is the share of their titles that they saw on the shelf, each divided among
+    its categories. Both are sums over what each editor saw, so the work is linear in the input.
     """
     past = registered_edits(revisions).where(is_before("edited_at", training_end))
-    seen = materialize(past.select("editor", "title").distinct().toDF("owner", "item"))
-    placements = _shelve_titles(past, seen)
-    shelf_totals = placements.groupBy("shelf").agg(F.sum("n_editors").alias("shelf_total"))
-    n_titles = seen.groupBy("owner").agg(F.count("*").alias("n_titles"))
+    ends = F.col("editor").alias("owner"), F.col("title").alias("item")
+    seen = materialize(past.select(*ends).distinct())
+    sightings = materialize(explode_names(past, "categories", "shelf", *ends).distinct())
+    parts = sightings.groupBy("owner", "item").agg((1 / F.count("*")).alias("part"))
+    everything = seen.withColumns({"shelf": F.lit(_EVERYTHING), "part": F.lit(1.0)})
+    placed = sightings.unionByName(everything.drop("part"))
+    offers = materialize(placed.groupBy("shelf", "item").agg(F.count("*").alias("value")))
     interests = (
-        seen.join(placements, "item")
+        join_summary(sightings, parts, ["owner", "item"])
+        .unionByName(everything)
         .groupBy("owner", "shelf")
         .agg(F.sum("part").alias("parts"), F.count("*").alias("n_seen"))
-        .transform(join_summary, n_titles, "owner")
-        .transform(join_summary, shelf_totals, "shelf")
+        .transform(join_summary, seen.groupBy("owner").agg(F.count("*").alias("n_titles")), "owner")
+        .transform(join_summary, offers.groupBy("shelf").agg(F.sum("value").alias("shelf_total")), "shelf")
         .withColumn("weight", F.col("parts") / F.col("n_titles") / F.col("shelf_total"))
     )
-    offers = placements.select("shelf", "item", F.col("n_editors").alias("value"))
     return best_unseen(interests, offers, seen, k).toDF("editor", "rank", "title", "score")
 
 
-def _shelve_titles(revisions: DataFrame, seen: DataFrame) -> DataFrame:
-    """``(item, shelf, n_editors, part)`` for the categories that a fair share of a title's editors saw.
+def suggest_categories(revisions: DataFrame, k: int = 3, training_end: str = TRAINING_END) -> DataFrame:
+    """``(title, rank, category, score)``: ``k`` categories that each title lacked by ``training_end``.
 
-    A much-edited title collects many passing categories. They say little about it, and crediting
-    each to each of its editors would be quadratic. With this rule those credits number at most
-    ``1 / _SETTLED_SHARE`` times the category names in the input.
+    A title has two shelves, its learned cluster and that of all titles. A category's value on either
+    is the share of the shelf's titles that have it. No pair of categories is ever formed.
     """
-    popularity = seen.groupBy("item").agg(F.count("*").alias("n_editors"))
-    settled = materialize(
-        explode_names(revisions, "categories", "shelf", F.col("title").alias("item"), "editor")
-        .groupBy("item", "shelf")
-        .agg(F.count_distinct("editor").alias("n_witnesses"))
-        .transform(join_summary, popularity, "item")
-        .where(F.col("n_witnesses") >= F.col("n_editors") * _SETTLED_SHARE)
-        .drop("n_witnesses")
+    past = revisions.where(is_before("edited_at", training_end))
+    known = materialize(category_pairs(past, "title").toDF("owner", "item"))
+    sizes = known.groupBy("owner").agg(F.count("*").alias("n_seen"))
+    shelves = F.explode(F.array("cluster", F.lit(_EVERYTHING))).alias("shelf")
+    interests = materialize(_clusters(known).join(sizes, "owner").select("owner", shelves, "n_seen"))
+    offers = materialize(
+        known.join(interests, "owner")
+        .groupBy("shelf", "item")
+        .count()
+        .transform(join_summary, interests.groupBy("shelf").agg(F.count("*").alias("n_titles")), "shelf")
+        # One more title in the denominator, so that a shelf of two does not speak with certainty.
+        .select("shelf", "item", (F.col("count") / (F.col("n_titles") + 1)).alias("value"))
     )
-    parts = settled.groupBy("item").agg((1 / F.count("*")).alias("part"))
-    everything = popularity.withColumns({"shelf": F.lit(_EVERYTHING), "part": F.lit(1.0)})
-    return materialize(join_summary(settled, parts, "item").unionByName(everything))
+    best = best_unseen(interests.withColumn("weight", F.lit(1.0)), offers, known, k)
+    return best.toDF("title", "rank", "category", "score")
 
 
-def suggest_categories(revisions: DataFrame, k: int = 3, training_end: str = TRAINING_END) -> DataFrame:
-    """``(title, rank, category, score)``: ``k`` categories that each title lacked by ``training_end``.
+def _clusters(known: DataFrame) -> DataFrame:
+    """``(owner, cluster)`` by label propagation between owners and their items, named after an item.
 
-    Each of a title's categories is a shelf, on which another category's value is the share of the
-    first one's titles that have it too. On the shelf of all, it is the share of all titles.
+    An owner starts with its rarest shared item. Then each item takes the cluster that most of its
+    owners are in, and each owner the one that its items agree on most firmly.
     """
-    known = materialize(category_pairs(revisions.where(is_before("edited_at", training_end)), "title"))
-    sizes = known.groupBy("title").agg(F.count("*").alias("n_seen"))
-    directions = [
-        F.struct(
-            F.col(f"category_{given}").alias("shelf"),
-            F.col(f"category_{other}").alias("item"),
-            (F.col("n_articles") / F.col(f"n_{given}")).alias("value"),
-        )
-        for given, other in ("ab", "ba")
-    ]
-    related = shared_titles(known).select(F.inline(F.array(*directions)))
-    common = known.groupBy("category").agg(F.try_divide(F.count("*"), F.lit(sizes.count()))).toDF("item", "value")
-    offers = materialize(related.unionByName(common.withColumn("shelf", F.lit(_EVERYTHING))))
-    interests = (
-        join_summary(known, sizes, "title")
-        .unionByName(sizes.withColumn("category", F.lit(_EVERYTHING)))
-        .select(F.col("title").alias("owner"), F.col("category").alias("shelf"), "n_seen", F.lit(1.0).alias("weight"))
-    )
-    return best_unseen(interests, offers, known.toDF("owner", "item"), k).toDF("title", "rank", "category", "score")
+    sizes = known.groupBy("item").agg(F.count("*").alias("size"))
+    members = materialize(join_summary(known, sizes, "item"))
+    clusters = first_per_group(members, ["owner"], [F.col("size") == 1, "size", "item"])
+    clusters = clusters.select("owner", F.col("item").alias("cluster"))
+    # A decimal, so that sums and ties do not depend on the order of the rows.
+    firmness = ((F.col("count") - 0.999) / F.col("size")).cast("decimal(18, 15)").alias("firmness")
+    for _ in range(_CLUSTERING_PASSES):
+        votes = join_summary(members, clusters, "owner").groupBy("item", "size", "cluster").count()
+        choices = first_per_group(votes, ["item"], [F.desc("count"), "cluster"]).select("item", "cluster", firmness)
+        support = join_summary(known, choices, "item").groupBy("owner", "cluster").agg(F.sum("firmness").alias("sum"))
+        clusters = materialize(first_per_group(support, ["owner"], [F.desc("sum"), "cluster"]).drop("sum"))
+    return clusters
 
 
 def best_unseen(interests: DataFrame, offers: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """``(owner, rank, item, score)``: exactly each owner's ``k`` best items outside ``seen``.
+    """``(owner, rank, item, score)``: each owner's ``k`` best items outside ``seen``.
 
     ``interests`` is ``(owner, shelf, weight, n_seen)``, ``offers`` is ``(shelf, item, value)`` and
-    ``seen`` is ``(owner, item)``. ``n_seen`` is at least the number of items on the shelf that the
-    owner has seen. So the first ``k + n_seen`` places hold ``k`` unseen items, and nothing further
-    down can outscore them from that shelf. Places are grouped in tiers of doubling size, and an
-    owner joins just the tiers that hold those places, never a whole shelf.
+    ``seen`` is ``(owner, item)``. An owner is offered the first ``k + n_seen`` places of a shelf. If
+    ``n_seen`` covers all the items there that the owner has seen, those places hold ``k`` unseen
+    items, and nothing further down can outscore them. Places are grouped in tiers of doubling size,
+    and an owner joins just the tiers that hold those places, never a whole shelf.
     """
     ordered = offers.withColumn("shortfall", -F.col("value"))
     places = Sequences(ordered, "shelf", ["shortfall", "item"]).with_position(ordered)

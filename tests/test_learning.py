@@ -7,6 +7,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revscope.catalog import queries_of
@@ -159,6 +160,15 @@ def test_returning_newcomers_are_foreseen(spark, request, data):
         assert area_under_roc(*zip(*(row[2:] for row in found))) > 0.66
 
 
+def test_the_chance_of_returning_depends_on_the_first_week_alone(spark, medium_dir):
+    revisions = read_revisions(spark, medium_dir)
+    began = F.min("edited_at").over(Window.partitionBy("editor"))
+    is_later = (F.year(began) >= 2013) & (F.col("edited_at") >= began + F.expr("INTERVAL 7 DAYS"))
+    first_weeks = revisions.withColumn("is_later", is_later).where("NOT is_later OR editor LIKE 'ip:%'").drop("is_later")
+    real, imagined = ({row[0]: row[3] for row in rows_of(predictions.newcomer_returns(h))} for h in (revisions, first_weeks))
+    assert len(imagined) > 20 and imagined == pytest.approx({editor: real[editor] for editor in imagined}, abs=1e-6)
+
+
 @pytest.mark.parametrize("data", ["small_dir", "medium_dir", "large_dir"])
 def test_clusters_are_tight(spark, request, data):
     exact = """
@@ -197,6 +207,14 @@ def test_the_forecast_beats_repeating_the_last_week(spark, request, data):
     assert np.abs(predicted - truth).mean() < np.abs(baseline - truth).mean()
 
 
+def test_the_forecast_ignores_the_held_out_days(spark):
+    days = [{"edited_at": time.to_pydatetime()} for time in pd.date_range("2013-01-01", periods=100)]
+    history = [*days, *days[:72:3]]
+    calm, busy = (sorted(rows_of(forecast.forecast_daily_edits(history_of(spark, *h)))) for h in (history, history + days[72:] * 5))
+    assert [row[1] for row in busy] == [6] * 28
+    assert [row[3] for row in busy] == pytest.approx([row[3] for row in calm])
+
+
 def test_the_forecast_needs_eight_weeks(spark):
     daily = [{"edited_at": time.to_pydatetime()} for time in pd.date_range("2013-01-01", periods=56)]
     assert forecast.forecast_daily_edits(history_of(spark, *daily[1:])).isEmpty()
@@ -204,21 +222,40 @@ def test_the_forecast_needs_eight_weeks(spark):
     assert [row.forecast for row in steady.collect()] == pytest.approx([1.0] * 28)
 
 
-@pytest.mark.parametrize("max_words", [100, 9], ids=["a_word_each", "shared_words"])
-def test_topics_separate_two_circles_of_editors(spark, max_words):
+def test_topics_separate_two_circles_of_editors(spark):
     rng = random.Random(7)
     edits = [
         {"editor": f"{field}{person}", "categories": [f"{field}_{n}" for n in rng.sample(range(5), 3)]}
         for field in "ab"
         for person in [*range(15)] * 4
     ]
-    rows = interests.interest_topics(history_of(spark, *edits), n_topics=2, max_words=max_words).collect()
+    rows = interests.interest_topics(history_of(spark, *edits), n_topics=2).collect()
     assert len(rows) == 60 and sum(row.weight for row in rows) == pytest.approx(30)
     main = [row for row in rows if row.weight > 0.7]
     assert len(main) == 30
     assert all(Counter(name[0] for name in row.top_categories)[row.editor[0]] >= 4 for row in main)
 
 
+def test_topics_explain_held_out_categories_better_than_one_topic_does(spark, medium_dir):
+    past = read_revisions(spark, medium_dir).where("edited_at < '2013-01-01'")
+    pairs = "SELECT DISTINCT editor, category FROM timed_categories WHERE year {} 2013"
+    known, later = (set(select(medium_dir, pairs.format(side))) for side in ("<", ">="))
+
+    def chances(n_topics, iterations):
+        editors, categories = (
+            table.toPandas().pivot(index=table.columns[0], columns="topic", values="weight")
+            for table in interests.fit_interests(past, n_topics, iterations)
+        )
+        assert [set(editors.index), set(categories.index)] == [set(names) for names in zip(*known)]
+        scored = [(who, what) for who, what in later if who in editors.index and what in categories.index]
+        return pd.Series({(who, what): editors.loc[who] @ categories.loc[what] for who, what in scored})
+
+    learned, plain = chances(12, 20), chances(1, 0)
+    assert np.log(learned).mean() > np.log(plain).mean()
+    is_new = ~learned.index.isin(known)
+    assert learned[is_new].mean() > plain[is_new].mean()
+
+
 @pytest.mark.parametrize("name", OPEN_ENDED)
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, name):
     assert OPEN_ENDED[name](spark, empty_dir).collect() == []
