@@ -1,8 +1,10 @@
 """The shape of long-tailed counts: percentiles, and the few names that dominate."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,15 +12,10 @@ from revscope.functions.times import year_of
 from revscope.operators.edits import credit_edits, parse_edits
 from revscope.operators.frames import stack_kinds
 from revscope.operators.revisions import timed_revisions
-from revscope.workspace import checkpoint
+from revscope.workspace import materialize
 
 PERCENTILES = (25, 50, 75, 90, 99)
 
-# A frequent-items sketch with room for M names overcounts by at most this many Mths of all it has seen.
-_SKETCH_ERROR = 3.5
-_MAX_SKETCH_NAMES = 1_000_000
-_EXPECTED_NAMES_PER_EDIT = 4
-
 
 def activity_quantiles(
     revisions: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000
@@ -48,33 +45,32 @@ def activity_quantiles(
 def heavy_hitters(records: DataFrame, min_share: float = 0.005, max_error: float = 0.001) -> DataFrame:
     """The articles, editors and categories that have about ``min_share`` of all edits or more.
 
-    No name is shuffled: each task fills a frequent-items sketch per kind. An estimate is never too
-    low, and too high by at most ``max_error`` of all edits, so no name over the share is missed. The
-    room needed for that depends on the categories per edit. If there turn out to be more than
-    expected, the log is read again with larger sketches.
+    Uses lossy counting (Manku and Motwani, 2002) in one pass. Each block of edits takes an allowance
+    of ``max_error`` of its size off every count, and passes on only what is left, so the long tail is
+    never shuffled. Adding all allowances back gives an estimate that is never too low, and too high by
+    at most ``max_error`` of all edits, however many categories an edit has.
     """
     if not 0 < max_error <= min_share / 2:
         raise ValueError("max_error must be positive and at most half of min_share")
-    lists = stack_kinds(article=F.array("title"), editor=F.array("editor"), category=F.array_distinct("categories"))
-    mentions = parse_edits(records, "title", "editor", "categories").select(lists).withColumn("name", F.explode("name"))
 
-    names_per_edit = _EXPECTED_NAMES_PER_EDIT
-    while True:
-        sketches = _frequent_names(mentions, math.ceil(_SKETCH_ERROR * names_per_edit / max_error))
-        n_mentions = dict(sketches.select("kind", "n_mentions").collect())
-        n_total, n_categories = n_mentions.get("article", 0), n_mentions.get("category", 0)
-        if n_categories <= names_per_edit * n_total:
-            break
-        names_per_edit = math.ceil(n_categories / n_total)
+    def count_blocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            allowance = math.floor(block.num_rows * max_error)
+            yield pa.record_batch({"kind": ["total"] * 2, "name": ["edits", "allowance"], "n": [len(block), allowance]})
+            for kind in block.column_names:
+                names, counts = block[kind].flatten().value_counts().flatten()
+                counted = {"kind": pa.repeat(kind, len(names)), "name": names, "n": pc.subtract(counts, allowance)}
+                yield pa.record_batch(counted).filter(pc.greater(counts, allowance))
+
+    lists = parse_edits(records, "title", "editor", "categories").selectExpr(
+        "array(title) AS article", "array(editor) AS editor", "array_distinct(categories) AS category"
+    )
+    counted = lists.mapInArrow(count_blocks, "kind string, name string, n bigint")
+    sums = materialize(counted.groupBy("kind", "name").agg(F.sum("n").alias("n")))
+    totals = {"edits": 0, "allowance": 0} | dict(sums.where("kind = 'total'").select("name", "n").collect())
     return (
-        sketches.select("kind", F.inline("frequent").alias("name", "approx_edits"))
-        .withColumn("n_total", F.lit(n_total).cast("long"))
+        sums.where("kind != 'total'")
+        .select("kind", "name", (F.col("n") + totals["allowance"]).alias("approx_edits"))
+        .withColumn("n_total", F.lit(totals["edits"]).cast("long"))
         .where(F.try_divide("approx_edits", "n_total") >= min_share)
     )
-
-
-def _frequent_names(mentions: DataFrame, room: int) -> DataFrame:
-    if room > _MAX_SKETCH_NAMES:
-        raise ValueError(f"this accuracy needs room for {room} names; count them exactly instead")
-    frequent = F.call_function("approx_top_k", F.col("name"), F.lit(room), F.lit(room))
-    return checkpoint(mentions.groupBy("kind").agg(F.count("*").alias("n_mentions"), frequent.alias("frequent")))
