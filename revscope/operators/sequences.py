@@ -3,8 +3,9 @@
 ``Window.partitionBy("title")`` sends all of an article's revisions to one task. Here a key with
 more than its share of rows is cut into consecutive pieces of about equal size, at places found from
 a sample, so it makes no difference how its rows are spread over time. Windows run within pieces,
-and the little that has to cross a cut is put right afterwards. The sample only balances the work:
-results are exact wherever the cuts fall, and without large keys the plan is the plain window.
+their result is stored, and the little that has to cross a cut is put right from that. The sample only
+balances the work: results are exact wherever the cuts fall, and without large keys the plan is the
+plain window.
 """
 
 import math
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revscope.operators.sizing import PIECES_PER_SHARE, hot_key_rows
+from revscope.workspace import materialize
 
 PIECE = "_piece"
 
@@ -65,43 +67,43 @@ class Sequences:
 
         With ``within``, only rows that also agree on those columns are each other's neighbours.
         """
-
-        def look(frame: DataFrame, window: WindowSpec) -> DataFrame:
-            return frame.withColumns({name: column.over(window) for name, column in columns.items()})
-
         piece = self._within_piece(within)
         if self._cuts is None:
-            return look(rows, piece)
+            return rows.withColumns({name: column.over(piece) for name, column in columns.items()})
+
+        def look(window: WindowSpec) -> Column:
+            return F.struct(*[column.over(window).alias(name) for name, column in columns.items()])
 
         def near_cut(distance: int) -> Column:
             before, after = F.lag(PIECE, distance).over(piece), F.lead(PIECE, distance).over(piece)
             return self._is_hot() & (before.isNull() | after.isNull())
 
         # Rows beside a cut are done again per key, together with the few rows that they can see.
-        marked = self._with_piece(rows).withColumns({"_at_cut": near_cut(reach), "_seen": near_cut(2 * reach)})
+        marks = {"_found": look(piece), "_at_cut": near_cut(reach), "_seen": near_cut(2 * reach)}
+        marked = materialize(self._with_piece(rows).withColumns(marks))
         whole_key = Window.partitionBy(self._key, *within).orderBy(*self._order)
-        inner = look(marked, piece).where("NOT _at_cut")
-        seams = look(marked.where("_seen"), whole_key).where("_at_cut")
-        return inner.unionByName(seams).drop("_at_cut", "_seen")
+        seams = marked.where("_seen").withColumn("_found", look(whole_key)).where("_at_cut")
+        mended = marked.where("NOT _at_cut").unionByName(seams)
+        return mended.withColumns({name: F.col("_found")[name] for name in columns}).drop(*marks)
 
     def with_running_total(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
         """Add the sum of a non-null amount over the key's rows up to and including each row."""
-        rows = self._with_piece(rows)
-        in_piece = F.sum(amount).over(self._within_piece().rowsBetween(Window.unboundedPreceding, 0))
-        totals = rows.withColumn(name, in_piece)
+        in_piece = F.sum("_amount").over(self._within_piece().rowsBetween(Window.unboundedPreceding, 0))
+        totals = self._with_piece(rows).withColumn("_amount", amount).withColumn(name, in_piece)
         if self._cuts is None:
-            return totals
+            return totals.drop("_amount")
+        totals = materialize(totals)
         earlier = Window.partitionBy(self._key).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            rows.where(self._is_hot())
+            totals.where(self._is_hot())
             .groupBy(self._key, PIECE)
-            .agg(F.sum(amount).alias("_amount"))
+            .agg(F.sum("_amount").alias("_amount"))
             .select(self._key, PIECE, F.sum("_amount").over(earlier).alias("_carried"))
         )
         return (
             totals.join(F.broadcast(carried), [self._key, PIECE], "left")
             .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
-            .drop("_carried")
+            .drop("_amount", "_carried")
         )
 
     def with_position(self, rows: DataFrame, name: str = "position") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from revscope.graph.edges import EdgeList
-from revscope.operators.joins import join_summary, tiled_self_join
+from revscope.operators.joins import join_summary, tiled_join, tiled_self_join
 from revscope.operators.sequences import PIECE, Sequences
 from revscope.operators.sizing import MAX_INLINE_TERMS
 from revscope.operators.topics import with_topics
@@ -61,6 +61,12 @@ def test_a_tiled_join_gives_each_pair_once(keyed_rows):
     assert_same_rows(rows_of(pairs), [(a.id, b.id) for a in rows for b in rows if a.key == b.key and a.time < 3])
 
 
+def test_a_tiled_join_of_two_sides_equals_a_plain_join(keyed_rows):
+    left, right = keyed_rows.where("id < 30"), keyed_rows.where("id >= 300")
+    plain = left.select("key", "id").join(right.selectExpr("key", "id AS other"), "key")
+    assert rows_of(tiled_join(left, right, "key").select("key", "a.id", "b.id")) == rows_of(plain)
+
+
 def test_spark_can_split_a_join_to_a_summary(spark):
     rows = spark.range(0, 60_000, numPartitions=8).select("id", F.expr("if(id % 3 > 0, 0, id)").alias("key"))
     small_limits = {
