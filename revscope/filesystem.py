@@ -25,8 +25,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob."""
     file_system, location = _resolve(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[-1].getPath().toString() if matches else None
+    found = file_system.globStatus(location)
+    return found[-1].getPath().toString() if found else None
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, which should be few."""
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same on every machine and to every library."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,12 +1,24 @@
 """Cutting log text into records.
 
-There are two rules. The strict one takes exactly one blank line as the separator and needs no
-shuffle. The tolerant one, for dumps of unknown make, takes any run of non-empty lines as a record.
+There are two rules. The strict one takes exactly one blank line as the separator and is a plain
+scan. The tolerant one, for dumps of unknown make, takes any run of non-empty lines as a record.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revscope import filesystem
+from revscope.workspace import materialize
+
+# The names that Spark's file listing passes over, as a glob.
+_UNLISTED = "{_*,.*,*._COPYING_}"
+_BOM_BYTES = 3
+
 
 def read_records(spark: SparkSession, path: str, newline: str = "\n") -> DataFrame:
     """``(record_text)`` from files whose records are separated by exactly one blank line.
@@ -34,39 +46,81 @@ def records_from_blobs(blobs: DataFrame, column: str) -> DataFrame:
 def read_dump_records(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, record_text)`` from files with any mix of LF, CRLF and extra blank lines.
 
-    No file is read whole. Records are put together within each block that Spark splits a file
-    into. Only a block's first and last run of lines can belong to a record that crosses its edge,
-    so just those few lines per block are put together per file.
+    No file is read whole. Records are put together inside the scan, within each stretch of a file
+    that a task holds at once. Only a stretch's first and last run of lines can belong to a record
+    that crosses its edge, so just those few lines are shuffled and put together per file.
+
+    Spark cannot read files whose names start with ``_`` or ``.``, so they are refused by name.
     """
-    is_last_run = F.col("run") == F.max("run").over(Window.partitionBy("file", "block"))
-    lines = _number_runs(_read_lines(spark, path), "file", "block")
-    lines = lines.withColumn("at_edge", (F.col("run") == 0) | is_last_run)
-    inner = _join_runs(lines.where("NOT at_edge"), "file", "block")
-    at_edges = _join_runs(_number_runs(lines.where("at_edge"), "file"), "file")
-    return inner.unionByName(at_edges).select(_base_name(F.col("file")).alias("file_name"), "record_text")
+    _refuse_unlisted_files(spark, path)
+    pieces = materialize(_join_inner_runs(_read_lines(spark, path)), "at_edge")
+    inner = pieces.where("NOT at_edge").select("file", F.col("text").cast("string").alias("record_text"))
+    records = inner.unionByName(_join_edge_runs(pieces.where("at_edge")))
+    return records.select(_base_name(F.col("file")).alias("file_name"), "record_text")
+
+
+def _refuse_unlisted_files(spark: SparkSession, path: str) -> None:
+    found = [path] if filesystem.is_file(spark, path) and path.rpartition("/")[2].startswith(("_", ".")) else []
+    while filesystem.last_match(spark, below := filesystem.join(path, "*")):
+        found += filesystem.matches(spark, filesystem.join(path, _UNLISTED))
+        path = below
+    if lost := [name for name in found if not name.endswith("/_SUCCESS") and filesystem.size(spark, name)]:
+        raise ValueError(f"Spark would skip these dumps because of their names; rename them: {', '.join(lost)}")
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    line = F.col("value")
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block"),
         # Only the order within a block is used, and a task that is run again reads the same order.
         F.monotonically_increasing_id().alias("line_no"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("text"),
+        F.col("value").cast("binary").alias("text"),
     )
 
 
-def _number_runs(lines: DataFrame, *within: str) -> DataFrame:
-    """Set ``run`` to the number of blank lines so far, which the lines of one record have in common."""
-    so_far = Window.partitionBy(*within).orderBy("block", "line_no").rowsBetween(Window.unboundedPreceding, 0)
-    return lines.withColumn("run", F.count_if(F.col("text") == "").over(so_far))
-
-
-def _join_runs(lines: DataFrame, *within: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "text"))).getField("text")
-    runs = lines.where(F.col("text") != "").groupBy(*within, "run")
-    return runs.agg(F.array_join(in_order, "\n").alias("record_text")).select("file", "record_text")
+def _join_inner_runs(lines: DataFrame) -> DataFrame:
+    """Whole records, and marked ``at_edge`` the lines outside them. A stretch's last line carries its ``n_bytes``."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            raw, places = batch["text"], batch.drop_columns("text")
+            text = pc.if_else(pc.ends_with(raw, "\r"), pc.binary_slice(raw, 0, -1), raw)
+            is_blank = pc.binary_length(text).to_numpy() == 0
+            moves_on = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "block")))
+            starts = np.flatnonzero(np.append(True, moves_on.to_numpy(zero_copy_only=False)))
+            lasts = np.append(starts[1:], len(batch)) - 1
+            is_inner, n_bytes = np.zeros(len(batch), bool), np.zeros(len(batch), np.int64)
+            n_bytes[lasts] = np.add.reduceat(pc.binary_length(raw).to_numpy() + np.int64(1), starts)
+            for start, last in zip(starts, lasts):
+                if len(blanks := start + np.flatnonzero(is_blank[start:last])):
+                    is_inner[blanks[0] : blanks[-1]] = True
+
+            members = np.flatnonzero(is_inner & ~is_blank)
+            firsts = np.flatnonzero(is_blank[members - 1])
+            runs = pa.ListArray.from_arrays(np.append(firsts, len(members)).astype(np.int32), text.take(members))
+            edges = np.flatnonzero(~is_inner)
+            for rows, texts, at_edge in (
+                (members[firsts], pc.binary_join(runs, b"\n"), False),
+                (edges, raw.take(edges), True),
+            ):
+                columns = [*places.take(rows).columns, texts, n_bytes[rows], np.full(len(rows), at_edge)]
+                yield pa.record_batch(columns, names=[*batch.column_names, "n_bytes", "at_edge"])
+
+    return lines.mapInArrow(join, lines.selectExpr("*", "0L AS n_bytes", "true AS at_edge").schema.toNullable())
+
+
+def _join_edge_runs(lines: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("file").orderBy("block", "line_no")
+    # Counting an LF for every line gives one byte too many if the last has none. A byte order mark is not counted.
+    surplus = F.sum("n_bytes").over(in_order) - F.col("file_size")
+    lacks_line_feed = F.lead("line_no").over(in_order).isNull() & surplus.isin(1, 1 - _BOM_BYTES)
+    line = F.col("text").cast("string")
+    text = F.when(line.endswith("\r") & ~lacks_line_feed, F.left(line, F.length(line) - 1)).otherwise(line)
+    numbered = lines.withColumn("text", text).withColumn("run", F.count_if(F.col("text") == "").over(in_order))
+    texts = F.sort_array(F.collect_list(F.struct("block", "line_no", "text"))).getField("text")
+    runs = numbered.where(F.col("text") != "").groupBy("file", "run")
+    return runs.agg(F.array_join(texts, "\n").alias("record_text")).select("file", "record_text")
 
 
 def _base_name(uri: Column) -> Column:

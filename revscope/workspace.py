@@ -46,14 +46,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table.
 
     A checkpoint inherits its plan's size estimate, which every join multiplies. A table has a true
     size, so the steps after it are planned from facts, and they read only the columns they need.
     """
     path = output_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -37,6 +37,14 @@ def test_a_written_log_reads_back_as_the_same_edits(spark, awkward_dir, tmp_path
     assert again == rows_of(parse_edits(log, *fields))
 
 
+def dump_records(spark, folder, block_size):
+    """The dumps are scanned as the reader is called, so only they are split, not the table it stores."""
+    with split_every(spark, block_size):
+        records = read_dump_records(spark, str(folder))
+    assert not any(str(folder) in path for path in records.inputFiles())
+    return rows_of(records)
+
+
 def runs_of_lines(text):
     return re.findall(r"[^\n]+(?:\n[^\n]+)*", text.replace("\r\n", "\n"))
 
@@ -47,16 +55,30 @@ def test_dumps_give_every_run_of_lines_once(spark, tmp_path, block_size):
     for name, text in dumps.items():
         (tmp_path / name).write_bytes(text.encode())
     expected = [(name, run) for name, text in dumps.items() for run in runs_of_lines(text)]
-    with split_every(spark, block_size):
-        assert_same_rows(rows_of(read_dump_records(spark, str(tmp_path))), expected)
+    assert_same_rows(dump_records(spark, tmp_path, block_size), expected)
 
 
 def test_a_dump_split_at_every_byte(spark, tmp_path):
     text = "\na\nb\n\n\nc\r\n\r\nd\r\ne\n \nf\n\n\n\ng"
     (tmp_path / "dump").write_bytes(text.encode())
-    with split_every(spark, 1):
-        found = rows_of(read_dump_records(spark, str(tmp_path)))
-    assert found == [("dump", run) for run in ["a\nb", "c", "d\ne\n \nf", "g"]]
+    assert dump_records(spark, tmp_path, 1) == [("dump", run) for run in ["a\nb", "c", "d\ne\n \nf", "g"]]
+
+
+@pytest.mark.parametrize("block_size", [1, 10**6])
+def test_a_carriage_return_ends_a_line_only_before_a_line_feed(spark, tmp_path, block_size):
+    dumps = {"bare": "a\r\n\r\nb\r", "alone": "a\n\n\r", "whole": "a\r\n\r\nb\r\n", "inside": "\na\rb\r\r\n\nc"}
+    for name, text in dumps.items():
+        (tmp_path / name).write_bytes(text.encode())
+    found = dump_records(spark, tmp_path, block_size)
+    assert_same_rows(found, [(name, run) for name, text in dumps.items() for run in runs_of_lines(text)])
+
+
+@pytest.mark.parametrize("name", ["_b.txt", ".c.txt", "d.txt._COPYING_", "2014/_e.txt"])
+def test_a_dump_that_spark_would_skip_is_named(spark, tmp_path, name):
+    (tmp_path / "2014").mkdir()
+    (tmp_path / name).write_text(record())
+    with pytest.raises(ValueError, match=re.escape(name)):
+        read_dump_records(spark, str(tmp_path))
 
 
 def test_compressed_dumps_of_one_name_in_two_folders_stay_apart(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Intermediate results go to the shared folder, so that nothing depends on one executor staying alive."""
 
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -33,6 +34,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(urlparse(workspace.shared_folder(spark)).path in path for path in files)
 
 
+def test_a_job_removes_its_steps_and_leaves_its_result(spark):
+    with workspace.Steps(spark, "job") as steps:
+        step = steps.store(spark.range(3))
+        files, result = step.inputFiles(), steps.keep(step.groupBy().sum())
+    assert files and not any(Path(urlparse(name).path).exists() for name in files)
+    assert result.first()[0] == 3
+
+
 def test_an_iteration_survives_losing_its_cache(spark, small_dir, monkeypatch):
     send = EdgeList.send
 
