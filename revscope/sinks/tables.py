@@ -1,17 +1,20 @@
 """Parquet output: plain tables, and tables that stay readable while they are being changed."""
 
 import json
+import operator
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revscope import filesystem
 from revscope.operators.frames import union_all
 
-MAX_LAYERS = 8
+# Layers are folded at least this many at a time.
+FOLD_LAYERS = 4
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
@@ -27,6 +30,7 @@ class _Commit:
     keys: list[str] = field(default_factory=list)
     layers: list[str] = field(default_factory=list)
     batches: list[str] = field(default_factory=list)
+    last_stream_batch: int = -1
 
 
 class VersionedTable:
@@ -54,48 +58,75 @@ class VersionedTable:
         """The batches that ``replace`` has been told the table contains."""
         return list(self._commit.batches)
 
+    @property
+    def last_stream_batch(self) -> int:
+        """The number of the last batch of a stream that ``upsert`` has been told the table contains, or -1."""
+        return self._commit.last_stream_batch
+
+    def unused_folders(self) -> list[str]:
+        """The folders that the current version does not need. A run removes only its own, so earlier ones stay."""
+        folders = filesystem.matches(self._spark, filesystem.join(self._root, "rows-*"))
+        return [folder for folder in folders if folder.rpartition("/")[2] not in self._commit.layers]
+
     def create_if_missing(self, schema: StructType) -> None:
         """Commit an empty table, unless there is a table already."""
         if not self.exists:
-            self._publish(_Commit(1, schema.jsonValue()))
+            self._publish(schema=schema.jsonValue())
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows as of the newest commit that this object has found or made.
 
-    def read(self) -> DataFrame:
-        """The rows as of the newest commit that this object has found or made."""
+        ``where`` is applied in the scan of every layer. If it holds for a row, it must also hold for
+        the rows that have replaced it.
+        """
         if not self.exists:
             raise FileNotFoundError(f"no table has been committed at {self._root}")
-        reader = self._spark.read.schema(StructType.fromJson(self._commit.schema))
-        layers = [reader.parquet(filesystem.join(self._root, name)) for name in self._commit.layers]
-        return _newest_per_key(layers, self._commit.keys) if layers else reader.parquet()
+        return self._merged(self._commit.layers, StructType.fromJson(self._commit.schema), self._commit.keys, where)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows``, which may be derived from ``read()``, the whole table.
 
         A ``batch`` is recorded as finished by the same commit, so the two cannot disagree.
         """
-        self._write(rows, keys=[], below=[], batches=self.finished_batches + ([batch] if batch else []))
+        batches = self.finished_batches + ([batch] if batch else [])
+        self._publish(schema=rows.schema.jsonValue(), keys=[], layers=[self._write(rows)], batches=batches)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows of every key in ``rows`` and keep all others.
+    def upsert(self, rows: DataFrame, keys: Sequence[str], stream_batch: int = -1) -> None:
+        """Replace the stored rows of every key in ``rows`` and keep all others. Repeating it changes nothing.
 
-        Only the changes are written, as a layer over the earlier ones. Once there are
-        ``MAX_LAYERS``, they are folded into one. Repeating an upsert changes nothing.
+        Only the changes are written, as a layer over the earlier ones. A layer is rewritten only once
+        those above it add up to half its size, so there are logarithmically many, and small changes
+        leave a large table alone. Folded layers are sorted by key, for scans to skip by.
         """
-        below = self._commit.layers
-        if len(below) >= MAX_LAYERS:
-            rows, below = _newest_per_key([self.read(), rows], keys), []
-        self._write(rows, list(keys), below, self.finished_batches)
-
-    def _write(self, rows: DataFrame, keys: list[str], below: list[str], batches: list[str]) -> None:
-        previous, layer = self._commit, self._folders.new_name()
+        layers = [*self._commit.layers, self._write(rows)]
+        sizes = [filesystem.size(self._spark, filesystem.join(self._root, name)) for name in layers]
+        for depth in range(len(layers) - FOLD_LAYERS + 1):
+            if 2 * sum(sizes[depth + 1 :]) >= sizes[depth]:
+                layers[depth:] = [self._write(self._merged(layers[depth:], rows.schema, keys).sort(*keys))]
+                break
+        last = max(stream_batch, self.last_stream_batch)
+        self._publish(schema=rows.schema.jsonValue(), keys=list(keys), layers=layers, last_stream_batch=last)
+
+    def _merged(
+        self, names: Sequence[str], schema: StructType, keys: Sequence[str], where: Column | None = None
+    ) -> DataFrame:
+        reader = self._spark.read.schema(schema)
+        layers = [reader.parquet(filesystem.join(self._root, name)) for name in names] or [reader.parquet()]
+        return _newest_per_key([layer if where is None else layer.where(where) for layer in layers], keys)
+
+    def _write(self, rows: DataFrame) -> str:
+        layer = self._folders.new_name()
         rows.write.parquet(filesystem.join(self._root, layer))
-        self._publish(_Commit(previous.number + 1, rows.schema.jsonValue(), keys, [*below, layer], batches))
-        # The version before stays, for readers that are in the middle of it.
-        self._folders.keep_only([*previous.layers, layer])
+        return layer
 
-    def _publish(self, commit: _Commit) -> None:
+    def _publish(self, **changes) -> None:
+        previous = self._commit
+        commit = replace(previous, number=previous.number + 1, **changes)
         path = filesystem.join(self._commits, f"{commit.number:012d}.json")
         filesystem.publish_text(self._spark, path, json.dumps(asdict(commit)))
         self._commit = commit
+        # The version before stays, for readers that are in the middle of it.
+        self._folders.keep_only([*previous.layers, *commit.layers])
 
     def _newest_commit(self) -> _Commit:
         path = filesystem.last_match(self._spark, filesystem.join(self._commits, "*.json"))
@@ -103,8 +134,14 @@ class VersionedTable:
 
 
 def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    if len(layers) == 1:
-        return layers[0]
-    stacked = union_all(layer.withColumn("_layer", F.lit(height)) for height, layer in enumerate(layers))
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("_layer"))
-    return stacked.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_layer", "_age")
+    """The base is only filtered by the changed keys, so while those are few it is read without a shuffle."""
+    base, *above = layers
+    if not above:
+        return base
+    changes = union_all(layer.withColumn("_layer", F.lit(height)) for height, layer in enumerate(above))
+    same_key = reduce(operator.and_, (F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys))
+    unchanged = base.alias("old").join(changes.alias("new"), same_key, "left_anti")
+    if len(above) > 1:
+        newest_first = Window.partitionBy(*keys).orderBy(F.desc("_layer"))
+        changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+    return unchanged.union(changes.select(base.columns))

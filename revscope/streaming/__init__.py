@@ -2,5 +2,5 @@
 
 Records come months late and are sent again months later, and these jobs promise the same result
 whatever the order of arrival. So none sets a watermark, which would drop such records. State lives
-in RocksDB, on disk, and each job says what its state grows with.
+in RocksDB or in the job's own tables, and each job says what it grows with.
 """

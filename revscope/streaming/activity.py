@@ -1,4 +1,4 @@
-"""Streams of counts over time. Their state is one row per day, hour or window."""
+"""Streams of counts over time. They keep one row per day, hour or window."""
 
 from datetime import timedelta
 
@@ -51,14 +51,23 @@ def hourly_activity(log: DataFrame, runner: StreamRunner, max_delay: timedelta =
 
 
 def topic_windows(log: DataFrame, runner: StreamRunner, topic_terms: DataFrame, days: int = 7) -> DataFrame:
-    """Keep each topic's edits in ``windows`` of ``days`` days, one starting on every day."""
-    edits = parse_edits(log, "record_id", "day", "category_line")
-    windows = (
-        with_topics(edits, topic_terms, text="category_line", row_id="record_id")
-        .groupBy("topic", F.window(F.col("day").cast("timestamp_ntz"), f"{days} days", "1 day"))
-        .agg(F.count("*").alias("n_edits"))
-        .select("topic", F.col("window.start").cast("date").alias("window_start"), "n_edits")
-    )
-    stored = runner.upsert("windows", windows, ["topic", "window_start"])
+    """Keep each topic's edits in ``windows`` of ``days`` days, one starting on every day.
+
+    Topics are matched within each batch, whose counts are added to the table. The stream itself has
+    no state, so it resumes whatever the list of terms has become.
+    """
+    key = ["topic", "window_start"]
+    windows = runner.table("windows", "topic string, window_start date, n_edits bigint")
+
+    def add(edits: DataFrame, number: int) -> None:
+        on_topic = with_topics(edits, topic_terms, text="category_line", row_id="record_id")
+        daily = on_topic.groupBy("topic", "day").count()
+        starts = F.date_sub("day", "n_days_in").alias("window_start")
+        spread = daily.withColumn("n_days_in", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        counts = spread.groupBy("topic", starts).agg(F.sum("count").alias("n_new")).join(windows.read(), key, "left")
+        windows.upsert(counts.selectExpr(*key, "n_new + zeroifnull(n_edits) AS n_edits"), key, number)
+
+    dated = parse_edits(log, "record_id", "day", "category_line").where(F.col("day").isNotNull())
+    runner.add_batches("windows", dated, windows, add)
     runner.run()
-    return stored()
+    return windows.read()

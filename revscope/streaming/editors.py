@@ -1,5 +1,8 @@
 """Streams of totals per name: the leaderboards and each editor's breadth."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,6 @@ from revscope.operators.edits import credit_edits, parse_edits
 from revscope.operators.frames import explode_names
 from revscope.operators.ranking import TOP_K, top_per_group
 from revscope.reports.categories import is_focused
-from revscope.streaming.ingest import first_occurrences
 from revscope.streaming.runner import StreamRunner
 
 
@@ -34,12 +36,11 @@ def leaderboards(log: DataFrame, runner: StreamRunner, k: int = TOP_K) -> DataFr
 def editor_breadth(log: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep the edits and distinct categories of each editor with a category in ``editors``.
 
-    State has a row per editor-category pair, not a set per editor, so a bot's categories are spread
+    State has one row per editor-category pair, not a set per editor, so a bot's categories are spread
     over all tasks and an edit touches only its own pairs.
     """
-    edits = parse_edits(log, "record_id", "editor", "categories")
-    pairs = explode_names(edits, "categories", "category", "record_id", "editor")
-    new_pairs = first_occurrences(pairs, ["editor", "category"]).drop("record_id")
+    edits = parse_edits(log, "editor", "categories")
+    new_pairs = _thinned(explode_names(edits, "categories", "category", "editor")).dropDuplicates()
     editors = (
         new_pairs.unionByName(edits.select("editor"), allowMissingColumns=True)
         .groupBy("editor")
@@ -50,3 +51,13 @@ def editor_breadth(log: DataFrame, runner: StreamRunner) -> DataFrame:
     stored = runner.upsert("editors", editors, ["editor"])
     runner.run()
     return stored()
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Each row once per block. Streaming deduplication itself combines nothing before its shuffle."""
+
+    def thin(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield from pa.table(block).group_by(block.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)

@@ -1,93 +1,153 @@
-"""Streams for patrollers: rushes of edits on one article, and answers to anonymous edits."""
+"""Streams for patrollers: rushes of edits on one article, and answers to anonymous edits.
 
+Any past edit can matter to a late one, so these jobs would have to hold every edit in Spark's state.
+They keep tables ordered by time instead, and each batch reads only the days that it touches.
+"""
+
+import operator
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from revscope.functions.times import epoch_seconds, hour_of, interval
+from revscope.functions.times import day_of, epoch_seconds, hour_of, interval
 from revscope.operators.edits import anonymous_edits, parse_edits, registered_edits
+from revscope.operators.joins import tiled_join
 from revscope.streaming.runner import StreamRunner
 from revscope.workspace import cached
 
 RUSH_GAP = timedelta(hours=1)
 
+_RUN_KEY = ["first_day", "title", "started_at"]
+_RUNS = """
+    first_day date, last_day date, title string, started_at timestamp_ntz, ended_at timestamp_ntz,
+    n_edits bigint, n_anonymous bigint
+"""
+_FOLLOWUPS = """
+    anonymous_record_id bigint, followup_record_id bigint, title string, followup_editor string, seconds_later bigint
+"""
+
+# A batch's days are covered by at most this many spans, which keeps the scan's filter small.
+_MAX_SPANS = 32
+
 
 def article_rushes(log: DataFrame, runner: StreamRunner, min_edits: int = 5) -> DataFrame:
-    """Keep in ``rushes`` the runs of ``min_edits`` or more edits to a title with no pause over an hour.
+    """The runs of ``min_edits`` or more edits to a title with no pause over an hour.
 
-    A session window could not be reopened by a late edit, and would bring all of a title's edits
-    to one task. State is instead a summary per title and clock hour, mirrored in ``hours``. Edits
-    within an hour always share a run, so a batch redraws the runs of its titles from those alone.
+    ``runs`` holds all runs, however short. A batch is summed up by title and clock hour, since edits
+    within an hour always share a run, and those summaries are merged with the stored runs beside
+    them. A run that has been absorbed by another stays as a row of no edits.
     """
-    summaries = (
-        parse_edits(log, "title", "edited_at", "is_anonymous")
-        .where(F.col("edited_at").isNotNull())
-        .groupBy("title", hour_of().alias("hour"))
-        .agg(
-            F.min("edited_at").alias("started_at"),
-            F.max("edited_at").alias("ended_at"),
-            F.count("*").alias("n_edits"),
-            F.count_if("is_anonymous").alias("n_anonymous"),
-        )
-    )
-    hours = runner.table("hours", summaries.schema)
-    rushes = runner.table("rushes", summaries.drop("hour").schema)
+    runs = runner.table("runs", _RUNS)
 
-    def publish(changed: DataFrame) -> None:
-        with cached(changed):
-            hours.upsert(changed, ["title", "hour"])
-            touched = hours.read().join(changed.select("title").distinct(), "title", "left_semi")
-            # Runs only grow, so a title that has had a rush always has rows to replace them with.
-            rushes.upsert(_join_hours(touched).where(F.col("n_edits") >= min_edits), ["title"])
+    def add(edits: DataFrame, number: int) -> None:
+        with cached(_sum_up(edits.groupBy("title", hour_of()))) as hours:
+            nearby = runs.read(_near_days(hours.select("first_day"), "first_day", "last_day", margin=1))
+            beside = nearby.join(hours.select("title").distinct(), "title", "left_semi")
+            runs.upsert(_merge_runs(hours, beside).select(nearby.columns).sort(_RUN_KEY), _RUN_KEY, number)
 
-    runner.on_change("rushes", summaries, publish)
+    timed = parse_edits(log, "title", "edited_at", "is_anonymous").where(F.col("edited_at").isNotNull())
+    singles = timed.selectExpr(
+        "*", "edited_at AS started_at", "edited_at AS ended_at", "1 AS n_edits", "int(is_anonymous) AS n_anonymous"
+    )
+    runner.add_batches("rushes", singles, runs, add)
     runner.run()
-    return rushes.read()
+    return runs.read().where(F.col("n_edits") >= max(min_edits, 1)).drop("first_day", "last_day")
 
 
-def _join_hours(hours: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("title").orderBy("hour")
-    after_pause = F.col("started_at") > F.lag("ended_at").over(in_order) + interval(RUSH_GAP)
-    return (
-        hours.withColumn("after_pause", after_pause)
+def _sum_up(groups: GroupedData) -> DataFrame:
+    runs = groups.agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("n_edits").alias("n_edits"),
+        F.sum("n_anonymous").alias("n_anonymous"),
+    )
+    days = day_of("started_at").alias("first_day"), day_of("ended_at").alias("last_day")
+    return runs.select(*days, "title", "started_at", "ended_at", "n_edits", "n_anonymous")
+
+
+def _merge_runs(hours: DataFrame, stored: DataFrame) -> DataFrame:
+    """The runs that the hours start or extend, and a row of no edits for each stored run that they absorb.
+
+    A title has at most two of these rows for each hour of the calendar, however many edits it has.
+    """
+    both = hours.withColumn("is_new", F.lit(True)).unionByName(stored.where("n_edits > 0"), allowMissingColumns=True)
+    in_order = Window.partitionBy("title").orderBy("started_at", "is_new")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    whole_run = Window.partitionBy("title", "run")
+    parts = (
+        both.withColumn("after_pause", F.col("started_at") > reached + interval(RUSH_GAP))
         .withColumn("run", F.count_if("after_pause").over(in_order))
-        .groupBy("title", "run")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("n_edits").alias("n_edits"),
-            F.sum("n_anonymous").alias("n_anonymous"),
-        )
-        .drop("run")
+        .withColumns({"has_grown": F.bool_or("is_new").over(whole_run), "start": F.min("started_at").over(whole_run)})
+        .where("has_grown")
     )
+    grown = _sum_up(parts.groupBy("title", "run"))
+    absorbed = parts.where("is_new IS NULL AND started_at > start")
+    return grown.union(absorbed.withColumns({"n_edits": F.lit(0), "n_anonymous": F.lit(0)}).select(grown.columns))
 
 
 def anonymous_followups(log: DataFrame, runner: StreamRunner, max_seconds: int = 600) -> DataFrame:
-    """Append to ``followups`` each anonymous edit with each registered one soon after on its title.
+    """Add to ``followups`` each anonymous edit with each registered one soon after on its title.
 
-    The stream is joined to itself on title and a time slot of ``max_seconds``. An anonymous edit
-    waits in its own slot and the next, so it meets only edits close in time, and a busy title is
-    spread over many tasks. State is the few joined fields of each edit, as either side may be late.
+    ``edits`` holds the few joined fields of every edit. A batch is joined to itself and to the stored
+    edits near it, on title and a time slot of ``max_seconds``, and a busy slot is cut into tiles.
     """
-    edits = (
-        parse_edits(log, "record_id", "title", "editor", "edited_at")
-        .withColumn("second", epoch_seconds())
-        .withColumn("slot", F.floor(F.col("second") / max_seconds))
-    )
-    anonymous = anonymous_edits(edits).select(
-        F.col("record_id").alias("anonymous_record_id"),
-        "title",
-        F.col("second").alias("anonymous_second"),
-        F.explode(F.array("slot", F.col("slot") + 1)).alias("slot"),
+    timed = parse_edits(log, "record_id", "title", "editor", "edited_at").where(F.col("edited_at").isNotNull())
+    narrow = timed.select(day_of().alias("day"), "record_id", "title", "editor", epoch_seconds().alias("second"))
+    edits, followups = runner.table("edits", narrow.schema), runner.table("followups", _FOLLOWUPS)
+    margin = timedelta(seconds=max_seconds).days + 1
+
+    def add(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            if number > followups.last_stream_batch:
+                earlier = edits.read(_near_days(batch.select("day"), "day", "day", margin))
+                pairs = followup_pairs(batch, earlier, max_seconds)
+                followups.upsert(pairs, ["anonymous_record_id", "followup_record_id"], number)
+            edits.upsert(batch.sortWithinPartitions("day"), ["day", "record_id"], number)
+
+    runner.add_batches("followups", narrow, edits, add)
+    runner.run()
+    return followups.read()
+
+
+def followup_pairs(new: DataFrame, earlier: DataFrame, max_seconds: int) -> DataFrame:
+    """The pairs among ``(record_id, title, editor, second)`` edits of which at least one is new.
+
+    An anonymous edit stands in its own slot and the next, so it meets only edits close in time.
+    """
+    edits = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    own, following = (
+        F.struct("title", (F.floor(F.col("second") / max_seconds) + step).alias("number")) for step in (0, 1)
     )
-    pairs = anonymous.join(registered_edits(edits), ["title", "slot"]).select(
-        "anonymous_record_id",
-        F.col("record_id").alias("followup_record_id"),
-        "title",
-        F.col("editor").alias("followup_editor"),
-        (F.col("second") - F.col("anonymous_second")).alias("seconds_later"),
+    anonymous = anonymous_edits(edits).withColumn("slot", F.explode(F.array(own, following))).drop("title", "editor")
+    registered = registered_edits(edits).withColumn("slot", own).drop("title")
+    return (
+        tiled_join(anonymous, registered, "slot")
+        .where("a.is_new OR b.is_new")
+        .selectExpr(
+            "a.record_id AS anonymous_record_id",
+            "b.record_id AS followup_record_id",
+            "slot.title",
+            "b.editor AS followup_editor",
+            "b.second - a.second AS seconds_later",
+        )
+        .where(F.col("seconds_later").between(1, max_seconds))
     )
-    stored = runner.append("followups", pairs.where(F.col("seconds_later").between(1, max_seconds)))
-    runner.run()
-    return stored()
+
+
+def _near_days(days: DataFrame, first: str, last: str, margin: int) -> Column:
+    """A scan filter that keeps at least the rows whose days come within ``margin`` of any given one.
+
+    The distinct days are fetched, which the calendar bounds. They are cut into spans at their widest gaps.
+    """
+    numbers = sorted(number for (number,) in days.select(F.unix_date(days[0])).distinct().collect())
+    gaps = [(before, after) for before, after in pairwise(numbers) if after - before > 2 * margin + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_SPANS - 1]
+    ends = [F.date_from_unix_date(F.lit(end)) for end in sorted([*numbers[:1], *sum(widest, ()), *numbers[-1:]])]
+    spans = [
+        (F.col(last) >= F.date_sub(start, margin)) & (F.col(first) <= F.date_add(end, margin))
+        for start, end in zip(ends[::2], ends[1::2])
+    ]
+    return reduce(operator.or_, spans, F.lit(False))

@@ -72,6 +72,20 @@ class StreamRunner:
         """Pass each batch's changed rows of an aggregate to a function that is safe to repeat."""
         self._writers[name] = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
 
+    def add_batches(
+        self, name: str, rows: DataFrame, table: VersionedTable, add: Callable[[DataFrame, int], None]
+    ) -> None:
+        """Pass each batch of a stream without state, with its number, unless the table has it already.
+
+        ``add`` ends by upserting into the table under that number, so a replayed batch is not added twice.
+        """
+
+        def add_once(batch: DataFrame, number: int) -> None:
+            if number > table.last_stream_batch:
+                add(batch, number)
+
+        self._writers[name] = rows.writeStream.foreachBatch(add_once)
+
     def run(self) -> None:
         """Start the queries and wait for them. If one fails, the others are stopped too."""
         queries: list[StreamingQuery] = []

@@ -6,15 +6,18 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from revscope.catalog import queries_of
+from revscope.operators.sizing import TILE_ROWS
+from revscope.session import session_settings
 from revscope.sinks.tables import VersionedTable
 from revscope.sources.tables import table_path
 from revscope.statements import statement
 from revscope.streaming import activity, editors, patrol, queries
 from revscope.streaming.runner import StreamRunner, read_log_stream
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, select
-from tests.made_up import NOON, awkward_tables, record, write_file
+from tests.made_up import NOON, awkward_tables, frame, record, write_file
 
 QUERIES = queries_of(queries)
 
@@ -86,6 +89,35 @@ def test_a_late_edit_joins_two_rushes_into_one(spark, tmp_path, inbox):
     assert run(patrol.article_rushes, spark, inbox, tmp_path / "out") == [whole]
 
 
+def test_a_rush_of_many_days_is_extended_at_either_end(spark, tmp_path, inbox):
+    for hours in (range(1, 200), [200], [0]):
+        deliver(inbox, [record(stamp=f"{(NOON + timedelta(hours=hour)).isoformat()}Z") for hour in hours])
+        found = run(patrol.article_rushes, spark, inbox, tmp_path / "out")
+    assert found == [("Alpha", NOON, NOON + timedelta(hours=200), 201, 0)]
+
+
+def test_the_pairs_of_one_busy_slot_are_spread_over_all_tasks(spark):
+    edits = spark.range(3000).selectExpr(
+        "id AS record_id",
+        "if(id < 1000, 'Busy', string(id)) AS title",
+        "if(id % 2 = 0, 'ip:192.0.2.1', 'Ann') AS editor",
+        "id % 2 AS second",
+    )
+    with session_settings(spark, {TILE_ROWS: "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = patrol.followup_pairs(edits, edits.limit(0), max_seconds=600)
+        per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 500 * 500 and max(per_task) < 2 * sum(per_task) / 4
+
+
+def test_topic_windows_resume_after_the_list_of_terms_has_grown(spark, tmp_path, inbox):
+    for n_runs, n_terms in enumerate((1, 300, 1), start=1):
+        deliver(inbox, [record(CATEGORY="Geopolitics")])
+        terms = frame(spark, "topic_terms", [("politics", "politic"), ("politics", "Geo")] * n_terms)
+        found = run(activity.topic_windows, spark, inbox, tmp_path / "out", topic_terms=terms)
+        assert [row[2] for row in found] == [n_runs] * 7
+    assert not list(tmp_path.glob("out/checkpoints/*/state"))
+
+
 def test_a_name_that_never_leads_a_batch_can_lead_overall(spark, tmp_path, inbox):
     for rival in "ABC":
         deliver(inbox, [record(rival, "ip:192.0.2.1")] * 3 + [record("Steady", "ip:192.0.2.1")] * 2)
