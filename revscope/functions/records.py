@@ -90,6 +90,7 @@ FIELDS = {
     "is_minor": Field("MINOR", lambda line: to_flag(_first_value(line))),
     "text_size": Field("TEXTDATA", lambda line: to_number(_first_value(line))),
 }
+LIST_FIELDS = tuple(name for name, field in FIELDS.items() if field.read is _names)
 
 
 def header_tokens(record: str = "record_text") -> Column:

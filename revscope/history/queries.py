@@ -2,7 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revscope.history import articles, associations, categories, counts, editors, links, reverts, trends
+from revscope.history import (
+    addresses,
+    articles,
+    associations,
+    categories,
+    counts,
+    editors,
+    links,
+    migration,
+    reverts,
+    survival,
+    trends,
+)
 from revscope.sinks.tables import publish_table
 from revscope.sources.tables import read_revisions, read_table
 from revscope.workspace import output_folder
@@ -153,3 +165,18 @@ def external_host_additions(spark: SparkSession, data_dir: str) -> DataFrame:
 def template_image_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past and present use of each template and image, for finding the abandoned ones."""
     return links.template_image_usage(read_revisions(spark, data_dir))
+
+
+def anonymous_address_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The networks that anonymous edits come from, with their reach, political edits and favourite article."""
+    return addresses.address_blocks(read_revisions(spark, data_dir))
+
+
+def editor_content_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the links, categories, images and templates that each editor added have lasted."""
+    return survival.content_survival(read_revisions(spark, data_dir))
+
+
+def editor_topic_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How accounts arrive, leave and move between topics from one year to the next."""
+    return migration.topic_migration(read_revisions(spark, data_dir), read_table(spark, data_dir, "topic_terms"))
