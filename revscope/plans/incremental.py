@@ -1,23 +1,26 @@
-"""Running edit totals per article and per account, brought up to date one batch at a time."""
+"""Running edit totals per article and per account, brought up to date one batch at a time.
 
-from pyspark.sql import DataFrame
+A batch is a calendar quarter of deliveries. It is finished once a later quarter has begun, and is then
+added to the totals for good. Until then its edits wait in a table of their own, where more can join them.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revscope import filesystem
 from revscope.functions.times import day_of
 from revscope.operators.edits import credit_edits, parse_edits
 from revscope.sinks.tables import VersionedTable
-from revscope.workspace import materialize
+from revscope.workspace import Steps
 
+_DELIVERY = ["record_id", "received_at"]
 
-def batch_totals(records: DataFrame, *batch_columns: str) -> DataFrame:
-    """``(kind, name, n_edits, first_day, last_day, n_batches)`` for one batch of raw records.
 
-    With ``batch_columns``, the records hold several batches and each gets its own totals.
-    """
-    edits = parse_edits(records, "title", "editor", "day", *batch_columns)
+def batch_totals(edits: DataFrame) -> DataFrame:
+    """``(kind, name, n_edits, first_day, last_day, n_batches)`` for one batch of edits."""
     return (
-        credit_edits(edits, "day", *batch_columns)
-        .groupBy(*batch_columns, "kind", "name")
+        credit_edits(edits, "day")
+        .groupBy("kind", "name")
         .agg(
             F.count("*").alias("n_edits"),
             F.min("day").alias("first_day"),
@@ -27,31 +30,64 @@ def batch_totals(records: DataFrame, *batch_columns: str) -> DataFrame:
     )
 
 
-def add_batch(table: VersionedTable, batch: str, totals: DataFrame) -> None:
-    """Add one batch's totals to the stored ones, unless the table already contains that batch."""
-    if batch in table.finished_batches:
-        return
-    both = table.read().unionByName(totals) if table.exists else totals
-    combined = both.groupBy("kind", "name").agg(
-        F.sum("n_edits").alias("n_edits"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-        F.sum("n_batches").alias("n_batches"),
-    )
-    table.replace(combined, batch)
-
-
 def update_edit_totals(log: DataFrame, table_path: str) -> DataFrame:
-    """Add each calendar quarter of deliveries that the table lacks, oldest first; return the totals.
+    """Add the deliveries that the table lacks, oldest quarter first, and return the totals.
 
-    A quarter counts as finished once it is added, so offer only quarters that are complete. The log
-    is read once however many are pending, and each is committed on its own.
+    The log may hold just the new deliveries, or earlier ones as well. Those of a finished quarter are
+    ignored, and one of the open quarter counts once however often it is offered. The log is read once,
+    and each quarter is committed on its own.
     """
-    table = VersionedTable(log.sparkSession, table_path)
+    spark = log.sparkSession
+    totals, waiting = _tables(spark, table_path)
     batched = log.withColumn("batch", F.trunc(day_of("received_at"), "quarter").cast("string"))
-    unfinished = batched.where(~F.col("batch").isin(table.finished_batches))
-    pending = materialize(batch_totals(unfinished, "batch").sortWithinPartitions("batch"))
-    for batch in sorted(row.batch for row in pending.select("batch").distinct().collect()):
-        add_batch(table, batch, pending.where(F.col("batch") == batch).drop("batch"))
-    table.create_if_missing(pending.drop("batch").schema)
-    return table.read()
+    with Steps(spark, "edit-totals") as steps:
+        new = steps.store(parse_edits(_unfinished(batched, totals), "batch", *_DELIVERY, "title", "editor", "day"))
+        earlier = _unfinished(waiting.read(), totals) if waiting.exists else new.limit(0)
+        was_open = _batches(earlier)
+        pending = sorted({*_batches(new), *was_open})
+        for batch in pending:
+            edits = new.where(F.col("batch") == batch)
+            if batch < max(pending + totals.finished_batches):
+                if batch in was_open:
+                    edits = edits.unionByName(earlier.join(edits, _DELIVERY, "left_anti"))
+                totals.replace(_added(totals, edits), batch)
+            elif batch in was_open:
+                waiting.upsert(edits, _DELIVERY)
+            else:
+                waiting.replace(edits)
+        waiting.create_if_missing(new.schema)
+    return read_edit_totals(spark, table_path)
+
+
+def read_edit_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored totals, those of the open quarter included."""
+    totals, waiting = _tables(spark, table_path)
+    return _added(totals, _unfinished(waiting.read(), totals)) if waiting.exists else totals.read()
+
+
+def _tables(spark: SparkSession, table_path: str) -> tuple[VersionedTable, VersionedTable]:
+    return VersionedTable(spark, table_path), VersionedTable(spark, filesystem.join(table_path, "open_quarter"))
+
+
+def _unfinished(rows: DataFrame, totals: VersionedTable) -> DataFrame:
+    return rows.where(~F.col("batch").isin(totals.finished_batches))
+
+
+def _batches(edits: DataFrame) -> list[str]:
+    return [row.batch for row in edits.select("batch").distinct().collect()]
+
+
+def _added(totals: VersionedTable, edits: DataFrame) -> DataFrame:
+    if not totals.exists:
+        return batch_totals(edits)
+    return (
+        totals.read()
+        .unionByName(batch_totals(edits))
+        .groupBy("kind", "name")
+        .agg(
+            F.sum("n_edits").alias("n_edits"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.sum("n_batches").alias("n_batches"),
+        )
+    )

@@ -1,18 +1,17 @@
-"""Loading raw input into typed tables. What cannot be loaded goes to a ``quarantine`` table beside it."""
+"""Loading raw input into typed tables. What cannot be loaded goes to a quarantine table beside it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revscope import filesystem
-from revscope.operators.edits import invalid_records, parse_edits, with_fields
+from revscope.operators.edits import with_fields
 from revscope.operators.frames import union_kinds
 from revscope.operators.joins import join_summary
-from revscope.session import run_together
+from revscope.session import run_together, session_settings
 from revscope.sinks.tables import publish_table
 from revscope.sources.log_text import read_dump_records
 from revscope.sources.rankings import external_number, parse_ranking, unusable_lines
-from revscope.workspace import materialize
 
 TYPED_LOG_SCHEMA = """
     record_id bigint, article_id bigint, revision_id bigint, title string,
@@ -29,26 +28,41 @@ TYPED_DUMP_SCHEMA = """
     editor string, editor_id string, is_anonymous boolean, categories array<string>
 """
 
+LOADED, QUARANTINED = "records/outcome=loaded", "records/outcome=quarantined"
+
 
 def ingest_log(log: DataFrame, out_dir: str) -> DataFrame:
-    """Parse all thirteen lines of each record into ``out_dir/revisions``, so that nobody has to again.
+    """Parse all thirteen lines of each record into a table under ``out_dir``, so that nobody has to again.
 
     Only a short header rejects a record; any other damage leaves a null field.
     """
-    schema = StructType.fromDDL(TYPED_LOG_SCHEMA)
-    rejected = invalid_records(log).select("record_id", "record_text")
-    return _load(parse_edits(log, *schema.names).to(schema), rejected, out_dir, "revisions")
+    return _load_records(log, StructType.fromDDL(TYPED_LOG_SCHEMA), out_dir)
 
 
 def ingest_dumps(spark: SparkSession, dump_path: str, out_dir: str) -> DataFrame:
-    """Load a folder of text dumps, whatever their line ends and blank lines, into ``out_dir/revisions``."""
+    """Load a folder of text dumps, whatever their line ends and blank lines, into a table under ``out_dir``."""
     filesystem.require_paths(spark, out_dir, dump_path=dump_path)
-    schema = StructType.fromDDL(TYPED_DUMP_SCHEMA)
-    parsed = with_fields(read_dump_records(spark, dump_path), *schema.names[1:])
-    # Putting records together takes a shuffle, so it is done once. Only rejected text is kept.
-    records = materialize(parsed.withColumn("record_text", F.when(~F.col("is_valid"), F.col("record_text"))))
-    rejected = records.where("NOT is_valid").select("file_name", "record_text")
-    return _load(records.where("is_valid").to(schema), rejected, out_dir, "revisions")
+    return _load_records(read_dump_records(spark, dump_path), StructType.fromDDL(TYPED_DUMP_SCHEMA), out_dir)
+
+
+def _load_records(records: DataFrame, schema: StructType, out_dir: str) -> DataFrame:
+    """Replace the folders ``LOADED`` and ``QUARANTINED`` in one pass, and return the first.
+
+    The schema's first column says where a record came from. A quarantined record has that and its
+    ``record_text``, and a loaded one has that and its fields; their other columns are null.
+    """
+    spark, is_valid, (origin, *fields) = records.sparkSession, F.col("is_valid"), schema.names
+    rows = with_fields(records, *fields).select(
+        origin,
+        *[F.when(is_valid, F.col(name)).alias(name) for name in fields],
+        F.when(~is_valid, F.col("record_text")).alias("record_text"),
+        F.when(is_valid, "loaded").otherwise("quarantined").alias("outcome"),
+    )
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome")
+    # With a file open for each outcome, a task need not sort its rows.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        writer.parquet(filesystem.join(out_dir, "records"))
+    return spark.read.schema(schema).parquet(*filesystem.matches(spark, filesystem.join(out_dir, LOADED)))
 
 
 def load_rankings(article_lines: DataFrame, editor_lines: DataFrame, out_dir: str) -> DataFrame:
@@ -62,13 +76,9 @@ def load_rankings(article_lines: DataFrame, editor_lines: DataFrame, out_dir: st
     rejected = union_kinds(**{kind: unusable_lines(text, kind) for kind, text in lines.items()})
     listings = listed.groupBy("kind", "name").agg(F.count("*").alias("n_listings"))
     typed = join_summary(listed.withColumn("n_external", external_number()), listings, ["kind", "name"])
-    return _load(typed, rejected, out_dir, "rankings")
-
-
-def _load(typed: DataFrame, rejected: DataFrame, out_dir: str, table: str) -> DataFrame:
     stored, _ = run_together(
         typed.sparkSession,
-        lambda: publish_table(typed, filesystem.join(out_dir, table)),
+        lambda: publish_table(typed, filesystem.join(out_dir, "rankings")),
         lambda: publish_table(rejected, filesystem.join(out_dir, "quarantine")),
     )
     return stored

@@ -11,19 +11,20 @@ from revscope.session import run_together
 from revscope.sinks.tables import VersionedTable, publish_table
 
 
-def merge_log(revisions: DataFrame, log: DataFrame) -> DataFrame:
-    """One row per revision of either input, with a ``status``: inserted, updated or kept.
+def log_changes(revisions: DataFrame, log: DataFrame) -> DataFrame:
+    """The last delivery of each revision in the log, in the history's columns, with a ``status``.
 
-    The record delivered last replaces the whole stored row, nulls and all. Stored rows count as
-    delivered before any record, so one shuffle both drops their copies and picks the winners.
+    It is ``updated`` if the history has that revision, and else ``inserted``. Only the history's ids are read.
     """
-    columns = [name for name in revisions.columns if name in FIELDS]
+    columns = _stored_columns(revisions)
     changes = parse_edits(log, *columns, "record_id").where(F.col("revision_id").isNotNull())
-    versions = revisions.select(columns).unionByName(changes, allowMissingColumns=True)
-    winners = first_per_group(versions, ["revision_id"], [F.desc_nulls_last("record_id")])
-    stored_ids = revisions.select("revision_id").distinct().withColumn("was_stored", F.lit(True))
-    status = F.when(F.col("record_id").isNull(), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    return winners.join(stored_ids, "revision_id", "left").select(*columns, status.alias("status"))
+    winners = first_per_group(changes, ["revision_id"], [F.desc("record_id")])
+    known = revisions.select("revision_id").distinct().withColumn("status", F.lit("updated"))
+    return winners.join(known, "revision_id", "left").select(*columns, "status").fillna({"status": "inserted"})
+
+
+def _stored_columns(revisions: DataFrame) -> list[str]:
+    return [name for name in revisions.columns if name in FIELDS]
 
 
 def unmergeable_records(log: DataFrame) -> DataFrame:
@@ -36,13 +37,18 @@ def unmergeable_records(log: DataFrame) -> DataFrame:
 def run_merge(revisions: DataFrame, log: DataFrame, out_dir: str) -> DataFrame:
     """Commit the merged history as the versioned table ``out_dir/revisions`` and return it.
 
-    ``revisions`` may be that table's current version, which is how one log after another is merged.
+    The first run fills the table from ``revisions``, each once, with the status ``kept``. From then
+    on only a log's changes are written, each replacing its whole row, nulls and all. ``revisions``
+    may be the table's current version, which is how one log after another is merged.
     """
     spark = log.sparkSession
     table = VersionedTable(spark, filesystem.join(out_dir, "revisions"))
+    if not table.exists:
+        once = first_per_group(revisions.select(_stored_columns(revisions)), ["revision_id"], ["edited_at"])
+        table.replace(once.withColumn("status", F.lit("kept")))
     run_together(
         spark,
-        lambda: table.replace(merge_log(revisions, log)),
+        lambda: table.upsert(log_changes(revisions, log), ["revision_id"]),
         lambda: publish_table(unmergeable_records(log), filesystem.join(out_dir, "quarantine")),
     )
     return table.read()

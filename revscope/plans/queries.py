@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revscope.plans import audit, backfill, extracts, incremental, ingest, merge, validation
+from revscope.plans import audit, backfill, exports, extracts, incremental, ingest, merge, validation
 from revscope.sinks.tables import VersionedTable
 from revscope.sources.tables import read_log, read_log_on_all_cores, read_revisions, read_table
 from revscope.workspace import output_folder
@@ -61,3 +61,9 @@ def backfill_daily_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
 def extract_topic_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The political edits as two smaller logs, one by anonymous editors and one by accounts."""
     return extracts.extract_topic(read_log(spark, data_dir), output_folder(spark, "extract_topic_edits", out_dir))
+
+
+def export_history_dumps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored history as yearly text dumps, which any job on raw logs can read."""
+    folder = output_folder(spark, "export_history_dumps", out_dir)
+    return exports.export_history(read_revisions(spark, data_dir), folder)

@@ -1,14 +1,15 @@
 """The analytics job: one pass over a raw log feeds ten written reports."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from revscope import filesystem
-from revscope.operators.edits import POLITICS_NEEDLE, is_on_topic, parse_edits
+from revscope.operators.edits import POLITICS_NEEDLE, is_on_topic, with_fields
 from revscope.operators.frames import union_all
 from revscope.operators.ranking import TOP_K
 from revscope.operators.revisions import category_pairs
@@ -18,6 +19,8 @@ from revscope.sinks.text import NULL_TEXT, publish_delimited, publish_tuples
 from revscope.sources.log_text import read_dump_records, read_records
 from revscope.workspace import cached
 
+_LOG = logging.getLogger(__name__)
+
 
 def run_report_suite(
     spark: SparkSession,
@@ -32,7 +35,8 @@ def run_report_suite(
 ) -> DataFrame:
     """Write the ten reports for a log of blank-line-separated records, and list what was written.
 
-    ``tolerant`` accepts runs of blank lines and mixed line ends, at the price of shuffling the text.
+    Dropped records are counted in a logged warning. A log that loses most of its records to extra
+    blank lines or other line ends than ``newline`` is refused. ``tolerant`` accepts both, and is slower.
     """
     filesystem.require_paths(spark, out_dir, log_path=log_path)
     records = read_dump_records(spark, log_path) if tolerant else read_records(spark, log_path, newline)
@@ -44,18 +48,21 @@ def write_reports(
 ) -> dict[str, DataFrame]:
     """Replace one folder per report under ``out_dir``, and return each as read back from its files.
 
-    The text is parsed once, into five narrow columns. The two aggregates that several reports share
+    The text is parsed once, into a few narrow columns. The two aggregates that several reports share
     are kept as well, and the writes run side by side.
     """
     fields = ["title", "editor", "day", "categories"]
-    parsed = parse_edits(records, *fields, "category_line").select(*fields, is_on_topic(needle).alias("on_topic"))
+    parsed = with_fields(records, *fields, "category_line").select(
+        "is_valid", *fields, is_on_topic(needle).alias("on_topic"), _n_misframed().alias("n_misframed")
+    )
+    edits = parsed.where("is_valid")
     with (
-        cached(parsed) as edits,
+        cached(parsed),
         cached(category_pairs(edits, "editor")) as pairs,
         cached(editors.edits_per_editor(edits)) as editor_counts,
     ):
-        # Fill the cache first, or each of the writes would start by parsing the log for itself.
-        editor_counts.count()
+        # This also fills the cache, or each of the writes would start by parsing the log for itself.
+        _report_losses(parsed)
         as_tuples = {
             "editor_focus_share": categories.focus_share(categories.categories_per_editor(pairs)),
             "top_categories": categories.top_categories(pairs, k),
@@ -68,7 +75,7 @@ def write_reports(
             "anonymous_share": editors.anonymous_share(edits, year),
             "editor_activity_summary": editors.activity_summary(editor_counts, year),
             "registered_edits_per_day": daily.registered_edits_per_day(edits),
-            "top_editor_edits_per_day": daily.top_editor_edits_per_day(edits, editor_counts, k),
+            "top_editor_edits_per_day": daily.top_editor_edits_per_day(edits, k),
         }
         writes = {
             name: partial(publish, report, filesystem.join(out_dir, name))
@@ -78,6 +85,26 @@ def write_reports(
         return dict(zip(writes, run_together(records.sparkSession, *writes.values())))
 
 
+def _n_misframed() -> Column:
+    """The records that a text has lost to framing: itself after an extra blank line, and any run into it."""
+    text = F.col("record_text")
+    has_blank_line = text.contains("\n\r\n") | text.contains("\n\n")
+    n_run_in = F.when(has_blank_line, F.regexp_count(text, F.lit(r"\n\r?\n[^\r\n]"))).otherwise(0)
+    return n_run_in + (text.startswith("\n") & (text != "\n")).cast("int")
+
+
+def _report_losses(parsed: DataFrame) -> None:
+    counts = parsed.selectExpr("count_if(is_valid)", "count_if(NOT is_valid)", "zeroifnull(sum(n_misframed))")
+    n_valid, n_dropped, n_misframed = counts.first()
+    advice = f"{n_misframed} records follow extra blank lines or other line ends; set newline or tolerant"
+    if n_misframed > n_valid:
+        raise ValueError(f"only {n_valid} records can be read, and {advice}")
+    if n_dropped:
+        _LOG.warning("dropped %d of %d records for a short header", n_dropped, n_valid + n_dropped)
+    if n_misframed:
+        _LOG.warning(advice)
+
+
 def list_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Reports of different shapes as one table, ``(report, label, position, number)``.
 

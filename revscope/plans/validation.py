@@ -13,7 +13,7 @@ from revscope.reports.comparison import match_counts
 from revscope.session import run_together
 from revscope.sinks.text import write_tuples
 from revscope.sources.rankings import parse_ranking, parse_saved_counts, read_lines
-from revscope.workspace import checkpoint
+from revscope.workspace import checkpoint, materialize
 
 # The order of the two (name,count) tuples on a line of each kind's output.
 _MATCH_LAYOUT = {"article": ("external_count", "n_edits"), "editor": ("n_edits", "external_count")}
@@ -58,12 +58,14 @@ def write_matches(
         "editor": match_counts(parse_saved_counts(saved_editors), parse_ranking(editor_ranking, "editor")),
     }
 
-    def write(kind: str) -> None:
+    def write(kind: str) -> DataFrame:
+        stored = materialize(matches[kind])
         pair = [F.struct("name", count).alias(f"with_{count}") for count in _MATCH_LAYOUT[kind]]
-        write_tuples(matches[kind].select(pair), filesystem.join(out_dir, f"{kind}_matches"))
+        write_tuples(stored.select(pair), filesystem.join(out_dir, f"{kind}_matches"))
+        return stored
 
-    run_together(article_ranking.sparkSession, *(partial(write, kind) for kind in matches))
-    return union_kinds(**matches)
+    written = run_together(article_ranking.sparkSession, *(partial(write, kind) for kind in matches))
+    return union_kinds(**dict(zip(matches, written)))
 
 
 def report_then_validate(

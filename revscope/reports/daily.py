@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from revscope.operators.edits import POLITICS_NEEDLE, registered_edits, topic_edits
 from revscope.operators.ranking import TOP_K
-from revscope.reports.editors import top_editor_edits
+from revscope.operators.sizing import broadcast_if_small
+from revscope.reports.editors import top_editors
 
 
 def edits_per_day(edits: DataFrame, *also_by: str) -> DataFrame:
@@ -23,6 +24,12 @@ def registered_edits_per_day(edits: DataFrame) -> DataFrame:
     return edits_per_day(registered_edits(edits))
 
 
-def top_editor_edits_per_day(edits: DataFrame, editor_counts: DataFrame, k: int = TOP_K) -> DataFrame:
-    """``(day, editor, n_edits)`` for the editors who are most active over the whole log."""
-    return edits_per_day(top_editor_edits(edits, editor_counts, k), "editor")
+def top_editor_edits_per_day(edits: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``(day, editor, n_edits)`` for the editors who are most active over the whole log.
+
+    The totals are summed from the daily counts, so both come from one scan and one shuffle of it.
+    """
+    daily = edits_per_day(registered_edits(edits).where(F.col("editor").isNotNull()), "editor")
+    totals = daily.groupBy("editor").agg(F.sum("n_edits").alias("n_edits"))
+    # Spark would push a semi join below the aggregate, and so scan again.
+    return daily.join(broadcast_if_small(top_editors(totals, k).select("editor"), k), "editor").select(daily.columns)

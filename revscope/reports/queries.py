@@ -77,8 +77,7 @@ def registered_edits_per_day(spark: SparkSession, data_dir: str, out_dir: str |
 
 def top_editor_edits_per_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A daily series for each of the 20 accounts with most edits overall."""
-    edits = read_edits(spark, data_dir, "day", "editor")
-    report = daily.top_editor_edits_per_day(edits, editors.edits_per_editor(edits))
+    report = daily.top_editor_edits_per_day(read_edits(spark, data_dir, "day", "editor"))
     return publish_delimited(report, output_folder(spark, "top_editor_edits_per_day", out_dir))
 
 

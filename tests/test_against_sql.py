@@ -22,14 +22,17 @@ SIZE_DEPENDENT = (
     "edit_war_pairs",
     "editor_article_core",
     "editor_category_hits",
+    "editor_content_survival",
     "editor_ranking_agreement",
     "editor_sessions",
     "editor_size_contributions",
     "editor_succession_network",
+    "editor_topic_migration",
     "external_host_additions",
     "link_distance_to_top_articles",
     "pivot_counts_wide",
     "similar_editors",
+    "stream_anonymous_followups",
     "stream_topic_windows",
     "top_article_category_counts",
     "topic_timelines",

@@ -5,9 +5,14 @@ import re
 import pytest
 
 from revscope.catalog import all_queries
-from revscope.reports import articles
+from revscope.history.articles import title_history
+from revscope.history.editors import editor_sessions
+from revscope.history.reverts import detect_reverts
+from revscope.plans.ingest import ingest_log
+from revscope.plans.validation import write_matches
+from revscope.reports import articles, daily
 from revscope.session import session_settings
-from revscope.sources.tables import read_edits
+from revscope.sources.tables import read_edits, read_log, read_revisions, read_table
 from tests.compare import final_plan
 
 QUERIES = all_queries()
@@ -51,3 +56,34 @@ def test_the_latest_revision_is_chosen_before_the_shuffle(plan_of):
 def test_top_articles_are_found_without_a_sort_and_filter_the_log_without_a_shuffle(spark, small_dir):
     plan = final_plan(articles.top_article_edits(read_edits(spark, small_dir, "title")))
     assert "TakeOrderedAndProject" in plan and re.search("BroadcastHashJoin .* LeftSemi", plan)
+
+
+def test_the_daily_series_of_the_top_editors_scans_the_log_once(spark, small_dir):
+    plan = final_plan(daily.top_editor_edits_per_day(read_edits(spark, small_dir, "day", "editor")))
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
+def rows_read(spark, rows, job):
+    """How many times over a job reads the rows that it is given, its result included."""
+    counter = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    job(rows.mapInArrow(count, rows.schema)).collect()
+    return counter.value / rows.count()
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("job", [detect_reverts, editor_sessions, title_history])
+def test_with_a_hot_key_the_history_is_counted_sampled_and_then_read_once(spark, awkward_dir, job):
+    assert rows_read(spark, read_revisions(spark, awkward_dir), job) == 3
+
+
+def test_loading_and_validating_read_their_input_once(spark, small_dir, tmp_path):
+    assert rows_read(spark, read_log(spark, small_dir), lambda log: ingest_log(log, str(tmp_path))) == 1
+    names = ("article_ranking", "saved_article_counts", "editor_ranking", "saved_editor_counts")
+    first, *others = (read_table(spark, small_dir, name) for name in names)
+    assert rows_read(spark, first, lambda lines: write_matches(lines, *others, str(tmp_path))) == 1

@@ -7,7 +7,7 @@ from revscope.plans.report_suite import run_report_suite
 from revscope.plans.validation import report_then_validate, run_validation
 from revscope.reports import editors, queries
 from tests.compare import lines_in, rows_of
-from tests.made_up import frame, log_of
+from tests.made_up import NOON, frame, log_of, record, write_tables
 
 # A made-up log. Revision 5 has lost its editor, and revision 7 its time and all later lines.
 RECORDS = [
@@ -71,6 +71,27 @@ def test_other_line_ends_give_the_same_reports(spark, tmp_path, option, separato
     assert {name: lines_in(tmp_path / name) for name in RANKINGS} == RANKINGS
 
 
+@pytest.mark.parametrize(("separator", "newline"), [("\n\n\n", "\n"), ("\r\n\r\n", "\n"), ("\n\n", "\r\n")])
+def test_a_log_that_is_framed_otherwise_is_refused_before_anything_is_written(spark, tmp_path, separator, newline):
+    log = text_file(tmp_path / "log.txt", [record()] * 100, separator)
+    with pytest.raises(ValueError, match="only 1 records can be read, and 99 records follow"):
+        run_report_suite(spark, log, str(tmp_path / "out"), newline=newline)
+    assert not (tmp_path / "out").exists()
+
+
+def test_dropped_records_are_counted_in_a_warning(spark, tmp_path, caplog):
+    run_report_suite(spark, text_file(tmp_path / "log.txt", [*RECORDS, "\n" + record()], "\n\n"), str(tmp_path / "out"))
+    assert "dropped 2 of 8 records" in caplog.text and "1 records follow extra blank lines" in caplog.text
+
+
+def test_each_report_on_its_own_writes_the_same_lines(spark, tmp_path):
+    data_dir = write_tables(tmp_path, revision_log=[(number, NOON, text) for number, text in enumerate(RECORDS)])
+    lists = {"editor_category_list": ["(Ann,A B C Politics)", "(IP:Cy,A B C)", "(ip:192.0.2.1,Geopolitics)"]}
+    for name, lines in (RANKINGS | UNORDERED | lists).items():
+        getattr(queries, name)(spark, data_dir, str(tmp_path / "out"))
+        assert sorted(lines_in(tmp_path / "out" / name)) == sorted(lines)
+
+
 def test_an_empty_log_gives_summaries_without_shares(spark, tmp_path):
     figures = run_report_suite(spark, text_file(tmp_path / "log.txt", []), str(tmp_path / "out"))
     assert lines_in(tmp_path / "out" / "editor_focus_share") == ["(null,null)"]

@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from revscope import filesystem
-from revscope.plans import audit, backfill, extracts, incremental, ingest, merge
-from revscope.sinks.tables import MAX_LAYERS, VersionedTable
+from revscope.operators.edits import parse_edits
+from revscope.plans import audit, backfill, exports, extracts, incremental, ingest, merge
+from revscope.sinks.tables import FOLD_LAYERS, VersionedTable
 from revscope.sources.log_text import read_records
 from revscope.sources.tables import read_log, read_revisions, read_table
 from revscope.statements import statement
@@ -42,7 +43,7 @@ def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
 
 def test_upserts_replace_whole_keys_and_are_folded_in_time(spark, tmp_path):
     table, expected = VersionedTable(spark, str(tmp_path)), {}
-    for step in range(MAX_LAYERS + 2):
+    for step in range(2 * FOLD_LAYERS):
         key = [None, "a", "b"][step % 3] if step else "untouched"
         expected[key] = [(key, step), (key, -step)][: 1 + step % 2]
         table.upsert(frame(spark, "key string, value int", expected[key]), ["key"])
@@ -50,13 +51,25 @@ def test_upserts_replace_whole_keys_and_are_folded_in_time(spark, tmp_path):
     assert len(list(tmp_path.glob("rows-*"))) == 2
 
 
+def test_small_changes_never_rewrite_a_large_table_and_leave_few_layers(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path)).replace(spark.range(100_000).selectExpr("id", "xxhash64(id) AS value"))
+    (base,) = tmp_path.glob("rows-*")
+    for run in range(20):
+        table = VersionedTable(spark, str(tmp_path))
+        table.upsert(spark.range(run, run + 5, numPartitions=1).selectExpr("id", f"{run}L AS value"), ["id"])
+        assert len(list(tmp_path.glob("rows-*"))) - len(table.unused_folders()) <= FOLD_LAYERS + 1
+    assert any(base.name in path for path in table.read().inputFiles())
+    assert table.read().count() == 100_000
+    assert dict(table.read(F.col("id") < 24).collect()) == {number: min(number, 19) for number in range(24)}
+
+
 def test_a_table_removes_nothing_that_an_earlier_run_wrote(spark, tmp_path):
     VersionedTable(spark, str(tmp_path)).replace(spark.range(1))
     (earlier,) = tmp_path.glob("rows-*")
     table = VersionedTable(spark, str(tmp_path))
     for size in (2, 3, 4):
         table.replace(spark.range(size))
-    assert earlier.exists()
+    assert earlier.exists() and any(folder.endswith(earlier.name) for folder in table.unused_folders())
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
@@ -70,9 +83,9 @@ def test_ingested_and_quarantined_records_are_exactly_the_log(spark, awkward_dir
     ingest.ingest_log(log_of(spark, record(), None), str(tmp_path))
     ingest.ingest_log(read_log(spark, awkward_dir), str(tmp_path))
     invalid = select(awkward_dir, "SELECT record_id, record_text FROM log_records WHERE NOT is_valid")
-    assert_same_rows(stored(spark, tmp_path / "quarantine", "*"), invalid)
+    assert_same_rows(stored(spark, tmp_path / ingest.QUARANTINED, "record_id", "record_text"), invalid)
     valid = select(awkward_dir, "SELECT record_id FROM edits")
-    assert_same_rows(stored(spark, tmp_path / "revisions", "record_id"), valid)
+    assert_same_rows(stored(spark, tmp_path / ingest.LOADED, "record_id"), valid)
 
 
 def test_dumps_are_loaded_and_their_damage_quarantined(spark, tmp_path):
@@ -85,7 +98,7 @@ def test_dumps_are_loaded_and_their_damage_quarantined(spark, tmp_path):
         ("one.txt", "Alpha", "7", ["A", "B"]),
         ("one.txt", "Beta", "7", []),
     ]
-    assert stored(spark, tmp_path / "quarantine", "*") == [("one.txt", "REVISION 1 2")]
+    assert stored(spark, tmp_path / ingest.QUARANTINED, "file_name", "record_text") == [("one.txt", "REVISION 1 2")]
 
 
 def test_every_ranking_line_is_loaded_or_quarantined(spark, awkward_dir, tmp_path):
@@ -126,6 +139,14 @@ def test_merging_a_log_into_its_own_result_changes_no_value(spark, awkward_dir,
     assert_same_rows(stored(spark, tmp_path / "quarantine", "record_id"), select(awkward_dir, unusable))
 
 
+def test_a_later_merge_writes_only_its_changes(spark, small_dir, tmp_path):
+    merged = merge.run_merge(read_revisions(spark, small_dir), log_of(spark), str(tmp_path))
+    before = set(tmp_path.glob("revisions/rows-*"))
+    merge.run_merge(merged, log_of(spark, record(revision_id=10**15)), str(tmp_path))
+    (added,) = set(tmp_path.glob("revisions/rows-*")) - before
+    assert stored(spark, added, "revision_id", "status") == [(10**15, "inserted")]
+
+
 def test_a_stopped_merge_leaves_the_old_table_and_a_rerun_completes_it(spark, tmp_path, monkeypatch):
     old = merge.run_merge(history_of(spark, {"editor": "Ann"}), log_of(spark), str(tmp_path))
     correction = log_of(spark, record(editor="Bob"))
@@ -150,7 +171,15 @@ def test_running_totals_resume_after_a_stop_and_ignore_finished_batches(spark, a
 def test_an_old_batch_that_comes_late_is_still_added(spark, tmp_path):
     for received_at in (datetime(2015, 1, 1), datetime(2014, 1, 1), datetime(2015, 3, 31)):
         totals = incremental.update_edit_totals(log_of(spark, record(), received_at=received_at), str(tmp_path))
-    assert rows_of(totals.select("name", "n_edits", "n_batches")) == [("Alpha", 2, 2), ("Ann", 2, 2)]
+    assert rows_of(totals.select("name", "n_edits", "n_batches")) == [("Alpha", 3, 2), ("Ann", 3, 2)]
+
+
+@pytest.mark.parametrize("second_run", ["true", "received_at >= '2014-08-15'"], ids=["whole_log", "only_the_rest"])
+def test_a_log_cut_in_mid_quarter_gives_the_totals_of_one_run(spark, small_dir, tmp_path, second_run):
+    log = read_log(spark, small_dir)
+    for offered in ("received_at < '2014-08-01'", "received_at < '2014-08-15'", second_run):
+        totals = incremental.update_edit_totals(log.where(offered), str(tmp_path))
+    assert_matches_sql(totals, statement("plans", "incremental_edit_counts"), small_dir)
 
 
 def test_a_backfill_keeps_other_days_and_a_second_changes_nothing(spark, small_dir, tmp_path):
@@ -177,3 +206,15 @@ def test_extracts_are_logs_again_and_replace_earlier_ones(spark, tmp_path):
     extracts.extract_topic(log_of(spark, political["registered"]), str(tmp_path))
     assert not (tmp_path / "logs" / "editor_kind=anonymous").exists()
     assert (tmp_path / "notes.txt").exists()
+
+
+def test_exported_dumps_read_back_by_year_and_replace_earlier_ones(spark, tmp_path):
+    exports.export_history(history_of(spark, {"edited_at": datetime(2001, 1, 1)}), str(tmp_path))
+    history = history_of(spark, {"categories": ["A", None, "", "A"]}, {"edited_at": None}, {"title": "Two words"})
+    exports.export_history(history.union(history), str(tmp_path))
+    dumps = {
+        folder.name: rows_of(parse_edits(read_records(spark, str(folder)), "revision_id", "edited_at", "categories"))
+        for folder in tmp_path.glob("dumps/year=*")
+    }
+    assert dumps == {"year=2012": [(1, datetime(2012, 6, 1, 12, 1), ["A", "A"])], "year=undated": [(2, None, [])]}
+    assert stored(spark, tmp_path / "quarantine", "revision_id", "title") == [(3, "Two words")]
