@@ -50,7 +50,8 @@ def test_typed_parts_become_ordered_placeholders(spark):
 def test_missing_and_senseless_parts(spark):
     parts = [None, {"type": "video"}, {"type": "image", "width": -99, "height": -99}]
     parts += [{"type": "audio", "seconds": seconds} for seconds in (float("nan"), float("inf"))]
-    row = chat.format_conversations(frame(spark, TYPED, [(1, 0, None, None), (1, 1, "a", []), (1, 2, "b", parts)])).first()
+    turns = frame(spark, TYPED, [(1, 0, None, None), (1, 1, "a", []), (1, 2, "b", parts)])
+    row = chat.format_conversations(turns).first()
     assert row.text.startswith("<turn><content></turn>\n<turn>a<content></turn>\n<turn>b<content>\n<attachment:1>\n")
     assert [attachment.n_tokens for attachment in row.attachments] == [1, 1, 1, 1]
 
@@ -69,7 +70,8 @@ def test_any_text_and_role_reads_back_through_ties_nulls_and_segments(spark):
     rows += [*rows[:50], (77, 0, "assistant", "<" + "\\" * 200_000 + "turn>")]
     expected = []
     for conv_id in {row[0] for row in rows}:
-        turns = sorted((turn is None, turn or 0, role or "", text or "") for c, turn, role, text in rows if c == conv_id)
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        turns = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in own)
         trained = "".join(text for *_, role, text in turns if role == "assistant")
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         expected.append((conv_id, len(turns), digest(whole), len(trained), digest(trained)))

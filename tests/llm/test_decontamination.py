@@ -23,9 +23,8 @@ def overlaps(text, item):
     for place, word in enumerate(text):
         for at in places.get(word, ()):
             equal_by_shift.setdefault(place - at, []).append(place)
-    return len(item) >= 7 and any(
-        last - first < needed + 3 for equal in equal_by_shift.values() for first, last in zip(equal, equal[needed - 1 :])
-    )
+    spans = [last - first for equal in equal_by_shift.values() for first, last in zip(equal, equal[needed - 1 :])]
+    return len(item) >= 7 and any(span < needed + 3 for span in spans)
 
 
 def benchmark_of(spark, items):
@@ -63,11 +62,13 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 
 def test_the_sample_corpus_is_contaminated_just_where_it_quotes_an_item(spark, medium_dir):
-    items = [f" {' '.join(plain(row.text))} " for row in read_table(spark, medium_dir, "benchmark").collect()]
-    texts = {row.doc_id: f" {' '.join(plain(row.text))} " for row in read_table(spark, medium_dir, "documents").collect()}
+    items, texts = (
+        {row[0]: f" {' '.join(plain(row.text))} " for row in read_table(spark, medium_dir, name).collect()}
+        for name in ("benchmark", "documents")
+    )
     found = dict(benchmark_overlaps(spark, medium_dir).select("doc_id", "contaminated").collect())
     assert any(found.values())
-    assert found == {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
+    assert found == {doc_id: any(item in text for item in items.values()) for doc_id, text in texts.items()}
 
 
 def test_no_documents_or_no_items(spark):

@@ -14,7 +14,8 @@ from tests.llm.corpus import docs_of, edited, odd_rows, prose
 
 def test_every_template_is_found_as_a_comment_inside_other_text(spark):
     rng, templates = random.Random(1), default_templates()
-    comments = [textwrap.indent(textwrap.fill(template.text.upper(), 30, break_long_words=False), " * ") for template in templates]
+    wrapper = textwrap.TextWrapper(30, subsequent_indent=" * ", break_long_words=False)
+    comments = [wrapper.fill(template.text.upper()) for template in templates]
     rows = [(number, f"{prose(rng, 300)} {comment} {prose(rng, 300)}") for number, comment in enumerate(comments)]
     found = scan_licenses(docs_of(spark, rows)).selectExpr("doc_id", "licenses", "dice", "matches[0].first_word")
     assert_same_rows(rows_of(found), [(n, [template.license], 1.0, 300) for n, template in enumerate(templates)])

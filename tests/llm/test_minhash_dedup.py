@@ -48,7 +48,8 @@ def test_one_row_of_each_class_stays_even_of_a_very_large_one(spark):
 def test_half_keys_agree_as_often_and_as_independently_as_theory_says():
     n_pairs, banding = 20_000, Banding()
     elements = np.random.default_rng(3).integers(2**64, size=(n_pairs, 50), dtype=np.uint64)
-    a, b = (half_keys(Ragged.of_sizes(part.ravel(), [40] * n_pairs), banding) for part in (elements[:, :40], elements[:, 10:]))
+    sets = [Ragged.of_sizes(part.ravel(), [40] * n_pairs) for part in (elements[:, :40], elements[:, 10:])]
+    a, b = (half_keys(side, banding) for side in sets)
     assert (a == b).mean() == pytest.approx(0.6**4, rel=0.02)
     assert ((a == b).sum(axis=1) < 2).mean() == pytest.approx(banding.miss_probability(0.6), rel=0.06)
     assert banding.miss_probability(0.8) < 1e-4

@@ -38,7 +38,7 @@ def test_each_stage_removes_what_is_planted_for_it(spark, medium_dir):
     assert survivors == [[1, 3, 4, 5, 6], [1, 3, 5, 6], [1, 3, 6], [1, 3]]
 
     expected = {1: texts[1], 3: in_lines(third, 40)}
-    assert {(row.doc_id, row.text, row.n_chars) for row in docs.collect()} == {(n, t, len(t)) for n, t in expected.items()}
+    assert dict(docs.where("n_chars = length(text)").select("doc_id", "text").collect()) == expected
     tokens = dict(corpus_pipeline.tokenize(spark, docs, medium_dir).select("doc_id", "ids").collect())
     assert tokens == {n: word_tokenizer().encode(text, add_special_tokens=False).ids for n, text in expected.items()}
 

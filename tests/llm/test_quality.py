@@ -75,7 +75,8 @@ def test_odd_rows_and_labels(spark, by_keyword):
     rows = odd_rows(random.Random(2))
     labels = [(None, 1, 1), (9001, 0, None), (9005, 1, 0), (9005, 0, 0), (9006, 1, 0), (9009, None, None), (5, 1, 1)]
     docs = docs_of(spark, rows)
-    scores = score_quality(docs, train_quality_model(docs, frame(spark, SCHEMAS["labels"], labels)), *no_site()).collect()
+    model = train_quality_model(docs, frame(spark, SCHEMAS["labels"], labels))
+    scores = score_quality(docs, model, *no_site()).collect()
     assert len(scores) == len(rows) and all(0 <= row.quality <= 1 and row.toxic < 0.5 for row in scores)
 
     good = [(doc_id, f"{text} good") for doc_id, text in rows if words_of(text)]
