@@ -1,5 +1,6 @@
 """Creating a Spark session, and small helpers for working with one."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +27,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For each setting that blocks are overriding: the value from before the first of them, then theirs.
+_OVERRIDES: dict[tuple[SparkSession, str], list[str | None]] = {}
+_OVERRIDING = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without ``master``, ``spark-submit`` decides where it runs."""
@@ -45,18 +50,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, then put back what was there."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+    """Apply settings for the length of a block, then put back what was there, even if threads overlap."""
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        with _OVERRIDING:
+            for name, value in settings.items():
+                _OVERRIDES.setdefault((spark, name), [spark.conf.get(name, None)]).append(value)
+            for name, value in settings.items():
+                spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _OVERRIDING:
+            for name, value in settings.items():
+                values = _OVERRIDES[spark, name]
+                del values[values.index(value, 1)]
+                if values[-1] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, values[-1])
+                if len(values) == 1:
+                    del _OVERRIDES[spark, name]
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

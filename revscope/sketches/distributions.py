@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from revscope.functions.times import year_of
 from revscope.operators.edits import credit_edits, parse_edits
-from revscope.operators.frames import stack_kinds
 from revscope.operators.revisions import timed_revisions
 from revscope.workspace import materialize
 

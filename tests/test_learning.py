@@ -164,8 +164,11 @@ def test_the_chance_of_returning_depends_on_the_first_week_alone(spark, medium_d
     revisions = read_revisions(spark, medium_dir)
     began = F.min("edited_at").over(Window.partitionBy("editor"))
     is_later = (F.year(began) >= 2013) & (F.col("edited_at") >= began + F.expr("INTERVAL 7 DAYS"))
-    first_weeks = revisions.withColumn("is_later", is_later).where("NOT is_later OR editor LIKE 'ip:%'").drop("is_later")
-    real, imagined = ({row[0]: row[3] for row in rows_of(predictions.newcomer_returns(h))} for h in (revisions, first_weeks))
+    first_weeks = revisions.withColumn("is_later", is_later).where("NOT is_later OR editor LIKE 'ip:%'")
+    real, imagined = (
+        {row[0]: row[3] for row in rows_of(predictions.newcomer_returns(history))}
+        for history in (revisions, first_weeks)
+    )
     assert len(imagined) > 20 and imagined == pytest.approx({editor: real[editor] for editor in imagined}, abs=1e-6)
 
 
@@ -210,7 +213,10 @@ def test_the_forecast_beats_repeating_the_last_week(spark, request, data):
 def test_the_forecast_ignores_the_held_out_days(spark):
     days = [{"edited_at": time.to_pydatetime()} for time in pd.date_range("2013-01-01", periods=100)]
     history = [*days, *days[:72:3]]
-    calm, busy = (sorted(rows_of(forecast.forecast_daily_edits(history_of(spark, *h)))) for h in (history, history + days[72:] * 5))
+    calm, busy = (
+        sorted(rows_of(forecast.forecast_daily_edits(history_of(spark, *edits))))
+        for edits in (history, history + days[72:] * 5)
+    )
     assert [row[1] for row in busy] == [6] * 28
     assert [row[3] for row in busy] == pytest.approx([row[3] for row in calm])
 

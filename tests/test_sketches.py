@@ -99,6 +99,7 @@ def test_heavy_hitters_are_found_among_a_flood_of_rare_categories(spark):
 
 def test_heavy_hitters_take_a_thousand_categories_per_edit(spark):
     names = "array_join(transform(sequence(1, 1000), n -> concat('c', if(n <= 3, 0, id % 1500), '_', n)), ' ')"
-    records = spark.range(3000, numPartitions=2).selectExpr(f"concat('R 1 1 t junk e\nCATEGORY ', {names}) AS record_text")
+    text = f"concat('R 1 1 t junk e\nCATEGORY ', {names})"
+    records = spark.range(3000, numPartitions=2).select(F.expr(text).alias("record_text"))
     found = distributions.heavy_hitters(records).where("kind = 'category'")
     assert rows_of(found) == [("category", f"c0_{number}", 3000, 3000) for number in (1, 2, 3)]

@@ -1,5 +1,6 @@
 """Intermediate results go to the shared folder, so that nothing depends on one executor staying alive."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,6 +10,7 @@ import pytest
 from revscope import workspace
 from revscope.graph.edges import EdgeList
 from revscope.graph.queries import article_pagerank
+from revscope.session import session_settings
 from revscope.statements import statement
 from tests.compare import assert_matches_sql
 
@@ -42,6 +44,17 @@ def test_a_job_removes_its_steps_and_leaves_its_result(spark):
     assert result.first()[0] == 3
 
 
+def test_settings_are_put_back_when_blocks_end_out_of_order(spark):
+    name = "spark.revscope.example"
+    first, second = (session_settings(spark, {name: value}) for value in "ab")
+    with ExitStack() as first_block, ExitStack() as second_block:
+        first_block.enter_context(first)
+        second_block.enter_context(second)
+        first_block.close()
+        assert spark.conf.get(name) == "b"
+    assert spark.conf.get(name, None) is None
+
+
 def test_an_iteration_survives_losing_its_cache(spark, small_dir, monkeypatch):
     send = EdgeList.send
 
