@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revscope.llm.blocks import PACKED, Columns, count_groups, map_blocks, map_groups, pack
-from revscope.llm.documents import KEY_FIELDS, KEY_TYPE, keyed_texts, keys_of, new_records, once, with_findings
+from revscope.llm.documents import KEY_FIELDS, KEY_TYPE, attach, keyed_texts, keys_of, new_records, once, with_findings
 from revscope.llm.jaccard import Numbers, Threshold, bitmap_distance, parity_bitmaps, verified
 from revscope.llm.ragged import Ragged, changes, runs
 from revscope.llm.words import folded_words, mix
-from revscope.operators.joins import join_summary, tiled_join
+from revscope.operators.joins import tiled_join
 from revscope.workspace import Steps
 
 # Words are counted in 2**24 hashed slots, which bounds the broadcast order at 16 MB. Any order is exact.
@@ -60,7 +60,7 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, group_entries
     same answer. Texts are read whole, no rows give no rows, and other columns are ignored.
     ``group_entries`` sizes a task's memory and never changes a result.
     """
-    found = keyed_texts(docs).join(_later_matches(docs, Threshold(similarity), group_entries), "key", "left")
+    found = attach(keyed_texts(docs), _later_matches(docs, Threshold(similarity), group_entries), "left")
     text, removed = F.col("text"), F.coalesce("removed", F.array())
     n_line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return found.select(
@@ -279,7 +279,7 @@ def _word_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     def chosen(lines: Column) -> Column:
         return F.transform("numbers", lambda number: F.struct(number.alias("number"), lines[number].alias("text")))
 
-    lines = join_summary(texts, wanted, "key").select("key", F.inline(once(F.split("text", "\n"), chosen)))
+    lines = attach(texts, wanted).select("key", F.inline(once(F.split("text", "\n"), chosen)))
     folded = F.translate("text", string.ascii_uppercase + "\t\v\f\r", string.ascii_lowercase + "    ")
     words = F.array_distinct(F.array_remove(F.split(folded, " "), ""))
     return lines.distinct().select(F.struct("key", "number").alias("line"), words.alias("words"))
