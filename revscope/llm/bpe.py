@@ -5,22 +5,29 @@ to the positions where it stands. The commonest words, which are the hot keys of
 part of the table of bounded size that is broadcast. All others are joined by a shuffle.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from revscope.llm.blocks import Columns, map_blocks
-from revscope.llm.documents import KEY, keyed_texts
+from revscope.llm.documents import KEY, attach, keyed_texts
 from revscope.llm.ragged import Ragged
 from revscope.workspace import Steps
 
-# With ``max_broadcast_words``, this bounds what is broadcast.
+# Together these bound what is broadcast.
+MAX_BROADCAST_WORDS = 2**20
 _MAX_BROADCAST_WORD_BYTES = 32
 
+_ENCODED = "doc_id bigint, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
+
 _TEXT_BLOCK_BYTES = 10 * 2**20
 _WORDS_PER_CALL = 1024
 
@@ -40,13 +47,51 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, max_broadcast_words: int = 2**20) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: Tokenizer, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
     """``(doc_id, ids)`` for each row of ``(doc_id, text)``, as the tokenizer encodes the whole text.
 
     No special tokens are added. A null or empty text has no ids. Rows with null or repeated ids are
     each encoded as they are, no rows give no rows, and other columns are ignored.
     ``max_broadcast_words`` chooses between the two joins and never changes a result.
     """
+    numbered, interleave = _joined_words(docs, tokenizer, max_broadcast_words)
+
+    def assemble(block: pa.RecordBatch) -> Columns:
+        return {"doc_id": block["doc_id"], "ids": interleave(block)}
+
+    return map_blocks(numbered, assemble, _ENCODED)
+
+
+def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``(doc_id, ids, text)`` for each row of ``(doc_id, ids)``, as the tokenizer decodes, with special tokens.
+
+    Null and unknown ids find no piece and are skipped, and null ``ids`` are none.
+    """
+    join_pieces = _piece_join(encoded.sparkSession, tokenizer)
+
+    def spell(block: pa.RecordBatch) -> Columns:
+        return {"doc_id": block["doc_id"], "ids": block["ids"], "text": join_pieces(block["ids"])}
+
+    rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
+    return map_blocks(rows, spell, _DECODED)
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
+    """``decode(encode(docs))``, with one Python worker per task instead of two."""
+    numbered, interleave = _joined_words(docs, tokenizer, max_broadcast_words)
+    join_pieces = _piece_join(docs.sparkSession, tokenizer)
+
+    def assemble_and_spell(block: pa.RecordBatch) -> Columns:
+        ids = interleave(block)
+        return {"doc_id": block["doc_id"], "ids": ids, "text": join_pieces(ids)}
+
+    return map_blocks(numbered, assemble_and_spell, _DECODED, block_bytes=2**20)
+
+
+def _joined_words(
+    docs: DataFrame, tokenizer: Tokenizer, max_broadcast_words: int
+) -> tuple[DataFrame, Callable[[pa.RecordBatch], pa.ListArray]]:
+    """Each document beside the ids of its rare words, and the function that gives a block of them all their ids."""
     spark, texts = docs.sparkSession, keyed_texts(docs)
     with Steps(spark, "bpe") as steps:
         table = steps.store(_word_table(texts, tokenizer))
@@ -59,30 +104,27 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, max_broadcast_words: int = 2**
             .agg(in_order.alias("ids"))
             .select("key", F.flatten("ids").alias("rare_ids"), F.transform("ids", F.size).alias("rare_sizes"))
         )
-    return _assemble(_word_numbers(texts, common).join(rare, "key", "left").drop("key"), common)
+    return attach(_word_numbers(texts, common), rare, "left").drop("key"), partial(_interleave, common)
 
 
-def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``(doc_id, ids, text)`` for each row of ``(doc_id, ids)``, as the tokenizer decodes, with special tokens.
+def _piece_join(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[pa.ListArray], pa.Array]:
+    """The function that joins lists of ids to the table of pieces, and puts the pieces together.
 
-    The table of pieces is bounded by the vocabulary and indexed by id, so it is broadcast and joined
-    inside each task. Null and unknown ids find no piece and are skipped, and null ``ids`` are none.
+    That table is bounded by the vocabulary and indexed by id, so it is broadcast and joined inside each task.
     """
     n_ids = max(tokenizer.get_vocab().values()) + 1
-    pieces = pa.array([tokenizer.id_to_token(number) for number in range(n_ids)], pa.string())
-    shared_pieces, decoder = encoded.sparkSession.sparkContext.broadcast(pieces), tokenizer.decoder
+    pieces = spark.sparkContext.broadcast(pa.array(map(tokenizer.id_to_token, range(n_ids)), pa.string()))
+    decoder = tokenizer.decoder
 
-    def join_pieces(block: pa.RecordBatch) -> Columns:
-        ids = block["ids"].flatten().fill_null(-1).to_numpy()
-        found = shared_pieces.value.take(pa.array(ids, mask=(ids < 0) | (ids >= n_ids)))
-        rows = Ragged.of_sizes(ids, block["ids"].value_lengths().fill_null(0).to_numpy())
+    def join(id_lists: pa.ListArray) -> pa.Array:
+        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        found = pieces.value.take(pa.array(ids, mask=(ids < 0) | (ids >= n_ids)))
+        rows = Ragged.of_sizes(ids, id_lists.value_lengths().fill_null(0).to_numpy())
         offsets = rows.where(found.is_valid().to_numpy(zero_copy_only=False)).offsets
         lists = pa.ListArray.from_arrays(offsets.astype(np.int32), found.drop_null())
-        texts = pa.array(map(decoder.decode, lists.to_pylist()), pa.string()) if decoder else pc.binary_join(lists, " ")
-        return {"doc_id": block["doc_id"], "ids": block["ids"], "text": texts}
+        return pa.array(map(decoder.decode, lists.to_pylist()), pa.string()) if decoder else pc.binary_join(lists, " ")
 
-    rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
-    return map_blocks(rows, join_pieces, "doc_id bigint, ids array<int>, text string")
+    return join
 
 
 def _split(texts: pa.Array) -> pa.ListArray:
@@ -159,18 +201,14 @@ def _word_numbers(texts: DataFrame, common: Broadcast) -> DataFrame:
     return map_blocks(texts, number, f"{KEY}, doc_id bigint, numbers array<int>", _TEXT_BLOCK_BYTES)
 
 
-def _assemble(numbered: DataFrame, common: Broadcast) -> DataFrame:
-    """Put the ids of common and rare words in the order of their positions."""
-
-    def interleave(block: pa.RecordBatch) -> Columns:
-        numbers = Ragged.from_arrow(block["numbers"])
-        is_rare = numbers.values < 0
-        known = Ragged.from_arrow(common.value["ids"].take(numbers.values[~is_rare]).combine_chunks())
-        sizes = np.empty(len(is_rare), np.int64)
-        sizes[~is_rare], sizes[is_rare] = known.sizes, block["rare_sizes"].flatten().to_numpy()
-        from_rare = np.repeat(is_rare, sizes)
-        ids = np.empty(len(from_rare), np.int32)
-        ids[~from_rare], ids[from_rare] = known.values, block["rare_ids"].flatten().to_numpy()
-        return {"doc_id": block["doc_id"], "ids": Ragged.of_sizes(ids, numbers.reduce(np.add, sizes)).to_arrow()}
-
-    return map_blocks(numbered, interleave, "doc_id bigint, ids array<int>")
+def _interleave(common: Broadcast, block: pa.RecordBatch) -> pa.ListArray:
+    """The ids of each document's common and rare words, in the order of their positions."""
+    numbers = Ragged.from_arrow(block["numbers"])
+    is_rare = numbers.values < 0
+    known = Ragged.from_arrow(common.value["ids"].take(numbers.values[~is_rare]).combine_chunks())
+    sizes = np.empty(len(is_rare), np.int64)
+    sizes[~is_rare], sizes[is_rare] = known.sizes, block["rare_sizes"].flatten().to_numpy()
+    from_rare = np.repeat(is_rare, sizes)
+    ids = np.empty(len(from_rare), np.int32)
+    ids[~from_rare], ids[from_rare] = known.values, block["rare_ids"].flatten().to_numpy()
+    return Ragged.of_sizes(ids, numbers.reduce(np.add, sizes)).to_arrow()

@@ -61,8 +61,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For every document, its number of tokens, and digests of their ids and of the text they decode to."""
-    tokenizer = word_tokenizer(tokenizer_dir)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), word_tokenizer(tokenizer_dir)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
