@@ -1,6 +1,7 @@
 """Repeated passages from a suffix tree that is built in prefix partitions (Mansour et al., 2011).
 
-1. Suffixes that provably branch off above the window's depth are left out of the tree.
+1. Suffixes that provably branch off above the window's depth are left out of the tree, and a
+   string that occurs many times goes in once, with leaves that count double.
 2. Prefixes are lengthened until each leads to a subtree that fits in memory.
 3. The subtrees are dealt into groups, and each is built as its sorted leaves and their branching depths.
 4. The leaves under the internal nodes at the window's depth are chained into maximal repeats.
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revscope.llm.blocks import PACKED, Columns, count_groups, map_blocks, map_groups, pack
-from revscope.llm.documents import KEY, KEY_FIELDS, attach, keyed_texts, keys_of, new_records, once
+from revscope.llm.documents import KEY, attach, keyed_texts, once
 from revscope.llm.ragged import Ragged, among, runs
 from revscope.llm.words import exact_words, mix, sequence_hashes, window_starts
 from revscope.operators.joins import join_summary
@@ -28,7 +29,7 @@ from revscope.workspace import Steps
 _MAX_SPLIT_PREFIXES = 2**22
 
 # A word of 8 bytes grows into a suffix of about 60, so these blocks are smaller than usual.
-_STRETCH_BLOCK_BYTES = 2**20
+_STRING_BLOCK_BYTES = 2**20
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = 200_000) -> DataFrame:
@@ -49,9 +50,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = 200_
     with Steps(docs.sparkSession, "substring-dedup") as steps:
         candidates = steps.store(_candidates(steps.store(_anchors(texts, window))))
         stretches = steps.store(_stretches(attach(texts, candidates), window))
-        leaves = _deep_leaves(stretches, window, group_suffixes)
-        starts = F.sort_array(F.flatten(F.collect_set("starts")))
-        repeats = steps.keep(leaves.groupBy("key").agg(_maximal_spans(starts, window).alias("repeats")))
+        strings = steps.store(_distinct_strings(stretches))
+        leaves = steps.store(_deep_leaves(strings.select("string", "is_double", "words"), window, group_suffixes))
+        repeats = steps.keep(_repeats(leaves, strings, stretches, window))
     return _cut_out(attach(texts, repeats, "left"))
 
 
@@ -95,7 +96,7 @@ def _candidates(anchors: DataFrame) -> DataFrame:
 
 
 def _stretches(texts: DataFrame, window: int) -> DataFrame:
-    """``(key, first, words)`` for each unbroken sequence of candidate windows: the strings of the tree."""
+    """``(key, first, words, digest)`` for each unbroken sequence of candidate windows."""
 
     def cut(block: pa.RecordBatch) -> Columns:
         words, candidates = exact_words(block["text"]), block["candidates"].flatten()
@@ -110,19 +111,26 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
             "words": words.slices(words.offsets[rows[heads]] + firsts[heads], lengths).to_arrow(),
         }
 
-    return map_blocks(texts.select("key", "text", "candidates"), cut, f"{KEY}, first int, words array<bigint>")
+    stretches = map_blocks(texts.select("key", "text", "candidates"), cut, f"{KEY}, first int, words array<bigint>")
+    return stretches.withColumn("digest", F.array(*[F.xxhash64(F.lit(half), "words") for half in (0, 1)]))
+
+
+def _distinct_strings(stretches: DataFrame) -> DataFrame:
+    distinct = stretches.groupBy("digest", "words").agg((F.count("*") > 1).alias("is_double"))
+    return distinct.withColumn("string", F.monotonically_increasing_id())
 
 
 def _suffix_type(window: int) -> np.dtype:
-    return np.dtype([*KEY_FIELDS, ("start", "<i4"), ("path", "u1", window + 8)])
+    return np.dtype([("string", "<i8"), ("start", "<i4"), ("is_double", "?"), ("path", "u1", window + 8)])
 
 
-def _suffixes(stretches: pa.RecordBatch, window: int) -> np.ndarray:
-    words = Ragged.from_arrow(stretches["words"])
+def _suffixes(strings: pa.RecordBatch, window: int) -> np.ndarray:
+    words = Ragged.from_arrow(strings["words"])
     starts = window_starts(words, window)
-    rows = starts.owners()
-    suffixes = new_records(_suffix_type(window), stretches["key"], rows)
-    suffixes["start"] = stretches["first"].to_numpy()[rows] + starts.positions()
+    suffixes = np.empty(len(starts.values), _suffix_type(window))
+    for name in ("string", "is_double"):
+        suffixes[name] = np.repeat(strings[name].to_numpy(zero_copy_only=False), starts.sizes)
+    suffixes["start"] = starts.positions()
     letters = np.lib.stride_tricks.sliding_window_view(words.values.astype(np.uint8), window)
     endings = mix(sequence_hashes(mix(words.values), range(window))[starts.values])
     suffixes["path"] = np.hstack([letters[starts.values], endings[:, None].view(np.uint8)])
@@ -146,11 +154,14 @@ def _n_prefix_lengths(window: int) -> int:
     return math.ceil(math.log2(window + 8)) + 1
 
 
-def _split_prefixes(stretches: DataFrame, window: int, most_leaves: int) -> list[np.ndarray]:
-    """For each length in turn, the sorted hashes of the prefixes that lead to over ``most_leaves`` suffixes."""
+def _split_prefixes(strings: DataFrame, window: int, most_leaves: int, n_suffixes: int) -> list[np.ndarray]:
+    """For each length in turn, the sorted hashes of prefixes that lead to over ``most_leaves`` suffixes.
+
+    Those that lead to half as many again are sure to be among them.
+    """
     split: list[np.ndarray] = []
-    while len(split) < _n_prefix_lengths(window):
-        counts = _count_prefixes(stretches, window, split)
+    while len(split) < _n_prefix_lengths(window) and n_suffixes > most_leaves:
+        counts = _count_prefixes(strings, window, split, min_share=most_leaves / 2 / n_suffixes)
         too_large = counts.where(F.col("n") > most_leaves).toArrow()["prefix"].to_numpy()
         if not len(too_large):
             break
@@ -158,24 +169,27 @@ def _split_prefixes(stretches: DataFrame, window: int, most_leaves: int) -> list
     return split
 
 
-def _count_prefixes(stretches: DataFrame, window: int, split: list[np.ndarray]) -> DataFrame:
-    shared_split = stretches.sparkSession.sparkContext.broadcast(split)
+def _count_prefixes(strings: DataFrame, window: int, split: list[np.ndarray], min_share: float) -> DataFrame:
+    """``(prefix, n)`` for the next length. A block keeps its small counts to itself, so ``n`` may be a little low."""
+    shared_split = strings.sparkSession.sparkContext.broadcast(split)
 
     def count(block: pa.RecordBatch) -> Columns:
         hashes, deepest = _prefixes(_suffixes(block, window)["path"], shared_split.value)
-        return dict(zip(("prefix", "n"), np.unique(hashes[deepest], return_counts=True)))
+        prefixes, counts = np.unique(hashes[deepest], return_counts=True)
+        is_notable = counts > min_share * len(hashes)
+        return {"prefix": prefixes[is_notable], "n": counts[is_notable]}
 
-    counts = map_blocks(stretches, count, "prefix bigint, n bigint", _STRETCH_BLOCK_BYTES)
+    counts = map_blocks(strings, count, "prefix bigint, n bigint", _STRING_BLOCK_BYTES)
     return counts.groupBy("prefix").agg(F.sum("n").alias("n"))
 
 
-def _deep_leaves(stretches: DataFrame, window: int, group_suffixes: int) -> DataFrame:
-    """``(key, starts)`` for the suffixes that hang under an internal node at the window's depth."""
-    spark = stretches.sparkSession
-    n_suffixes = stretches.agg(F.sum(F.size("words") - window + 1)).first()[0] or 0
+def _deep_leaves(strings: DataFrame, window: int, group_suffixes: int) -> DataFrame:
+    """``(string, starts)`` for the suffixes that hang under an internal node at the window's depth."""
+    spark = strings.sparkSession
+    n_suffixes = strings.agg(F.sum(F.size("words") - window + 1)).first()[0] or 0
     n_groups = count_groups(spark, n_suffixes, group_suffixes)
     most_leaves = max(math.ceil(n_suffixes / min(n_groups, _MAX_SPLIT_PREFIXES)), group_suffixes // 16, 1)
-    split = spark.sparkContext.broadcast(_split_prefixes(stretches, window, most_leaves))
+    split = spark.sparkContext.broadcast(_split_prefixes(strings, window, most_leaves, n_suffixes))
 
     def in_huge_nodes(deepest: np.ndarray) -> np.ndarray:
         # A path that is still too common at its full length is a deep node already. Its leaves need not meet.
@@ -185,23 +199,22 @@ def _deep_leaves(stretches: DataFrame, window: int, group_suffixes: int) -> Data
         suffixes = _suffixes(block, window)
         hashes, deepest = _prefixes(suffixes["path"], split.value)
         spread = in_huge_nodes(deepest)
-        hashes[spread] = mix(suffixes["id"][spread]) + (spread // window).astype(np.uint64)
+        hashes[spread] = mix(suffixes["string"][spread]) + (spread // window).astype(np.uint64)
         return pack(suffixes, hashes % n_groups)
 
     def search(suffixes: np.ndarray) -> Columns:
         order, depths = _subtree(suffixes["path"])
         is_deep = depths == suffixes["path"].shape[1]
-        repeated = np.zeros(len(suffixes), bool)
+        repeated = suffixes["is_double"].copy()
         repeated[order[:-1][is_deep]] = repeated[order[1:][is_deep]] = True
         repeated[in_huge_nodes(_prefixes(suffixes["path"], split.value)[1])] = True
-        leaves = suffixes.compress(repeated)
-        leaves = leaves.take(np.lexsort((leaves["variant"], leaves["id"])))
-        firsts, sizes = runs(leaves["id"], leaves["variant"])
-        starts = Ragged.of_sizes(leaves["start"], sizes).sorted_sets()
-        return {"key": keys_of(leaves.take(firsts)), "starts": starts.to_arrow()}
+        leaves = np.flatnonzero(repeated)
+        leaves = leaves[np.argsort(suffixes["string"][leaves])]
+        firsts, sizes = runs(owners := suffixes["string"][leaves])
+        return {"string": owners[firsts], "starts": Ragged.of_sizes(suffixes["start"][leaves], sizes).to_arrow()}
 
-    groups = map_blocks(stretches, deal, PACKED, _STRETCH_BLOCK_BYTES)
-    return map_groups(groups, _suffix_type(window), search, f"{KEY}, starts array<int>")
+    groups = map_blocks(strings, deal, PACKED, _STRING_BLOCK_BYTES)
+    return map_groups(groups, _suffix_type(window), search, "string bigint, starts array<int>")
 
 
 def _subtree(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,6 +229,15 @@ def _subtree(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.where(differs.any(axis=1), differs.argmax(axis=1), paths.shape[1])
 
 
+def _repeats(leaves: DataFrame, strings: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
+    """``(key, repeats)``: the deep leaves of each string, placed wherever it occurs and chained."""
+    by_string = leaves.groupBy("string").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    by_digest = by_string.join(strings.select("string", "digest"), "string")
+    placed = join_summary(stretches.drop("words"), by_digest, "digest")
+    starts = F.sort_array(F.flatten(F.collect_set(F.transform("starts", lambda start: start + F.col("first")))))
+    return placed.groupBy("key").agg(_maximal_spans(starts, window).alias("repeats"))
+
+
 def _maximal_spans(sorted_starts: Column, window: int) -> Column:
     """Chain windows that overlap or touch into spans that cannot be extended either way."""
 
