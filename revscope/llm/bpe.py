@@ -96,8 +96,8 @@ def _joined_words(
     with Steps(spark, "bpe") as steps:
         table = steps.store(_word_table(texts, tokenizer))
         is_common = _is_common(table, max_broadcast_words)
-        common = spark.sparkContext.broadcast(table.where(is_common).select("word", "ids").toArrow().combine_chunks())
-        placed = _rare_words(texts, common).join(table.where(~is_common), "word")
+        common = spark.sparkContext.broadcast(_by_falling_count(table.where(is_common)))
+        placed = steps.store(_rare_words(texts, common).join(table.where(~is_common), "word").drop("word", "n"))
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare = steps.keep(
             placed.groupBy("key")
@@ -168,6 +168,10 @@ def _is_common(table: DataFrame, max_words: int) -> Column:
     return is_short & (F.col("n") > (too_rare or 0))
 
 
+def _by_falling_count(words: DataFrame) -> pa.Table:
+    return words.toArrow().sort_by([("n", "descending")]).drop_columns("n").combine_chunks()
+
+
 def _look_up(texts: pa.Array, common: pa.Table) -> tuple[pa.Array, Ragged]:
     """The words of the texts, and for each its row in the table of common words, or -1."""
     lists = _split(texts)
@@ -192,18 +196,30 @@ def _rare_words(texts: DataFrame, common: Broadcast) -> DataFrame:
 
 
 def _word_numbers(texts: DataFrame, common: Broadcast) -> DataFrame:
-    """Each text as rows of the table of common words, which is less to shuffle than the text."""
+    """Each text as compressed row numbers in the table of common words, which is far less to shuffle than text."""
 
     def number(block: pa.RecordBatch) -> Columns:
         _, numbers = _look_up(block["text"], common.value)
-        return {"key": block["key"], "doc_id": block["doc_id"], "numbers": numbers.to_arrow()}
+        packed = pa.array([_compress(numbers.row(row)) for row in range(len(block))], pa.binary())
+        return {"key": block["key"], "doc_id": block["doc_id"], "n_words": numbers.sizes, "numbers": packed}
+
+    return map_blocks(texts, number, f"{KEY}, doc_id bigint, n_words int, numbers binary", _TEXT_BLOCK_BYTES)
+
+
+def _compress(numbers: np.ndarray) -> bytes:
+    # Frequent words have small numbers, so bytes of equal significance compress well together.
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
 
-    return map_blocks(texts, number, f"{KEY}, doc_id bigint, numbers array<int>", _TEXT_BLOCK_BYTES)
+def _decompress(packed: bytes, n_numbers: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * n_numbers, "zstd", asbytes=True), np.uint8).reshape(4, n_numbers)
+    return np.frombuffer(planes.T.tobytes(), np.int32)
 
 
 def _interleave(common: Broadcast, block: pa.RecordBatch) -> pa.ListArray:
     """The ids of each document's common and rare words, in the order of their positions."""
-    numbers = Ragged.from_arrow(block["numbers"])
+    n_words = block["n_words"].to_pylist()
+    numbers = Ragged.of_sizes(np.concatenate([*map(_decompress, block["numbers"].to_pylist(), n_words)]), n_words)
     is_rare = numbers.values < 0
     known = Ragged.from_arrow(common.value["ids"].take(numbers.values[~is_rare]).combine_chunks())
     sizes = np.empty(len(is_rare), np.int64)
