@@ -23,7 +23,7 @@ _KINDS_OF_BYTES = np.array([[chr(byte) in kind for kind in _CHARACTER_KINDS] for
 # A cue word needs so many documents, a chi-squared that chance gives one word in 100,000, and so many
 # times the frequency in one class that it has in the other.
 _MIN_CUE_DOCS, _MIN_CUE_CHI_SQUARED, _MIN_CUE_LIFT = 3, 19.5, 8
-_RIDGE, _NEWTON_STEPS = 0.1, 50
+_RIDGE, _NEWTON_STEPS, _FIT_BLOCK_ROWS = 0.1, 50, 1024
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ def train_classifier(
         def describe(block: pa.RecordBatch) -> Columns:
             return {"features": _features(block["text"], plain_words(block["text"]), cues), "labels": block["labels"]}
 
-        table = map_blocks(examples, describe, "features array<double>, labels array<double>").toArrow()
+        table = map_blocks(examples, describe, "features array<float>, labels array<double>").toArrow()
     n_features = _features(blank := pa.array([""]), plain_words(blank), cues).shape[1]
     features, outcomes = (
         table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
@@ -97,7 +97,7 @@ def _features(texts: pa.Array, words: Ragged, cues: np.ndarray) -> np.ndarray:
             5 * (phrases.sorted_sets().sizes + 1) / (phrases.sizes + 1),
             has_cue,
         ]
-    )
+    ).astype(np.float32)
 
 
 def _cue_words(examples: DataFrame, n_targets: int, max_cues: int, steps: Steps) -> tuple[np.ndarray, np.ndarray]:
@@ -131,27 +131,37 @@ def _cue_words(examples: DataFrame, n_targets: int, max_cues: int, steps: Steps)
 def _fit_pooled(features: np.ndarray, outcomes: np.ndarray, leanings: np.ndarray) -> tuple[np.ndarray, float]:
     """Fit with one more weight that all cues of the target share, so that a rare cue borrows from the others."""
     pooling, is_known = np.pad(leanings, (features.shape[1] - len(leanings), 0)), ~np.isnan(outcomes)
-    weights, prior = _fit(np.column_stack([features, features @ pooling])[is_known], outcomes[is_known])
+    pooled = features @ pooling.astype(features.dtype)
+    weights, prior = _fit(np.column_stack([features, pooled])[is_known], outcomes[is_known])
     return weights[:-1] + weights[-1] * pooling, prior
 
 
 def _fit(features: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression by damped Newton steps, as weights on top of the log odds of the prior."""
+    """Ridge logistic regression by damped Newton steps, as weights on top of the log odds of the prior.
+
+    The features are centred in place, and widened to doubles only a block at a time.
+    """
     prior = (outcomes.sum() + 1) / (len(outcomes) + 2)
     weights = np.zeros(features.shape[1])
     if len(set(outcomes)) < 2:
         return weights, prior
     centre = np.append(0, features[:, 1:].mean(axis=0))
-    centred, offset = features - centre, np.log(prior / (1 - prior))
+    features -= centre
+    blocks = [slice(start, start + _FIT_BLOCK_ROWS) for start in range(0, len(features), _FIT_BLOCK_ROWS)]
+
+    def log_odds(trial: np.ndarray) -> np.ndarray:
+        return np.concatenate([features[rows] @ trial for rows in blocks]) + np.log(prior / (1 - prior))
 
     def loss(trial: np.ndarray) -> float:
-        logits = centred @ trial + offset
+        logits = log_odds(trial)
         return np.logaddexp(0, logits).sum() - outcomes @ logits + _RIDGE * trial @ trial / 2
 
     for _ in range(_NEWTON_STEPS):
-        predicted = np.exp(-np.logaddexp(0, -(centred @ weights) - offset))
-        curvature = (centred.T * (predicted * (1 - predicted))) @ centred + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, centred.T @ (outcomes - predicted) - _RIDGE * weights)
+        predicted = np.exp(-np.logaddexp(0, -log_odds(weights)))
+        errors, variances = outcomes - predicted, predicted * (1 - predicted)
+        slope = sum(errors[rows] @ features[rows] for rows in blocks) - _RIDGE * weights
+        curvature = sum((features[rows].T * variances[rows]) @ features[rows] for rows in blocks)
+        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
         while loss(weights + step) > loss(weights):
             step /= 2
         weights += step
