@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,20 @@ _GROUPS_PER_PARTITION = 4
 
 
 def map_blocks(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, block_bytes: int = BLOCK_BYTES
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
+    size_of: Callable[[pa.RecordBatch], int] = attrgetter("nbytes"),
 ) -> DataFrame:
-    """Turn each block of rows into columns. Only a block of a single row exceeds ``block_bytes``."""
+    """Turn each block of rows into columns. Only a block of a single row exceeds ``block_bytes``.
+
+    Compressed rows need a ``size_of`` that gives the bytes which they unpack to.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _blocks(batch, block_bytes):
+            for block in _blocks(batch, block_bytes, size_of):
                 yield _as_batch(work(block))
 
     return rows.mapInArrow(run, schema)
@@ -66,10 +74,12 @@ def as_arrow(values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], column)
 
 
-def _blocks(batch: pa.RecordBatch, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    if batch.num_rows > 1 and batch.nbytes > block_bytes:
-        yield from _blocks(batch[: batch.num_rows // 2], block_bytes)
-        yield from _blocks(batch[batch.num_rows // 2 :], block_bytes)
+def _blocks(
+    batch: pa.RecordBatch, block_bytes: int, size_of: Callable[[pa.RecordBatch], int]
+) -> Iterator[pa.RecordBatch]:
+    if batch.num_rows > 1 and size_of(batch) > block_bytes:
+        yield from _blocks(batch[: batch.num_rows // 2], block_bytes, size_of)
+        yield from _blocks(batch[batch.num_rows // 2 :], block_bytes, size_of)
     elif batch.num_rows:
         yield batch
 

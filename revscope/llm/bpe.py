@@ -29,6 +29,7 @@ _ENCODED = "doc_id bigint, ids array<int>"
 _DECODED = f"{_ENCODED}, text string"
 
 _TEXT_BLOCK_BYTES = 10 * 2**20
+_NUMBER_BLOCK_BYTES = 2**20
 _WORDS_PER_CALL = 1024
 
 
@@ -59,7 +60,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, max_broadcast_words: int = MAX
     def assemble(block: pa.RecordBatch) -> Columns:
         return {"doc_id": block["doc_id"], "ids": interleave(block)}
 
-    return map_blocks(numbered, assemble, _ENCODED)
+    return map_blocks(numbered, assemble, _ENCODED, _NUMBER_BLOCK_BYTES, _unpacked_bytes)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -85,7 +86,7 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer, max_broadcast_words: int =
         ids = interleave(block)
         return {"doc_id": block["doc_id"], "ids": ids, "text": join_pieces(ids)}
 
-    return map_blocks(numbered, assemble_and_spell, _DECODED, block_bytes=2**20)
+    return map_blocks(numbered, assemble_and_spell, _DECODED, _NUMBER_BLOCK_BYTES, _unpacked_bytes)
 
 
 def _joined_words(
@@ -122,7 +123,9 @@ def _piece_join(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[pa.ListA
         rows = Ragged.of_sizes(ids, id_lists.value_lengths().fill_null(0).to_numpy())
         offsets = rows.where(found.is_valid().to_numpy(zero_copy_only=False)).offsets
         lists = pa.ListArray.from_arrays(offsets.astype(np.int32), found.drop_null())
-        return pa.array(map(decoder.decode, lists.to_pylist()), pa.string()) if decoder else pc.binary_join(lists, " ")
+        if decoder is None:
+            return pc.binary_join(lists, " ")
+        return pa.array((decoder.decode(row.as_py()) for row in lists), pa.string())
 
     return join
 
@@ -216,6 +219,11 @@ def _decompress(packed: bytes, n_numbers: int) -> np.ndarray:
     return np.frombuffer(planes.T.tobytes(), np.int32)
 
 
+def _unpacked_bytes(block: pa.RecordBatch) -> int:
+    # A repetitive text compresses to almost nothing, however many words it has.
+    return block.nbytes + 4 * pc.sum(block["n_words"]).as_py()
+
+
 def _interleave(common: Broadcast, block: pa.RecordBatch) -> pa.ListArray:
     """The ids of each document's common and rare words, in the order of their positions."""
     n_words = block["n_words"].to_pylist()

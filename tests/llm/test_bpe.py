@@ -5,8 +5,10 @@ import os
 import random
 
 import pytest
+from tokenizers import decoders
 
 from revscope.llm import bpe
+from revscope.llm.blocks import map_blocks
 from revscope.llm.queries import token_digests, word_tokenizer
 from revscope.llm.tables import read_table
 from tests.compare import assert_same_rows, rows_of
@@ -49,6 +51,30 @@ def test_null_and_unknown_ids_find_no_piece(spark, tokenizer):
     assert rows_of(bpe.decode(encoded, tokenizer).drop("ids")) == [(1, ""), (2, tokenizer.decode([0, 1]))]
 
 
+@pytest.mark.parametrize("decoder", [decoders.ByteLevel(), decoders.BPEDecoder(), None], ids=["bytes", "ends", "none"])
+def test_any_ids_decode_as_the_tokenizer_decodes_them(spark, decoder):
+    rng, tokenizer = random.Random(4), word_tokenizer()
+    tokenizer.decoder = decoder
+    # The lowest ids are single bytes, so most of these lists are not valid UTF-8.
+    rows = [(number, rng.choices(range(600), k=number % 20)) for number in range(300)]
+    found = bpe.decode(frame(spark, "doc_id bigint, ids array<int>", rows), tokenizer)
+    assert_same_rows(rows_of(found), [(*row, tokenizer.decode(row[1], skip_special_tokens=False)) for row in rows])
+
+
+def test_repetitive_texts_are_unpacked_a_few_at_a_time(spark, tokenizer, monkeypatch):
+    def watched(rows, work, *options):
+        def checked(block):
+            columns = work(block)
+            assert "ids" not in columns or len(columns["ids"].flatten()) < 300_000
+            return columns
+
+        return map_blocks(rows.coalesce(1), checked, *options)
+
+    monkeypatch.setattr(bpe, "map_blocks", watched)
+    found = bpe.round_trip(docs_of(spark, [(number, "la " * 50_000) for number in range(20)]), tokenizer)
+    assert rows_of(found.selectExpr("size(ids)")) == [(50_000,)] * 20
+
+
 def test_a_tokenizer_that_encodes_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
         bpe.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
