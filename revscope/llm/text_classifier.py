@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from revscope.llm.blocks import Columns, map_blocks
+from revscope.llm.minhash_dedup import find_near_duplicates
 from revscope.llm.ragged import Ragged, among, changes
 from revscope.llm.words import plain_words, shingles
 from revscope.workspace import Steps
@@ -23,7 +24,9 @@ _KINDS_OF_BYTES = np.array([[chr(byte) in kind for kind in _CHARACTER_KINDS] for
 # A cue word needs so many documents, a chi-squared that chance gives one word in 100,000, and so many
 # times the frequency in one class that it has in the other.
 _MIN_CUE_DOCS, _MIN_CUE_CHI_SQUARED, _MIN_CUE_LIFT = 3, 19.5, 8
+_COPY_SHINGLE_WORDS = 2
 _RIDGE, _NEWTON_STEPS, _FIT_BLOCK_ROWS = 0.1, 50, 1024
+_STEP_TOLERANCE = 1e-2
 
 
 @dataclass(frozen=True)
@@ -38,19 +41,23 @@ class TextClassifier:
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text, its number of words, and how much it raises the log odds of each target."""
         words = plain_words(texts)
-        return words.sizes, _features(texts, words, self.cues) @ self.weights
+        shape, present = _features(texts, words, self.cues)
+        of_shape, of_cues = np.split(self.weights, [shape.shape[1]])
+        by_cues = [present.reduce(np.add, of_target[present.values]) for of_target in of_cues.T]
+        return words.sizes, shape @ of_shape + np.column_stack(by_cues)
 
 
 def train_classifier(
-    docs: DataFrame, labels: DataFrame, targets: Sequence[str], max_rows: int = 20_000, max_cues: int = 128
+    docs: DataFrame, labels: DataFrame, targets: Sequence[str], max_rows: int = 20_000
 ) -> TextClassifier:
     """Fit a model for each 0/1 column of ``labels`` that ``targets`` names, joined to ``docs`` by ``doc_id``.
 
-    At most ``max_rows`` labelled documents, chosen by a hash of their ids, are used, and for each
-    target at most ``max_cues`` words. Their product bounds the matrix that is fitted in one process.
+    At most ``max_rows`` labelled documents, chosen by a hash of their ids, are used. Every word that
+    marks a class gets a weight. The fit runs in one process, and holds for each text only the cues in it.
 
     Equal texts count once, and conflicting labels count as their mean. Null labels and ids are
     skipped. A target with no labels, or with one class only, gets a model that gives no evidence.
+    Near copies are all fitted, but a group of them has one vote on the prior and on which cues are pooled.
     """
     means = [F.avg(target).alias(target) for target in targets]
     labelled = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(*means)
@@ -58,34 +65,45 @@ def train_classifier(
     with Steps(docs.sparkSession, "text-classifier") as steps:
         joined = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
         one_per_id = joined.groupBy("doc_id").agg(F.min("text").alias("text"), *means)
-        examples = steps.store(one_per_id.groupBy("text").agg(F.array(*means).alias("labels")))
-        cues, leanings = _cue_words(examples, len(targets), max_cues, steps)
+        distinct = one_per_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.array(*means).alias("labels"))
+        examples = steps.store(_with_votes(steps.store(distinct)))
+        cues, leanings = _cue_words(examples, len(targets), steps)
 
         def describe(block: pa.RecordBatch) -> Columns:
-            return {"features": _features(block["text"], plain_words(block["text"]), cues), "labels": block["labels"]}
+            shape, present = _features(block["text"], plain_words(block["text"]), cues)
+            return {"shape": shape, "cues": present.to_arrow(), "labels": block["labels"], "vote": block["vote"]}
 
-        table = map_blocks(examples, describe, "features array<float>, labels array<double>").toArrow()
-    n_features = _features(blank := pa.array([""]), plain_words(blank), cues).shape[1]
-    features, outcomes = (
+        schema = "shape array<float>, cues array<int>, labels array<double>, vote double"
+        table = map_blocks(examples, describe, schema).toArrow()
+    blank_shape, _ = _features(blank := pa.array([""]), plain_words(blank), cues)
+    shape, outcomes = (
         table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-        for name, width in (("features", n_features), ("labels", len(targets)))
+        for name, width in (("shape", blank_shape.shape[1]), ("labels", len(targets)))
     )
-    weights, priors = zip(*(_fit_pooled(features, *of_target) for of_target in zip(outcomes.T, leanings.T)))
-    return TextClassifier(tuple(targets), cues, np.column_stack(weights), np.array(priors))
+    votes = table["vote"].to_numpy()
+    priors = (votes @ np.nan_to_num(outcomes) + 1) / (votes @ ~np.isnan(outcomes) + 2)
+    weights = [_fit_pooled(shape, table["cues"], *of_target) for of_target in zip(outcomes.T, leanings.T, priors)]
+    return TextClassifier(tuple(targets), cues, np.column_stack(weights), priors)
 
 
-def _features(texts: pa.Array, words: Ragged, cues: np.ndarray) -> np.ndarray:
-    """A row per text: 1, shares of kinds of characters, length, variety, and whether each cue word occurs."""
+def _with_votes(examples: DataFrame) -> DataFrame:
+    """``(text, labels, vote)``, where the texts of a group of near copies share one vote."""
+    groups = find_near_duplicates(examples, _COPY_SHINGLE_WORDS).select("doc_id", "component_id")
+    shares = groups.groupBy("component_id").agg((1 / F.count("*")).alias("vote"))
+    votes = groups.join(F.broadcast(shares), "component_id")
+    return examples.join(F.broadcast(votes), "doc_id").select("text", "labels", "vote")
+
+
+def _features(texts: pa.Array, words: Ragged, cues: np.ndarray) -> tuple[np.ndarray, Ragged]:
+    """Each text's shape (1, shares of kinds of characters, length, variety), and the indexes of its cue words."""
     histograms = np.array(
         [np.bincount(np.frombuffer(text.as_buffer(), np.uint8), minlength=256) for text in texts.fill_null("")]
     )
     n_bytes, n_words = histograms.sum(axis=1) + 1, words.sizes + 1
     vocabulary, phrases = words.sorted_sets(), shingles(words, 3)
     present = vocabulary.where(among(vocabulary.values, cues))
-    has_cue = np.zeros((len(texts), len(cues)))
-    has_cue[present.owners(), np.searchsorted(cues, present.values)] = 1
     # The factors bring the columns to like ranges, so that the ridge holds them back alike.
-    return np.column_stack(
+    shape = np.column_stack(
         [
             np.ones(len(texts)),
             10 * np.sqrt(histograms @ _KINDS_OF_BYTES / n_bytes[:, None]),
@@ -95,62 +113,104 @@ def _features(texts: pa.Array, words: Ragged, cues: np.ndarray) -> np.ndarray:
             5 * (vocabulary.sizes + 1) / n_words,
             10 * (words.where(changes(words.values, words.owners())).sizes + 1) / n_words,
             5 * (phrases.sorted_sets().sizes + 1) / (phrases.sizes + 1),
-            has_cue,
         ]
     ).astype(np.float32)
+    return shape, Ragged(np.searchsorted(cues, present.values).astype(np.int32), present.offsets)
 
 
-def _cue_words(examples: DataFrame, n_targets: int, max_cues: int, steps: Steps) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the words that mark a class, and for each word and target 1, -1 or 0 for which class."""
+def _cue_words(examples: DataFrame, n_targets: int, steps: Steps) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the words that mark a class, and for each word and target 1, -1 or 0 for which class.
+
+    Words are counted by text and by vote, and either count makes a cue. Only the votes give it a class:
+    by text, a large group of near copies makes all its own words cues, and drowns the rarer true ones.
+    """
 
     def vocabulary(block: pa.RecordBatch) -> Columns:
-        return {"words": plain_words(block["text"]).sorted_sets().to_arrow(), "labels": block["labels"]}
+        words = plain_words(block["text"]).sorted_sets()
+        return {"words": words.to_arrow(), "labels": block["labels"], "vote": block["vote"]}
 
     labels = [F.col("labels")[target] for target in range(n_targets)]
-    sums = [F.coalesce(F.sum(share), F.lit(0.0)) for label in labels for share in (label, 1 - label)]
-    names = [f"{side}_{target}" for target in range(n_targets) for side in ("yes", "no")]
-    totals = examples.agg(*sums).toDF(*names).first()
-    occurrences = map_blocks(examples, vocabulary, "words array<bigint>, labels array<double>")
-    counts = occurrences.select(F.explode("words").alias("word"), "labels").groupBy("word").agg(F.count("*"), *sums)
-    counts = steps.store(counts.toDF("word", "n", *names).where(F.col("n") >= _MIN_CUE_DOCS))
+    sums = [
+        F.coalesce(F.sum(share * weight), F.lit(0.0)).alias(f"{side}_{unit}_{target}")
+        for target, label in enumerate(labels)
+        for side, share in (("yes", label), ("no", 1 - label))
+        for unit, weight in (("texts", 1), ("votes", F.col("vote")))
+    ]
+    totals = examples.agg(*sums).first()
+    occurrences = map_blocks(examples, vocabulary, "words array<bigint>, labels array<double>, vote double")
+    by_word = occurrences.select(F.explode("words").alias("word"), "labels", "vote").groupBy("word")
+    counts = by_word.agg(F.count("*").alias("n_texts"), F.round(F.sum("vote"), 6).alias("n_votes"), *sums)
+    counts = steps.store(counts.where(F.col("n_texts") >= _MIN_CUE_DOCS))
 
     leanings = defaultdict(lambda: np.zeros(n_targets))
     for target in range(n_targets):
-        yes, no = F.col(f"yes_{target}"), F.col(f"no_{target}")
-        n_yes, n_no = totals[f"yes_{target}"], totals[f"no_{target}"]
-        margins = (yes + no) * (n_yes + n_no - yes - no) * n_yes * n_no
-        chi_squared = F.try_divide((yes * n_no - no * n_yes) ** 2 * (n_yes + n_no), margins)
-        is_lopsided = F.greatest(yes * n_no, no * n_yes) >= _MIN_CUE_LIFT * F.least(yes * n_no, no * n_yes)
-        best = counts.where(is_lopsided & (chi_squared >= _MIN_CUE_CHI_SQUARED)).orderBy(chi_squared.desc(), "word")
-        for word, sign in best.limit(max_cues).select("word", F.signum(yes * n_no - no * n_yes)).collect():
+        by_text, by_vote = (_leaning(unit, target, totals) for unit in ("texts", "votes"))
+        for word, sign in counts.where((by_text != 0) | (by_vote != 0)).select("word", by_vote).collect():
             leanings[word % 2**64][target] = sign
     cues = sorted(leanings)
     return np.array(cues, np.uint64), np.reshape([leanings[word] for word in cues], (-1, n_targets))
 
 
-def _fit_pooled(features: np.ndarray, outcomes: np.ndarray, leanings: np.ndarray) -> tuple[np.ndarray, float]:
-    """Fit with one more weight that all cues of the target share, so that a rare cue borrows from the others."""
-    pooling, is_known = np.pad(leanings, (features.shape[1] - len(leanings), 0)), ~np.isnan(outcomes)
-    pooled = features @ pooling.astype(features.dtype)
-    weights, prior = _fit(np.column_stack([features, pooled])[is_known], outcomes[is_known])
-    return weights[:-1] + weights[-1] * pooling, prior
+def _leaning(unit: str, target: int, totals: Row) -> Column:
+    """1 or -1 for the class that a word marks when counted in this unit, or 0 if it marks none."""
+    yes, no = F.col(f"yes_{unit}_{target}"), F.col(f"no_{unit}_{target}")
+    n_yes, n_no = totals[f"yes_{unit}_{target}"], totals[f"no_{unit}_{target}"]
+    margins = (yes + no) * (n_yes + n_no - yes - no) * n_yes * n_no
+    chi_squared = F.try_divide((yes * n_no - no * n_yes) ** 2 * (n_yes + n_no), margins)
+    is_lopsided = F.greatest(yes * n_no, no * n_yes) >= _MIN_CUE_LIFT * F.least(yes * n_no, no * n_yes)
+    is_cue = (F.col(f"n_{unit}") >= _MIN_CUE_DOCS) & is_lopsided & (chi_squared >= _MIN_CUE_CHI_SQUARED)
+    return F.when(is_cue, F.signum(yes * n_no - no * n_yes)).otherwise(0.0)
 
 
-def _fit(features: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression by damped Newton steps, as weights on top of the log odds of the prior.
+class _Design:
+    """A matrix of dense columns and then a 0/1 column per cue, all but the first centred. No zero is stored."""
 
-    The features are centred in place, and widened to doubles only a block at a time.
-    """
-    prior = (outcomes.sum() + 1) / (len(outcomes) + 2)
-    weights = np.zeros(features.shape[1])
+    def __init__(self, dense: np.ndarray, blocks: list[Ragged], n_cues: int):
+        self.dense, self.blocks, self.n_cues = dense, blocks, n_cues
+        self.block_ends = np.cumsum([len(block.sizes) for block in blocks])
+        self.centre = np.concatenate([[0], dense[:, 1:].sum(axis=0), self.cue_sums(np.ones(len(dense)))]) / len(dense)
+
+    def cue_sums(self, by_row: np.ndarray) -> np.ndarray:
+        """For each cue, the sum over the rows that hold it."""
+        return sum(
+            np.bincount(block.values, np.repeat(part, block.sizes), self.n_cues)
+            for block, part in zip(self.blocks, np.split(by_row, self.block_ends))
+        )
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The product with a vector that has a number per column."""
+        of_dense, of_cues = np.split(weights, [self.dense.shape[1]])
+        return self.dense @ of_dense + _row_sums(self.blocks, of_cues) - self.centre @ weights
+
+    def transposed_times(self, by_row: np.ndarray) -> np.ndarray:
+        """The product with a vector that has a number per row."""
+        return np.append(by_row @ self.dense, self.cue_sums(by_row)) - by_row.sum() * self.centre
+
+
+def _row_sums(blocks: list[Ragged], by_cue: np.ndarray) -> np.ndarray:
+    return np.concatenate([block.reduce(np.add, by_cue[block.values]) for block in blocks])
+
+
+def _fit_pooled(
+    shape: np.ndarray, present: pa.ChunkedArray, outcomes: np.ndarray, leanings: np.ndarray, prior: float
+) -> np.ndarray:
+    """Fit with one more weight that all cues of the target share, so that a rare cue borrows from the others."""
+    is_known = ~np.isnan(outcomes)
+    shape, present, outcomes = shape[is_known], present.filter(is_known).combine_chunks(), outcomes[is_known]
     if len(set(outcomes)) < 2:
-        return weights, prior
-    centre = np.append(0, features[:, 1:].mean(axis=0))
-    features -= centre
-    blocks = [slice(start, start + _FIT_BLOCK_ROWS) for start in range(0, len(features), _FIT_BLOCK_ROWS)]
+        return np.zeros(shape.shape[1] + len(leanings))
+    blocks = [Ragged.from_arrow(present.slice(at, _FIT_BLOCK_ROWS)) for at in range(0, len(shape), _FIT_BLOCK_ROWS)]
+    design = _Design(np.column_stack([shape, _row_sums(blocks, leanings)]), blocks, len(leanings))
+    of_shape, shared, of_cues = np.split(_fit(design, outcomes, prior), [shape.shape[1], shape.shape[1] + 1])
+    return np.append(of_shape, of_cues + shared * leanings)
+
+
+def _fit(design: _Design, outcomes: np.ndarray, prior: float) -> np.ndarray:
+    """Ridge logistic regression by damped Newton steps, as weights on top of the log odds of the prior."""
+    weights = np.zeros(len(design.centre))
 
     def log_odds(trial: np.ndarray) -> np.ndarray:
-        return np.concatenate([features[rows] @ trial for rows in blocks]) + np.log(prior / (1 - prior))
+        return design.times(trial) + np.log(prior / (1 - prior))
 
     def loss(trial: np.ndarray) -> float:
         logits = log_odds(trial)
@@ -158,14 +218,23 @@ def _fit(features: np.ndarray, outcomes: np.ndarray) -> tuple[np.ndarray, float]
 
     for _ in range(_NEWTON_STEPS):
         predicted = np.exp(-np.logaddexp(0, -log_odds(weights)))
-        errors, variances = outcomes - predicted, predicted * (1 - predicted)
-        slope = sum(errors[rows] @ features[rows] for rows in blocks) - _RIDGE * weights
-        curvature = sum((features[rows].T * variances[rows]) @ features[rows] for rows in blocks)
-        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
+        slope = design.transposed_times(outcomes - predicted) - _RIDGE * weights
+        step = _newton_step(design, predicted * (1 - predicted), slope)
         while loss(weights + step) > loss(weights):
             step /= 2
         weights += step
         if np.abs(step).max() < 1e-6:
             break
-    weights[0] -= centre @ weights
-    return weights, prior
+    weights[0] -= design.centre @ weights
+    return weights
+
+
+def _newton_step(design: _Design, variances: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """Divide the slope by the curvature with conjugate gradients, which need no matrix of all pairs of cues."""
+    step, residual, direction = np.zeros(len(slope)), slope, slope
+    while (error := residual @ residual) > _STEP_TOLERANCE**2 * (slope @ slope):
+        curved = design.transposed_times(variances * design.times(direction)) + _RIDGE * direction
+        length = error / (direction @ curved)
+        step, residual = step + length * direction, residual - length * curved
+        direction = residual + (residual @ residual) / error * direction
+    return step

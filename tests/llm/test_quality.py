@@ -12,7 +12,7 @@ from revscope.llm.tables import SCHEMAS, read_table
 from revscope.llm.text_classifier import TextClassifier
 from revscope.llm.words import plain_words
 from tests.compare import rows_of
-from tests.llm.corpus import assert_kept, docs_of, odd_rows, words_of
+from tests.llm.corpus import assert_kept, docs_of, edited, odd_rows, prose, words_of
 from tests.made_up import frame
 
 
@@ -46,6 +46,38 @@ def test_held_out_accuracy(spark, request, data, least):
     assert clean >= 0.99 and unclean >= least
 
 
+@pytest.mark.parametrize("copies_are_toxic", [0, 1])
+def test_held_out_recall_when_a_third_of_the_labels_are_near_copies(spark, large_dir, copies_are_toxic):
+    labelled = read_table(spark, large_dir, "documents").join(read_table(spark, large_dir, "labels"), "doc_id")
+    held_out = labelled.where("doc_id % 3 = 0")
+    known = labelled.where("doc_id % 3 != 0").select("doc_id", "text", "quality", "toxic")
+    original = known.where(f"toxic = {copies_are_toxic} AND length(text) > 4000").orderBy("doc_id").first()
+    # The near copies are made up for the test.
+    rng = random.Random(3)
+    copies = [(-1 - n, edited(rng, original.text, 3), *original[2:]) for n in range(known.count() // 2)]
+    known = known.union(spark.createDataFrame(copies, known.schema))
+
+    model = train_quality_model(known, known.drop("text"))
+    scores = score_quality(held_out, model, F.col("source"), F.col("lang"))
+    verdicts = scores.select("doc_id", "kept").join(held_out.drop("text"), "doc_id").collect()
+    assert np.mean([not row.kept for row in verdicts if row.toxic]) >= 0.97
+    assert np.mean([row.kept for row in verdicts if row.quality and not row.toxic]) >= 0.99
+
+
+def test_each_of_hundreds_of_toxic_words_counts(spark):
+    # The texts are made up for the test. Only the last word tells the classes apart.
+    rng = random.Random(4)
+
+    def examples(n_each):
+        last_words = [*range(6000, 6300)] * n_each + [rng.randrange(1000, 5000) for _ in range(1500 * n_each)]
+        rows = [(n, f"{prose(rng, 20)} w{word}", 1, int(word >= 6000)) for n, word in enumerate(last_words)]
+        return frame(spark, "doc_id bigint, text string, quality int, toxic int", rows)
+
+    known, held_out = examples(5), examples(1)
+    kept = drop_low_quality(held_out, train_quality_model(known, known.drop("text")), *no_site())
+    assert rows_of(kept.groupBy("toxic").count()) == [(0, 1500)]
+
+
 def test_large_sites_settle_doubtful_pages_and_sparse_ones_are_shrunk(spark, by_keyword):
     sites = {
         "http://www.Fine.example/a/x": ["good"] * 180 + ["bad"] * 20,
