@@ -21,6 +21,8 @@ from revscope.llm.words import mix, plain_words, sequence_hashes, window_starts
 from revscope.operators.joins import join_summary
 from revscope.workspace import Steps
 
+Places = tuple[int, ...]
+
 # The Bloom filter of test seeds has at most 2**28 bits (32 MB). A fuller one only lets more seeds into the join.
 _FILTER_BITS_PER_SEED, _MAX_FILTER_WIDTH, _N_PROBES = 64, 28, 4
 
@@ -30,7 +32,8 @@ class OverlapRule:
     """An overlap is ``min_equal`` aligned equal words with at most ``max_substituted`` others among them.
 
     The masks must leave a seed in every such arrangement, which is checked, so no overlap is missed.
-    A shorter item overlaps where it occurs whole, unless it is shorter than every mask.
+    An item too short for that needs the same share of its words to be equal, rounded up, and gets lighter
+    masks. By default one word may differ from 6 words on, and two from 11. Shorter items must occur whole.
     """
 
     min_equal: int = 13
@@ -40,17 +43,42 @@ class OverlapRule:
     def __post_init__(self):
         if not all(set(mask) <= {"0", "1"} and mask[:1] == mask[-1:] == "1" for mask in self.masks):
             raise ValueError("a mask is made of ones and zeros, and starts and ends with a one")
-        for n_substituted in range(self.max_substituted + 1):
-            width = self.min_equal + n_substituted
-            seeds = [{at + place for place in mask} for mask in self.places for at in range(width - mask[-1])]
-            for substituted in combinations(range(1, width - 1), n_substituted):
-                if not any(seed.isdisjoint(substituted) for seed in seeds):
-                    raise ValueError(f"the masks miss {width} words with substitutions at {substituted}")
+        if (missed := _first_miss(self.places, self.min_equal, self.max_substituted)) is not None:
+            raise ValueError(f"the masks miss {self.min_equal + len(missed)} words with substitutions at {missed}")
 
     @property
-    def places(self) -> list[list[int]]:
+    def places(self) -> list[Places]:
         """For each mask, the places of its ones."""
-        return [[place for place, mark in enumerate(mask) if mark == "1"] for mask in self.masks]
+        return [tuple(place for place, mark in enumerate(mask) if mark == "1") for mask in self.masks]
+
+    @property
+    def width(self) -> int:
+        """The number of words from which all items are treated alike."""
+        return self.min_equal + self.max_substituted
+
+    def needed(self, n_words: int) -> int:
+        """How many equal words make an overlap with an item of this length."""
+        return math.ceil(self.min_equal * min(n_words, self.width) / self.width)
+
+    def places_for(self, n_words: int) -> list[Places]:
+        """The masks for an item of this length: cut to as many of their ones as still miss no overlap."""
+        needed = self.needed(n_words)
+        if needed == self.min_equal:
+            return self.places
+        lighter = (sorted({mask[:weight] for mask in self.places}) for weight in range(needed, 0, -1))
+        heaviest = next(masks for masks in lighter if _first_miss(masks, needed, n_words - needed) is None)
+        return [mask for mask in heaviest if mask[-1] < n_words]
+
+
+def _first_miss(masks: list[Places], n_equal: int, max_substituted: int) -> Places | None:
+    """Places of substitutions among so many equal words that leave no seed, if there are any."""
+    for n_substituted in range(max_substituted + 1):
+        width = n_equal + n_substituted
+        seeds = [{at + place for place in mask} for mask in masks for at in range(width - mask[-1])]
+        for substituted in combinations(range(1, width - 1), n_substituted):
+            if not any(seed.isdisjoint(substituted) for seed in seeds):
+                return substituted
+    return None
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -83,8 +111,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     texts = keyed_texts(docs).drop("doc_id")
     with Steps(docs.sparkSession, "decontamination") as steps:
         items = steps.store(_items(benchmark))
-        test_seeds = steps.store(_test_seeds(items, rule))
-        hits = _training_seeds(texts, _bloom_filter(test_seeds), rule).join(test_seeds, "seed")
+        masks = _masks_in_use(items, rule)
+        test_seeds = steps.store(_test_seeds(items, masks, rule))
+        hits = _training_seeds(texts, _bloom_filter(test_seeds), list(masks)).join(test_seeds, "seed")
         alignments = hits.groupBy("key", "item").agg(
             F.collect_set(F.col("position") - F.col("item_position")).alias("shifts")
         )
@@ -107,18 +136,31 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return items.withColumn("item", F.monotonically_increasing_id())
 
 
-def _test_seeds(items: DataFrame, rule: OverlapRule) -> DataFrame:
+def _masks_in_use(items: DataFrame, rule: OverlapRule) -> dict[Places, list[int]]:
+    """The item lengths that each mask serves. Every mask is hashed at every word, so absent lengths add none."""
+    masks = {places: [rule.width] for places in rule.places}
+    lengths = items.select(F.size("words").alias("n_words")).where(F.col("n_words").between(1, rule.width - 1))
+    for (n_words,) in lengths.distinct().collect():
+        for places in rule.places_for(n_words):
+            masks.setdefault(places, []).append(n_words)
+    return masks
+
+
+def _test_seeds(items: DataFrame, masks: dict[Places, list[int]], rule: OverlapRule) -> DataFrame:
     def hash_all(block: pa.RecordBatch) -> Columns:
         words = Ragged.from_arrow(block["words"])
-        starts = [window_starts(words, places[-1] + 1).values for places in rule.places]
-        seeds = [_seeds(words.values.view(np.uint64), places)[at] for places, at in zip(rule.places, starts)]
+        lengths, starts = np.minimum(words.sizes, rule.width), []
+        for places, served in masks.items():
+            windows = window_starts(words, places[-1] + 1)
+            starts.append(windows.values[np.isin(lengths, served)[windows.owners()]])
+        seeds = [_seeds(words.values.view(np.uint64), places)[at] for places, at in zip(masks, starts)]
         rows, positions = words.locate(np.concatenate(starts))
         return {"seed": np.concatenate(seeds), "item": block["item"].take(rows), "item_position": positions}
 
     return map_blocks(items, hash_all, "seed bigint, item bigint, item_position bigint")
 
 
-def _seeds(words: np.ndarray, places: list[int]) -> np.ndarray:
+def _seeds(words: np.ndarray, places: Places) -> np.ndarray:
     """The seed that starts at each word, marked with its mask so that it meets only seeds of that mask."""
     return sequence_hashes(words, places) + np.uint64(sum(1 << place for place in places))
 
@@ -156,13 +198,13 @@ def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return passing
 
 
-def _training_seeds(texts: DataFrame, bloom_filter: np.ndarray, rule: OverlapRule) -> DataFrame:
+def _training_seeds(texts: DataFrame, bloom_filter: np.ndarray, masks: list[Places]) -> DataFrame:
     """The seeds at every word of every document, less those that certainly have no partner."""
     cells = texts.sparkSession.sparkContext.broadcast(bloom_filter)
 
     def hash_all(block: pa.RecordBatch) -> Columns:
         words, found = plain_words(block["text"]), []
-        for places in rule.places:
+        for places in masks:
             seeds = _seeds(words.values, places)
             starts = _passing(seeds, cells.value)
             rows, positions = words.locate(starts)
@@ -197,7 +239,7 @@ def _longest_overlap(text: np.ndarray, item: np.ndarray, shift: int, rule: Overl
     """``(n_equal, n_words, first_word)`` when the item starts at word ``shift`` of the text, or zeros."""
     start, end = max(shift, 0), min(shift + len(item), len(text))
     equal = start + np.flatnonzero(text[start:end] == item[start - shift : end - shift])
-    needed = min(rule.min_equal, len(item))
+    needed = rule.needed(len(item))
     last = equal[needed - 1 :]
     opening = np.flatnonzero(last - equal[: len(last)] < needed + rule.max_substituted)
     if not len(opening):

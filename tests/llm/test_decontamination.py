@@ -1,7 +1,9 @@
 """Spaced seeds find exactly the overlaps that trying every alignment finds. All items are made up."""
 
+import math
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -18,13 +20,13 @@ def plain(text):
 
 
 def overlaps(text, item):
-    needed, equal_by_shift = min(13, len(item)), {}
+    needed, equal_by_shift = min(13, math.ceil(len(item) * 13 / 16)), {}
     places = {word: [at for at, other in enumerate(item) if other == word] for word in item}
     for place, word in enumerate(text):
         for at in places.get(word, ()):
             equal_by_shift.setdefault(place - at, []).append(place)
     spans = [last - first for equal in equal_by_shift.values() for first, last in zip(equal, equal[needed - 1 :])]
-    return len(item) >= 7 and any(span < needed + 3 for span in spans)
+    return any(span < needed + 3 for span in spans)
 
 
 def benchmark_of(spark, items):
@@ -56,6 +58,21 @@ def test_an_overlap_without_five_equal_words_in_a_row_is_found_and_measured(spar
     assert overlap.asDict() == {"item_id": None, "first_word": 2, "n_words": 24, "n_equal": 20}
 
 
+def test_short_items_are_found_with_their_share_of_substitutions_anywhere(spark):
+    items = {n_words: [f"q{n_words}x{place}" for place in range(n_words)] for n_words in range(1, 17)}
+    rows, expected = [], []
+    for n_words, item in items.items():
+        allowed = sum(n_words >= length for length in (6, 11, 16))
+        for n_changed in range(allowed + 2):
+            for changed in combinations(range(n_words), n_changed):
+                quote = " ".join("other" if place in changed else word for place, word in enumerate(item))
+                expected.append((len(rows), [n_words] if n_changed <= allowed else []))
+                rows.append((len(rows), "before " * (len(rows) % 3) + quote + " after" * (len(rows) % 2)))
+    benchmark = benchmark_of(spark, [(n_words, " ".join(item)) for n_words, item in items.items()])
+    found = find_contamination(docs_of(spark, rows), benchmark)
+    assert_same_rows(rows_of(found.select("doc_id", "item_ids")), expected)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         OverlapRule(masks=("1111111", "11110111"))
