@@ -11,8 +11,15 @@ MIN_HOT_KEY_ROWS = "spark.revscope.minHotKeyRows"
 MAX_BROADCAST_ROWS = "spark.revscope.maxBroadcastRows"
 TILE_ROWS = "spark.revscope.tileRows"
 MAX_INLINE_TERMS = "spark.revscope.maxInlineTerms"
-
-_DEFAULTS = {MIN_HOT_KEY_ROWS: 20_000, MAX_BROADCAST_ROWS: 500_000, TILE_ROWS: 500, MAX_INLINE_TERMS: 200}
+MIN_SIFTED_BYTES = "spark.revscope.minSiftedBytes"
+
+_DEFAULTS = {
+    MIN_HOT_KEY_ROWS: 20_000,
+    MAX_BROADCAST_ROWS: 500_000,
+    TILE_ROWS: 500,
+    MAX_INLINE_TERMS: 200,
+    MIN_SIFTED_BYTES: 8 * 2**20,
+}
 
 # A key that is just hot is split into this many pieces, so that hashing spreads them evenly.
 PIECES_PER_SHARE = 8

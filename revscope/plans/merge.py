@@ -7,6 +7,7 @@ from revscope import filesystem
 from revscope.functions.records import FIELDS
 from revscope.operators.edits import parse_edits, with_fields
 from revscope.operators.ranking import first_per_group
+from revscope.operators.sifting import once_per_key, repeated_keys, sift
 from revscope.session import run_together
 from revscope.sinks.tables import VersionedTable, publish_table
 
@@ -15,12 +16,16 @@ def log_changes(revisions: DataFrame, log: DataFrame) -> DataFrame:
     """The last delivery of each revision in the log, in the history's columns, with a ``status``.
 
     It is ``updated`` if the history has that revision, and else ``inserted``. Only the history's ids are read.
+    A new revision that was delivered once has no rival, and so needs no shuffle.
     """
     columns = _stored_columns(revisions)
     changes = parse_edits(log, *columns, "record_id").where(F.col("revision_id").isNotNull())
-    winners = first_per_group(changes, ["revision_id"], [F.desc("record_id")])
-    known = revisions.select("revision_id").distinct().withColumn("status", F.lit("updated"))
-    return winners.join(known, "revision_id", "left").select(*columns, "status").fillna({"status": "inserted"})
+    known = revisions.select("revision_id").distinct()
+    contested = repeated_keys(parse_edits(log, "revision_id").union(known), ["revision_id"])
+    new, others = sift(changes, contested.select(F.col("revision_id").cast("bigint")), ["revision_id"])
+    winners = first_per_group(others, ["revision_id"], [F.desc("record_id")])
+    judged = winners.join(known.withColumn("status", F.lit("updated")), "revision_id", "left")
+    return judged.unionByName(new, allowMissingColumns=True).select(*columns, "status").fillna({"status": "inserted"})
 
 
 def _stored_columns(revisions: DataFrame) -> list[str]:
@@ -44,7 +49,7 @@ def run_merge(revisions: DataFrame, log: DataFrame, out_dir: str) -> DataFrame:
     spark = log.sparkSession
     table = VersionedTable(spark, filesystem.join(out_dir, "revisions"))
     if not table.exists:
-        once = first_per_group(revisions.select(_stored_columns(revisions)), ["revision_id"], ["edited_at"])
+        once = once_per_key(revisions.select(_stored_columns(revisions)), ["revision_id"], ["edited_at"])
         table.replace(once.withColumn("status", F.lit("kept")))
     run_together(
         spark,

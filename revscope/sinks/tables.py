@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from revscope import filesystem
 from revscope.operators.frames import union_all
+from revscope.operators.sifting import sift
+from revscope.operators.sizing import MIN_SIFTED_BYTES, limit
 
 # Layers are folded at least this many at a time.
 FOLD_LAYERS = 4
@@ -112,7 +114,10 @@ class VersionedTable:
     ) -> DataFrame:
         reader = self._spark.read.schema(schema)
         layers = [reader.parquet(filesystem.join(self._root, name)) for name in names] or [reader.parquet()]
-        return _newest_per_key([layer if where is None else layer.where(where) for layer in layers], keys)
+        changed_bytes = sum(filesystem.size(self._spark, filesystem.join(self._root, name)) for name in names[1:])
+        has_many_changes = changed_bytes >= limit(self._spark, MIN_SIFTED_BYTES)
+        chosen = [layer if where is None else layer.where(where) for layer in layers]
+        return _newest_per_key(chosen, keys, has_many_changes)
 
     def _write(self, rows: DataFrame) -> str:
         layer = self._folders.new_name()
@@ -133,14 +138,19 @@ class VersionedTable:
         return _Commit(**json.loads(filesystem.read_text(self._spark, path))) if path else _Commit()
 
 
-def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The base is only filtered by the changed keys, so while those are few it is read without a shuffle."""
+def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str], has_many_changes: bool) -> DataFrame:
+    """The base is only filtered by the changed keys, so while those are few it is read without a shuffle.
+
+    Once they are many, just the rows that they may have replaced are shuffled.
+    """
     base, *above = layers
     if not above:
         return base
     changes = union_all(layer.withColumn("_layer", F.lit(height)) for height, layer in enumerate(above))
     same_key = reduce(operator.and_, (F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys))
-    unchanged = base.alias("old").join(changes.alias("new"), same_key, "left_anti")
+    replaced = base.select(*keys).alias("old").join(changes.alias("new"), same_key, "left_semi")
+    *untouched, doubtful = sift(base, replaced, keys) if has_many_changes else [base]
+    unchanged = union_all([*untouched, doubtful.alias("old").join(changes.alias("new"), same_key, "left_anti")])
     if len(above) > 1:
         newest_first = Window.partitionBy(*keys).orderBy(F.desc("_layer"))
         changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
