@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from revscope import filesystem
 from revscope.functions.records import FIELDS, LIST_FIELDS
 from revscope.functions.times import year_of
-from revscope.operators.ranking import first_per_group
+from revscope.operators.sifting import once_per_key
 from revscope.session import run_together
 from revscope.sinks.tables import publish_table
 from revscope.sinks.text import write_records
@@ -41,10 +41,14 @@ def record_text() -> Column:
         line("MINOR", F.col("is_minor").cast("int").cast("string")),
         line("TEXTDATA", F.col("text_size").cast("string")),
     ]
+    return F.when(_is_writable(), F.concat_ws("\n", *lines))
+
+
+def _is_writable() -> Column:
     breaks_a_token = F.concat_ws("", "title", "editor", "editor_id", *LIST_FIELDS).rlike(r"[ \r\n]")
     breaks_a_line = F.concat_ws("", "comment_text").rlike(r"[\r\n]")
-    is_writable = (F.col("title") != "") & (F.col("editor") != "") & ~breaks_a_token & ~breaks_a_line
-    return F.when(is_writable, F.concat_ws("\n", *lines))
+    is_named = F.coalesce((F.col("title") != "") & (F.col("editor") != ""), F.lit(False))
+    return is_named & ~breaks_a_token & ~breaks_a_line
 
 
 def export_history(revisions: DataFrame, out_dir: str) -> DataFrame:
@@ -52,15 +56,16 @@ def export_history(revisions: DataFrame, out_dir: str) -> DataFrame:
 
     Each revision is written once. Those that cannot be go whole to the table ``out_dir/quarantine``.
     """
-    rendered = revisions.select("*", year_of().alias("year"), record_text().alias("record_text"))
-    unwritable = F.when(F.isnull("record_text"), F.struct(*revisions.columns)).alias("unwritable")
-    rows = rendered.select("revision_id", "year", "record_text", unwritable)
-    records = materialize(first_per_group(rows, ["revision_id"], ["year"]))
+    history = materialize(once_per_key(revisions, ["revision_id"], [year_of()]))
+    # The texts are many times the size of the columns, so they are rendered where needed and never shuffled.
+    # A filter stays above a generator, which spares it a rendering of its own.
+    text = F.stack(F.lit(1), record_text()).alias("record_text")
+    records = history.select("revision_id", year_of().alias("year"), text)
     by_folder = records.withColumn("year", F.coalesce(F.col("year").cast("string"), F.lit("undated")))
-    rejected = records.where(F.isnull("record_text")).select("unwritable.*")
+    rejected = history.where(~_is_writable())
     run_together(
         revisions.sparkSession,
         lambda: write_records(by_folder, filesystem.join(out_dir, "dumps"), partition_by=["year"]),
         lambda: publish_table(rejected, filesystem.join(out_dir, "quarantine")),
     )
-    return records.drop("unwritable")
+    return records

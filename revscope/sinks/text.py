@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from revscope.session import session_settings
 from revscope.sources.report_text import read_delimited, read_tuples
 
 NULL_TEXT = "null"
 
+# With a file open for each folder, a task need not sort its records. Spark sorts those of any further folders.
+_MAX_OPEN_FILES = 64
+
 
 def tuple_text(value: Column, data_type: DataType) -> Column:
     """A value as tuple text: a struct becomes ``(a,b)``, nested structs ``((a,b),(c,d))``."""
@@ -49,7 +53,8 @@ def write_records(records: DataFrame, path: str, partition_by: Sequence[str] = (
     text = F.regexp_replace(F.regexp_replace("record_text", r"\A\n", " \n"), r"\n(?=\n|\z)", "\n ")
     padded = records.where(F.col("record_text") != "").select(*partition_by, text.alias("record_text"))
     writer = padded.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).text(path, lineSep="\n\n")
+    with session_settings(records.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES)}):
+        writer.partitionBy(*partition_by).text(path, lineSep="\n\n")
 
 
 def publish_tuples(rows: DataFrame, path: str) -> DataFrame:
