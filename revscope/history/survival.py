@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from revscope.functions.names import distinct_names
 from revscope.functions.records import LIST_FIELDS
-from revscope.operators.frames import explode_names, stack_kinds
+from revscope.operators.frames import explode_names
 from revscope.operators.joins import join_summary
-from revscope.operators.revisions import HISTORY_ORDER, histories
+from revscope.operators.revisions import HISTORY_ORDER, with_known_time
+from revscope.operators.sequences import Sequences
 from revscope.workspace import materialize
 
 
@@ -18,29 +19,50 @@ def content_survival(revisions: DataFrame) -> DataFrame:
     Its chances are the title's later revisions, and it is kept by those that carry it, even after a
     gap. It is current if the latest does. A revision whose list is null says nothing about that list.
     """
-    lists = revisions.select("title", "editor", *HISTORY_ORDER, stack_kinds(**{n: F.col(n) for n in LIST_FIELDS}))
-    known = lists.where(F.col("name").isNotNull()).withColumn("list", F.concat_ws(":", "kind", "title"))
-    sequences, rows = histories(known, "list", "kind", "editor", distinct_names("name").alias("names"))
-    versions = materialize(sequences.with_position(rows).select("list", "kind", "position", "editor", "names"))
+    versions = materialize(_numbered_versions(revisions))
+    lists = [
+        F.struct(F.lit(kind).alias("kind"), F.col(f"n_{name}").alias("position"), F.col(name).alias("names"))
+        for kind, name in enumerate(LIST_FIELDS)
+    ]
+    filled = versions.select("title", "version", F.inline(F.array(*lists))).where(F.size("names") > 0)
+    # The author goes by the version's number: with a name among the aggregates, Spark would sort all mentions.
     items = (
-        explode_names(versions, "names", "name", "list", "kind", "position", "editor")
-        .groupBy("list", "kind", "name")
+        explode_names(filled, distinct_names("names"), "name", "title", "kind", "version", "position")
+        .groupBy("title", "kind", "name")
         .agg(
-            F.min_by("editor", "position").alias("editor"),
+            F.min("version").alias("version"),
             F.min("position").alias("first"),
             F.max("position").alias("last"),
             (F.count("*") - 1).alias("n_kept"),
         )
     )
-    lengths = versions.groupBy("list").agg(F.max("position").alias("latest"))
+    lengths = versions.groupBy("title").agg(F.array(*[F.max(f"n_{name}") for name in LIST_FIELDS]).alias("lengths"))
+    latest = F.col("lengths")[F.col("kind")]
+    measures = {
+        "n_items": F.count("*"),
+        "n_current": F.count_if(F.col("last") == latest),
+        "n_chances": F.sum(latest - F.col("first")),
+        "n_kept": F.sum("n_kept"),
+    }
+    additions = (
+        join_summary(items, lengths, "title")
+        .groupBy("title", "version", "kind")
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+    )
     return (
-        join_summary(items, lengths, "list")
-        .groupBy("editor", "kind")
-        .agg(
-            F.count("*").alias("n_items"),
-            F.count_if(F.col("last") == F.col("latest")).alias("n_current"),
-            F.sum(F.col("latest") - F.col("first")).alias("n_chances"),
-            F.sum("n_kept").alias("n_kept"),
-        )
+        additions.join(versions.select("title", "version", "editor"), ["title", "version"])
+        .groupBy("editor", F.lit(list(LIST_FIELDS))[F.col("kind")].alias("kind"))
+        .agg(*[F.sum(name).alias(name) for name in measures])
         .withColumn("survival", F.try_divide("n_kept", "n_chances"))
     )
+
+
+def _numbered_versions(revisions: DataFrame) -> DataFrame:
+    """Each timed revision with its ``version`` in its title, and in ``n_<list>`` the versions so far with that list."""
+    # The colon makes a missing title a key like any other, apart from the empty one.
+    title = F.concat_ws(":", F.lit(""), "title").alias("title")
+    rows = with_known_time(revisions).select(title, *HISTORY_ORDER, "editor", *LIST_FIELDS)
+    sequences = Sequences(rows, "title", HISTORY_ORDER)
+    amounts = {"version": F.lit(1)} | {f"n_{name}": F.col(name).isNotNull().cast("int") for name in LIST_FIELDS}
+    numbered = sequences.with_running_totals(sequences.without_copies(sequences.presorted(rows)), amounts)
+    return numbered.select("title", "editor", *amounts, *LIST_FIELDS)

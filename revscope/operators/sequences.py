@@ -51,6 +51,10 @@ class Sequences:
             self._has_many_copies = any(fixed["repeats_a_cut"].to_pylist())
             self._max_cuts = max(fixed["n_cuts"].to_pylist())
 
+    def presorted(self, rows: DataFrame) -> DataFrame:
+        """Sort rows before their shuffle too. Wide rows that resemble their neighbours then compress far better."""
+        return self._with_piece(rows).sortWithinPartitions(self._key, *self._order)
+
     def without_copies(self, rows: DataFrame) -> DataFrame:
         """Each row once. Copies sort next to each other, so normally this needs no extra shuffle."""
         if self._has_many_copies:
@@ -88,22 +92,28 @@ class Sequences:
 
     def with_running_total(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
         """Add the sum of a non-null amount over the key's rows up to and including each row."""
-        in_piece = F.sum("_amount").over(self._within_piece().rowsBetween(Window.unboundedPreceding, 0))
-        totals = self._with_piece(rows).withColumn("_amount", amount).withColumn(name, in_piece)
+        return self.with_running_totals(rows, {name: amount})
+
+    def with_running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+        """Add several running totals, by name, in one pass."""
+        own, carry = ({name: f"_{role}_{name}" for name in amounts} for role in ("amount", "carried"))
+        so_far = self._within_piece().rowsBetween(Window.unboundedPreceding, 0)
+        totals = self._with_piece(rows).withColumns({own[name]: amount for name, amount in amounts.items()})
+        totals = totals.withColumns({name: F.sum(own[name]).over(so_far) for name in amounts})
         if self._cuts is None:
-            return totals.drop("_amount")
+            return totals.drop(*own.values())
         totals = materialize(totals)
         earlier = Window.partitionBy(self._key).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             totals.where(self._is_hot())
             .groupBy(self._key, PIECE)
-            .agg(F.sum("_amount").alias("_amount"))
-            .select(self._key, PIECE, F.sum("_amount").over(earlier).alias("_carried"))
+            .agg(*[F.sum(column).alias(column) for column in own.values()])
+            .select(self._key, PIECE, *[F.sum(own[name]).over(earlier).alias(carry[name]) for name in amounts])
         )
         return (
             totals.join(F.broadcast(carried), [self._key, PIECE], "left")
-            .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
-            .drop("_amount", "_carried")
+            .withColumns({name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in amounts})
+            .drop(*own.values(), *carry.values())
         )
 
     def with_position(self, rows: DataFrame, name: str = "position") -> DataFrame:
