@@ -6,14 +6,15 @@ compute 2,208. A pair can only collide if both halves do, so halves that no othe
 
 Documents with equal sets are one node. Within a bucket, each node is first compared with the bucket's
 most central one, which connects a large group of near copies in linear work. Whatever that leaves
-apart is then compared in full, so the classes are those of all similar pairs that share any bucket.
+apart is then joined on its rarest shingles, an exact filter that spares a near miss the comparison with
+every member of the group. So every similar pair that shares any bucket ends up in one class.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revscope.llm.blocks import Columns, map_blocks
@@ -90,8 +91,10 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: Threshold, banding:
         sets = steps.store(_shingle_sets(texts, candidates, shingle_words))
 
         members = steps.store(connected_components(candidates, steps.store(verified(pairs, sets, threshold))))
-        bridges = steps.store(verified(_pairs_left_apart(spokes, members, threshold, steps), sets, threshold))
-        members = steps.store(_merge_groups(members, bridges))
+        neighbours = steps.store(_neighbours_left_apart(spokes, members))
+        if not neighbours.isEmpty():
+            bridges = steps.store(verified(_possible_bridges(neighbours, sets, threshold, steps), sets, threshold))
+            members = steps.store(_merge_groups(members, bridges))
         return steps.keep(_with_firsts(sketches, nodes, members))
 
 
@@ -171,25 +174,49 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> Dat
     return map_blocks(chosen, shingle, "node bigint, shingles array<bigint>")
 
 
-def _pairs_left_apart(spokes: DataFrame, members: DataFrame, threshold: Threshold, steps: Steps) -> DataFrame:
-    """The pairs that share a bucket but not yet a group, less those whose sizes or bitmaps rule them out.
+def _neighbours_left_apart(spokes: DataFrame, members: DataFrame) -> DataFrame:
+    """The nodes of the buckets whose spokes still lie in several groups, once per ``main_group`` of their centres.
 
-    At least one of such a pair is outside the group of the bucket's centre, so only those look for partners.
+    The hundreds of buckets that near copies share thus become one neighbourhood.
     """
     groups = members.select("node", "group")
-    grouped = spokes.join(groups, "node").join(groups.toDF("centre", "main_group"), "centre")
-    outsiders = steps.store(grouped.where("group != main_group").select("bucket", "node"))
-    neighbours = join_summary(spokes, outsiders.select("bucket").distinct(), "bucket")
-    described = [
-        steps.store(side.join(members, "node").select("bucket", "node", "group", "n_shingles", "bitmap"))
-        for side in (outsiders, neighbours)
-    ]
+    mixed = spokes.join(groups, "node").groupBy("bucket").agg((F.min("group") < F.max("group")).alias("is_mixed"))
+    unsettled = join_summary(spokes, mixed.where("is_mixed"), "bucket").select("node", "centre").distinct()
+    placed = join_summary(unsettled, groups.toDF("centre", "main_group"), "centre").drop("centre").distinct()
+    return placed.join(members.select("node", "group", "n_shingles", "bitmap"), "node")
+
+
+def _prefixes(nodes: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """``(node, shingle, n_left)`` for each shingle that can be the rarest one shared with a similar node.
+
+    Only shingles that several groups hold count, and ``n_left`` is how many of those the node has from this
+    one on. That bounds the overlap, which has to suffice at least for the smallest set with the shingle.
+    """
+    held = nodes.join(sets, "node").select("node", "group", "n_shingles", F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("n_shingles").alias("smallest"), (F.min("group") < F.max("group")).alias("spans")
+    )
+    n_left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "shingle")).cast("bigint")
+    ranked = join_summary(held, shared.where("spans"), "shingle").withColumn("n_left", n_left)
+    suffices = threshold.is_reached(F.col("n_left"), F.col("n_shingles"), F.greatest("smallest", "n_left"))
+    return ranked.where(suffices).select("node", "shingle", "n_left")
+
+
+def _possible_bridges(neighbours: DataFrame, sets: DataFrame, threshold: Threshold, steps: Steps) -> DataFrame:
+    """The neighbours in different groups, as pairs, less those that their prefixes or bitmaps rule out.
+
+    At least one of such a pair is outside the main group, so only those look for partners.
+    """
+    prefixes = _prefixes(neighbours.select("node", "group", "n_shingles").distinct(), sets, threshold)
+    token, is_outside = F.xxhash64("main_group", "shingle"), F.col("group") != F.col("main_group")
+    entries = neighbours.join(prefixes, "node").withColumns({"token": token, "is_outside": is_outside})
+    entries = steps.store(entries.drop("main_group", "shingle"))
     a, b = F.col("a"), F.col("b")
     sizes = a["n_shingles"], b["n_shingles"]
     return (
-        tiled_join(*described, "bucket")
+        tiled_join(entries.where("is_outside"), entries, "token")
         .where(a["group"] != b["group"])
-        .where(threshold.is_reached(F.least(*sizes), *sizes))
+        .where(threshold.is_reached(F.least(a["n_left"], b["n_left"]), *sizes))
         .where(threshold.tolerates(bitmap_distance(a["bitmap"], b["bitmap"], _BITMAP_LONGS), *sizes))
         .select(F.least(a["node"], b["node"]).alias("source"), F.greatest(a["node"], b["node"]).alias("target"))
         .distinct()

@@ -5,8 +5,10 @@ import random
 import numpy as np
 import pytest
 
+from revscope.llm import minhash_dedup
 from revscope.llm.minhash_dedup import Banding, drop_near_duplicates, find_near_duplicates, half_keys
 from revscope.llm.ragged import Ragged
+from revscope.operators.joins import tiled_join
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import assert_kept, docs_of, edited, odd_rows, prose
@@ -45,6 +47,26 @@ def test_one_row_of_each_class_stays_even_of_a_very_large_one(spark):
     assert_kept(drop_near_duplicates(docs_of(spark, [*copies, *staying, (4, other), (None, original)])), staying)
 
 
+def test_near_misses_are_not_paired_with_every_member_of_a_large_group(spark, monkeypatch):
+    def variant(name, places):
+        return " ".join(f"{name}_{at}" if at in places else f"w{at}" for at in range(200))
+
+    def counting_join(*arguments):
+        pairs = tiled_join(*arguments)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    rng, places, n_pairs = random.Random(9), range(1, 199, 2), []
+    texts = [variant(f"copy{number}", rng.sample(places, 1)) for number in range(300)]
+    texts += [variant(f"miss{number}", rng.sample(places, 13)) for number in range(100)]
+    # The second of these is similar to the first alone, which is not central to the group.
+    texts += [variant("chain", places[:8]), variant("chain", places[:16])]
+    rows = list(enumerate(texts))
+    monkeypatch.setattr(minhash_dedup, "tiled_join", counting_join)
+    assert_same_rows(rows_of(find_near_duplicates(docs_of(spark, rows), 2)), all_pairs(rows, 2))
+    assert sum(n_pairs) < len(rows)
+
+
 def test_half_keys_agree_as_often_and_as_independently_as_theory_says():
     n_pairs, banding = 20_000, Banding()
     elements = np.random.default_rng(3).integers(2**64, size=(n_pairs, 50), dtype=np.uint64)
