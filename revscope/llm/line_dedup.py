@@ -9,6 +9,8 @@ group of near copies in linear work, and only the lines that are left try all of
 """
 
 import string
+import zlib
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from revscope.operators.joins import tiled_join
 from revscope.workspace import Steps
 
 # Words are counted in 2**24 hashed slots, which bounds the broadcast order at 16 MB. Any order is exact.
-_SLOT_BITS = 24
+_SLOT_BITS, _PAGE_BITS = 24, 16
 _BITMAP_LONGS = 2
 
 # A word that offers one line more partners than this is left to the tiled join.
@@ -93,7 +95,7 @@ def _later_matches(docs: DataFrame, threshold: Threshold, group_entries: int) ->
     """``(key, removed)``: the sorted numbers of each document's lines that match an earlier line."""
     texts = keyed_texts(docs).drop("doc_id")
     with Steps(docs.sparkSession, "line-dedup") as steps:
-        screened = steps.store(_screened_entries(texts, steps.store(_repeated_words(texts)), threshold, group_entries))
+        screened = steps.store(_screened_entries(texts, _repeated_words(texts), threshold, group_entries))
         entries = screened.where("NOT is_copy")
         guesses = steps.store(entries.groupBy("line").agg(F.min_by("guess", "guess_distance").alias("guess")))
         sets = steps.store(_word_sets(texts, _by_document(guesses)))
@@ -125,20 +127,41 @@ def _frequency_class(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.ceil(5 * np.log2(counts)), 255).astype(np.uint8)
 
 
+class _Frequencies:
+    """The frequency class of every slot. Tasks build it in compressed pages, and only tasks unpack them."""
+
+    def __init__(self, counts: DataFrame):
+        by_page = counts.withColumn("page", F.shiftright("slot", _PAGE_BITS)).groupBy("page")
+        self._pages = by_page.applyInArrow(_packed_page, "page int, n_words bigint, classes binary").collect()
+        self.n_words = sum(page.n_words for page in self._pages)
+
+    @cached_property
+    def by_slot(self) -> np.ndarray:
+        """The classes of all slots."""
+        classes = np.zeros((2 ** (_SLOT_BITS - _PAGE_BITS), 2**_PAGE_BITS), np.uint8)
+        for number, _, packed in self._pages:
+            classes[number] = np.frombuffer(zlib.decompress(packed), np.uint8)
+        return classes.ravel()
+
+
+def _packed_page(counts: pa.Table) -> pa.Table:
+    classes, n = np.zeros(2**_PAGE_BITS, np.uint8), counts["n"].to_numpy()
+    classes[counts["slot"].to_numpy() % len(classes)] = _frequency_class(n)
+    return pa.table({"page": counts["page"][:1], "n_words": [n.sum()], "classes": [zlib.compress(classes, 1)]})
+
+
 def _screened_entries(texts: DataFrame, counts: DataFrame, threshold: Threshold, group_entries: int) -> DataFrame:
     """The prefix entries that may have a partner, and rows marked ``is_copy`` for later lines of an equal set."""
-    spark, repeated = texts.sparkSession, counts.toArrow()
-    frequencies = np.zeros(2**_SLOT_BITS, np.uint8)
-    frequencies[repeated["slot"].to_numpy()] = _frequency_class(repeated["n"].to_numpy())
+    spark, frequencies = texts.sparkSession, _Frequencies(counts)
     shared_frequencies = spark.sparkContext.broadcast(frequencies)
 
-    n_words = pc.sum(repeated["n"], min_count=0).as_py()
+    n_words = frequencies.n_words
     n_groups = count_groups(spark, n_words - threshold.smallest_partner(n_words), group_entries)
     # A word that could overfill a group is spread over all of them, and passes unscreened.
     spread_class = int(_frequency_class(np.array(group_entries)))
 
     def deal(block: pa.RecordBatch) -> Columns:
-        entries = _prefix_entries(block, shared_frequencies.value, threshold)
+        entries = _prefix_entries(block, shared_frequencies.value.by_slot, threshold)
         is_spread = entries["token"] >> 56 > spread_class
         salts = (mix(entries["id"]) + np.arange(len(entries), dtype=np.uint64)) * is_spread
         return pack(entries, mix(entries["token"] + salts) % n_groups)

@@ -1,6 +1,7 @@
 """The filtered join removes the lines that comparing each with every earlier one removes."""
 
 import random
+import tracemalloc
 
 import pytest
 
@@ -60,5 +61,17 @@ def test_documents_that_lose_every_word_are_dropped(spark):
     assert_kept(drop_similar_lines(docs_of(spark, rows)), [rows[0], (2, "y\n"), (4, None), (5, "")])
 
 
+def test_the_calling_process_never_holds_the_table_of_frequencies(spark):
+    rows = [(1, "a b c d e"), (2, "a b c d")]
+    check(spark, rows)
+    tracemalloc.start()
+    try:
+        check(spark, rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * 2**20
+
+
 def test_no_documents(spark):
     check(spark, [])
