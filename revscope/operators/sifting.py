@@ -17,11 +17,13 @@ def sift(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataF
     """
     n_words = max(limit(rows.sparkSession, MAX_BROADCAST_ROWS), 1)
     code = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(code, 6), F.lit(n_words))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
-    bitmap = listed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word = F.pmod(F.shiftright(code, 12), F.lit(n_words))
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = first.bitwiseOR(second)
+    bitmap = listed.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    is_clear = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) == 0
+    is_clear = F.coalesce("_bits", F.lit(0)).bitwiseAND(mask) != mask
     return marked.where(is_clear).drop("_word", "_bits"), marked.where(~is_clear).drop("_word", "_bits")
 
 
