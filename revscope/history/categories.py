category_activity_rollup: build subtotals in their own tasks

Symptom: On a large history, the tasks that list each category's editors and titles spill to disk.
Evidence: Grouping sets made one task hold every name twice, by year and over all years; on 1.4 million revisions that stage peaked at 189 MB a task and the next at 103 MB.
Fix: Union the two levels, so that a task holds one of them, under a key without the grouping id and with a flag for the kind of name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 911 -> 715 s, shuffle 6.55 -> 6.68 GB, spill 2.25 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 1275 -> 705 MB; at 6 GB of input CPU 5464 -> 3317 s, shuffle 46.01 -> 48.17 GB, spill 21.20 -> 0.00 GB, read 1.76 -> 1.76 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 1023 -> 638 MB; with hot keys, at 1 GB of input CPU 939 -> 671 s, shuffle 6.55 -> 6.68 GB, spill 2.25 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 1275 -> 705 MB.

@@ -48,7 +48,10 @@ def activity_rollup(revisions: DataFrame) -> DataFrame:
         .where(F.col("category").isNotNull() | (F.col("place") > 0))
     )
     names = memberships.select("category", "year", stack_kinds(editor=F.col("editor"), title=F.col("title")))
-    is_title = F.col("kind") == "title"
+    yearly = names.select("name", "category", (F.col("kind") == "title").alias("is_title"), "year")
+    # Each side of a union has tasks of its own. With grouping sets, one task would hold every name twice.
+    with_subtotals = yearly.unionByName(yearly.drop("year"), allowMissingColumns=True)
+    is_title = F.col("is_title")
     has_category, has_year = F.col("category").isNotNull(), F.col("year").isNotNull()
     level = (
         F.when(has_category & has_year, "category_year")
@@ -56,9 +59,8 @@ def activity_rollup(revisions: DataFrame) -> DataFrame:
         .when(has_year, "year")
         .otherwise("total")
     )
-    name = ["category", "kind", "name"]
     return (
-        names.groupingSets([[*name, "year"], name], *name, "year")
+        with_subtotals.groupBy(yearly.columns)
         .count()
         .groupBy("category", "year")
         .agg(

@@ -8,8 +8,8 @@ from tempfile import TemporaryDirectory
 from pyspark.sql import SparkSession
 
 
-def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
-    """The bytes that the tasks of a job write to shuffles."""
+def task_metrics(spark: SparkSession, job: Callable[[], object]) -> list[dict]:
+    """What Spark has counted for each task of a job."""
     jvm, context = spark._jvm, spark._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -28,4 +28,9 @@ def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
         events = [json.loads(line) for line in Path(folder, "job").read_bytes().splitlines()]
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     assert tasks
-    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    return tasks
+
+
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The bytes that the tasks of a job write to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in task_metrics(spark, job))
