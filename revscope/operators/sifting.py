export_history_dumps: render each record once

Symptom: An export went over the whole history six times and built every record's text twice.
Evidence: For 1.4 million revisions it read 8,349,684 rows; the dumps and the result took 26 and 27 CPU s for the same texts, and the quarantine 7 s to find no row.
Fix: Render in one pass into a step that keeps possible copies and unwritable revisions in folders of their own, so that later steps read only their part.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1096 -> 609 s, shuffle 0.16 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 1.98 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4542 -> 2824 s, shuffle 1.09 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 22.45 -> 11.99 GB, longest task 62 -> 49 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1024 -> 596 s, shuffle 0.16 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.00 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,6 +1,6 @@
 """Keeping wide rows out of a shuffle that only a few of their keys need."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from revscope.operators.ranking import first_per_group
 from revscope.operators.sizing import MAX_BROADCAST_ROWS, limit
 
+# Adds rows to one table, partitioned by the named column, and returns all of that table.
+Store = Callable[[DataFrame, str], DataFrame]
 
-def sift(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+_IS_CLEAR = "_is_clear"
+
+
+def sift(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str], store: Store | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split rows, without a shuffle, into those whose keys are surely not listed and those whose keys may be.
 
     The listed keys, which must have the types of the rows' own, are hashed into a bitmap of bounded size, and
     that is broadcast. The fuller it is, the more unlisted keys land in the second part. A key's rows stay together.
+    Each part reads the rows anew, unless there is a ``store`` to write both to in one pass.
     """
     n_words = max(limit(rows.sparkSession, MAX_BROADCAST_ROWS), 1)
     code = F.xxhash64(*keys)
@@ -22,9 +30,14 @@ def sift(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataF
     first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
     mask = first.bitwiseOR(second)
     bitmap = listed.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    joined = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
     is_clear = F.coalesce("_bits", F.lit(0)).bitwiseAND(mask) != mask
-    return marked.where(is_clear).drop("_word", "_bits"), marked.where(~is_clear).drop("_word", "_bits")
+    marked = joined.withColumn(_IS_CLEAR, is_clear).drop("_word", "_bits")
+    return _split(store(marked, _IS_CLEAR) if store else marked)
+
+
+def _split(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return marked.where(F.col(_IS_CLEAR)).drop(_IS_CLEAR), marked.where(~F.col(_IS_CLEAR)).drop(_IS_CLEAR)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,7 +45,16 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
 
 
-def once_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """``first_per_group`` for wide rows whose keys seldom repeat. Reads the keys once and then the rows twice."""
-    single, others = sift(rows, repeated_keys(rows, keys), keys)
-    return single.unionByName(first_per_group(others, keys, order))
+def once_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *, store: Store | None = None
+) -> DataFrame:
+    """``first_per_group`` for wide rows whose keys seldom repeat. Reads the keys once and then the rows twice.
+
+    With a ``store`` it reads the rows once, and the result is a plain scan of what it has stored.
+    """
+    single, others = sift(rows, repeated_keys(rows, keys), keys, store)
+    firsts = first_per_group(others, keys, order)
+    if store is None:
+        return single.unionByName(firsts)
+    single_and_firsts, _ = _split(store(firsts.withColumn(_IS_CLEAR, F.lit(True)), _IS_CLEAR))
+    return single_and_firsts

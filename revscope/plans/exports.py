@@ -7,13 +7,19 @@ from revscope import filesystem
 from revscope.functions.records import FIELDS, LIST_FIELDS
 from revscope.functions.times import year_of
 from revscope.operators.sifting import once_per_key
-from revscope.session import run_together
+from revscope.session import run_together, session_settings
 from revscope.sinks.tables import publish_table
 from revscope.sinks.text import write_records
-from revscope.workspace import materialize
+from revscope.workspace import materialize, output_folder
 
 _UNKNOWN = "?"
 
+_STEP_SETTINGS = {
+    # More than the step's four folders, so that a task need not sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "5",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def record_text() -> Column:
     """A stored revision as its thirteen lines, or null if they would not read back as the same fields.
@@ -55,16 +61,27 @@ def export_history(revisions: DataFrame, out_dir: str) -> DataFrame:
     """Replace ``out_dir/dumps/year=<year or undated>`` and return ``(revision_id, year, record_text)``.
 
     Each revision is written once. Those that cannot be go whole to the table ``out_dir/quarantine``.
+    The texts are rendered once, into a step where the unwritable revisions have folders of their own.
     """
-    history = materialize(once_per_key(revisions, ["revision_id"], [year_of()]))
-    # The texts are many times the size of the columns, so they are rendered where needed and never shuffled.
-    # A filter stays above a generator, which spares it a rendering of its own.
-    text = F.stack(F.lit(1), record_text()).alias("record_text")
-    records = history.select("revision_id", year_of().alias("year"), text)
+    spark = revisions.sparkSession
+    step = output_folder(spark, "step")
+
+    def store(rows: DataFrame, part: str) -> DataFrame:
+        with session_settings(spark, _STEP_SETTINGS):
+            return materialize(rows, part, "is_writable", add_to=step)
+
+    rendered = revisions.select(
+        "revision_id",
+        year_of().alias("year"),
+        record_text().alias("record_text"),
+        F.when(~_is_writable(), F.struct("*")).alias("rejected"),
+    ).withColumn("is_writable", F.col("record_text").isNotNull())
+    history = once_per_key(rendered, ["revision_id"], ["year"], store=store)
+    records = history.select("revision_id", "year", "record_text")
     by_folder = records.withColumn("year", F.coalesce(F.col("year").cast("string"), F.lit("undated")))
-    rejected = history.where(~_is_writable())
+    rejected = history.where(~F.col("is_writable")).select("rejected.*")
     run_together(
-        revisions.sparkSession,
+        spark,
         lambda: write_records(by_folder, filesystem.join(out_dir, "dumps"), partition_by=["year"]),
         lambda: publish_table(rejected, filesystem.join(out_dir, "quarantine")),
     )

@@ -49,14 +49,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str, add_to: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table.
 
     A checkpoint inherits its plan's size estimate, which every join multiplies. A table has a true
     size, so the steps after it are planned from facts, and they read only the columns they need.
+    With ``add_to``, the rows are added to the table in that folder, and all of it is returned.
     """
-    path = output_folder(rows.sparkSession, "step")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    path = add_to or output_folder(rows.sparkSession, "step")
+    rows.write.partitionBy(*partition_by).parquet(path, mode="append" if add_to else None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

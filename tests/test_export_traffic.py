@@ -1,12 +1,14 @@
-"""An export writes each record's text to its dump and nowhere else."""
+"""An export renders the history in one pass, and shuffles only its copies."""
 
 import random
+from datetime import datetime
 
 from revscope.plans.exports import export_history
+from revscope.sinks.tables import publish_table
 from revscope.sources.log_text import read_records
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.made_up import history_of
-from tests.traffic import bytes_shuffled
+from tests.traffic import bytes_shuffled, rows_scanned
 
 
 def test_only_copies_are_shuffled_whole(spark, tmp_path):
@@ -20,3 +22,40 @@ def test_only_copies_are_shuffled_whole(spark, tmp_path):
     dumped = read_records(spark, str(tmp_path / "dumps" / "year=2012"))
     assert sorted(rows_of(dumped)) == sorted((row.record_text,) for row in rows)
     assert n_bytes < sum(map(len, comments)) / 10
+
+
+def test_the_history_is_read_whole_once_and_the_quarantine_reads_only_its_own_rows(spark, tmp_path):
+    history = history_of(spark, *[{}] * 299, {"title": "Two words"})
+    history = publish_table(history.union(history.where("revision_id < 4")), str(tmp_path / "history"))
+    # The ids and the rows of the history, then the texts for the dumps and for the result.
+    assert rows_scanned(spark, lambda: export_history(history, str(tmp_path)).collect()) < 4.1 * 300
+
+
+def test_of_rows_with_one_id_the_earliest_year_is_exported_or_quarantined_whole(spark, tmp_path):
+    earlier = datetime(2011, 1, 1)
+    # Made-up damage: missing and clashing ids, missing names and a line break in a comment.
+    history = history_of(
+        spark,
+        {"revision_id": None},
+        {"revision_id": None, "edited_at": None},
+        {"revision_id": 1, "title": ""},
+        {"revision_id": 1, "edited_at": earlier},
+        {"revision_id": 2},
+        {"revision_id": 2, "edited_at": earlier, "comment_text": "a\nb", "images": [None, ""], "text_size": 7},
+        {"revision_id": 3, "editor": None, "text_size": 7},
+    )
+    records = export_history(history.union(history), str(tmp_path))
+    assert_same_rows(
+        rows_of(records.selectExpr("revision_id", "year", "record_text IS NOT NULL")),
+        [(None, None, True), (1, 2011, True), (2, 2011, False), (3, 2012, False)],
+    )
+    dumped = read_records(spark, str(tmp_path / "dumps" / "year=*"))
+    assert rows_of(dumped) == rows_of(records.select("record_text").dropna())
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert (quarantine.dtypes, rows_of(quarantine)) == (history.dtypes, rows_of(history.where("text_size = 7")))
+
+
+def test_an_empty_history_replaces_earlier_output(spark, tmp_path):
+    export_history(history_of(spark, {}, {"title": ""}), str(tmp_path))
+    assert export_history(history_of(spark), str(tmp_path)).isEmpty()
+    assert not list(tmp_path.glob("dumps/year=*")) and spark.read.parquet(str(tmp_path / "quarantine")).isEmpty()

@@ -34,3 +34,8 @@ def task_metrics(spark: SparkSession, job: Callable[[], object]) -> list[dict]:
 def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     """The bytes that the tasks of a job write to shuffles."""
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in task_metrics(spark, job))
+
+
+def rows_scanned(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that the tasks of a job read from files, its own steps included."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, job))
