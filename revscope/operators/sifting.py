merge_log_into_revisions: find the contested ids once

Symptom: A merge scanned the history five times and the table it had just written three times more.
Evidence: For 1.8 million input rows it read 13,521,266, and it shuffled all the history's ids anew to find copies, updates and replaced rows.
Fix: Count the ids of history and log in one pass and store those that repeat; all three steps use that list, and the result reads a new table once while corrections are few.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 810 -> 689 s, shuffle 0.61 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 3.63 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 3665 -> 2827 s, shuffle 3.83 -> 1.65 GB, spill 0.83 -> 0.85 GB, read 26.49 -> 21.90 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 1107 -> 772 MB; with hot keys, at 1 GB of input CPU 833 -> 659 s, shuffle 0.61 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 3.63 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -40,19 +40,33 @@ def _split(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where(F.col(_IS_CLEAR)).drop(_IS_CLEAR), marked.where(~F.col(_IS_CLEAR)).drop(_IS_CLEAR)
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that more than one row has."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
+def without_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join for wide rows. Counts the listed keys, and reads the rows once if they are few and else twice."""
+    if listed.count() <= limit(rows.sparkSession, MAX_BROADCAST_ROWS):
+        return rows.join(F.broadcast(listed), list(keys), "left_anti").select(rows.columns)
+    clear, doubtful = sift(rows, listed, keys)
+    return clear.unionByName(doubtful.join(listed, list(keys), "left_anti"))
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """The keys that more than one row has, with any aggregates over their rows."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("_n"), *measures).where("_n > 1").drop("_n")
 
 
 def once_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *, store: Store | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    repeated: DataFrame | None = None,
+    store: Store | None = None,
 ) -> DataFrame:
     """``first_per_group`` for wide rows whose keys seldom repeat. Reads the keys once and then the rows twice.
 
     With a ``store`` it reads the rows once, and the result is a plain scan of what it has stored.
+    A caller that already has the ``repeated`` keys spares it the reading of the keys.
     """
-    single, others = sift(rows, repeated_keys(rows, keys), keys, store)
+    single, others = sift(rows, repeated_keys(rows, keys) if repeated is None else repeated, keys, store)
     firsts = first_per_group(others, keys, order)
     if store is None:
         return single.unionByName(firsts)

@@ -10,19 +10,38 @@ from revscope.operators.ranking import first_per_group
 from revscope.operators.sifting import once_per_key, repeated_keys, sift
 from revscope.session import run_together
 from revscope.sinks.tables import VersionedTable, publish_table
+from revscope.workspace import materialize
 
 
-def log_changes(revisions: DataFrame, log: DataFrame) -> DataFrame:
+def contested_ids(revisions: DataFrame, log: DataFrame) -> DataFrame:
+    """Each ``revision_id`` that occurs more than once in the history and the log together.
+
+    ``is_stored`` and ``is_delivered`` say which of them have it, and ``has_copies`` whether the history repeats it.
+    """
+    stored = revisions.select("revision_id", F.lit(True).alias("in_history"))
+    delivered = parse_edits(log, "revision_id").dropna().withColumn("in_history", F.lit(False))
+    n_stored = F.count_if("in_history")
+    return repeated_keys(
+        stored.union(delivered),
+        ["revision_id"],
+        (n_stored > 0).alias("is_stored"),
+        (F.count("*") > n_stored).alias("is_delivered"),
+        (n_stored > 1).alias("has_copies"),
+    )
+
+
+def log_changes(revisions: DataFrame, log: DataFrame, contested: DataFrame | None = None) -> DataFrame:
     """The last delivery of each revision in the log, in the history's columns, with a ``status``.
 
-    It is ``updated`` if the history has that revision, and else ``inserted``. Only the history's ids are read.
+    It is ``updated`` if the history has that revision, and else ``inserted``. Only the history's ids are read,
+    and not even those if the caller passes the ``contested_ids``.
     A new revision that was delivered once has no rival, and so needs no shuffle.
     """
     columns = _stored_columns(revisions)
     changes = parse_edits(log, *columns, "record_id").where(F.col("revision_id").isNotNull())
-    known = revisions.select("revision_id").distinct()
-    contested = repeated_keys(parse_edits(log, "revision_id").union(known), ["revision_id"])
-    new, others = sift(changes, contested.select(F.col("revision_id").cast("bigint")), ["revision_id"])
+    delivered = (contested_ids(revisions, log) if contested is None else contested).where("is_delivered")
+    known = delivered.where("is_stored").select("revision_id")
+    new, others = sift(changes, _ids_for(changes, delivered), ["revision_id"])
     winners = first_per_group(others, ["revision_id"], [F.desc("record_id")])
     judged = winners.join(known.withColumn("status", F.lit("updated")), "revision_id", "left")
     return judged.unionByName(new, allowMissingColumns=True).select(*columns, "status").fillna({"status": "inserted"})
@@ -32,6 +51,11 @@ def _stored_columns(revisions: DataFrame) -> list[str]:
     return [name for name in revisions.columns if name in FIELDS]
 
 
+def _ids_for(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The listed ids in the type of the rows' own, as sifting needs them."""
+    return listed.select(F.col("revision_id").cast(rows.schema["revision_id"].dataType))
+
+
 def unmergeable_records(log: DataFrame) -> DataFrame:
     """The records that cannot be tied to a revision, with the ``reason``."""
     reason = F.when(~F.col("is_valid"), "short_header").when(F.col("revision_id").isNull(), "no_revision_id")
@@ -48,12 +72,18 @@ def run_merge(revisions: DataFrame, log: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = log.sparkSession
     table = VersionedTable(spark, filesystem.join(out_dir, "revisions"))
+    contested = materialize(contested_ids(revisions, log))
+    replaced = None
     if not table.exists:
-        once = once_per_key(revisions.select(_stored_columns(revisions)), ["revision_id"], ["edited_at"])
+        history = revisions.select(_stored_columns(revisions))
+        copied = _ids_for(history, contested.where("has_copies"))
+        once = once_per_key(history, ["revision_id"], ["edited_at"], repeated=copied)
         table.replace(once.withColumn("status", F.lit("kept")))
+        # Known only for a new table: an older one may hold rows and changes that ``revisions`` lacks.
+        replaced = contested.where("is_stored AND is_delivered").select("revision_id")
     run_together(
         spark,
-        lambda: table.upsert(log_changes(revisions, log), ["revision_id"]),
+        lambda: table.upsert(log_changes(revisions, log, contested), ["revision_id"]),
         lambda: publish_table(unmergeable_records(log), filesystem.join(out_dir, "quarantine")),
     )
-    return table.read()
+    return table.read(replaced=replaced)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from revscope import filesystem
 from revscope.operators.frames import union_all
-from revscope.operators.sifting import sift
+from revscope.operators.sifting import sift, without_keys
 from revscope.operators.sizing import MIN_SIFTED_BYTES, limit
 
 # Layers are folded at least this many at a time.
@@ -75,15 +75,17 @@ class VersionedTable:
         if not self.exists:
             self._publish(schema=schema.jsonValue())
 
-    def read(self, where: Column | None = None) -> DataFrame:
+    def read(self, where: Column | None = None, *, replaced: DataFrame | None = None) -> DataFrame:
         """The rows as of the newest commit that this object has found or made.
 
         ``where`` is applied in the scan of every layer. If it holds for a row, it must also hold for
-        the rows that have replaced it.
+        the rows that have replaced it. A caller that knows exactly which keys of the oldest layer have
+        been ``replaced``, none of them null, can pass them and so spare the search for them.
         """
         if not self.exists:
             raise FileNotFoundError(f"no table has been committed at {self._root}")
-        return self._merged(self._commit.layers, StructType.fromJson(self._commit.schema), self._commit.keys, where)
+        schema = StructType.fromJson(self._commit.schema)
+        return self._merged(self._commit.layers, schema, self._commit.keys, where, replaced)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows``, which may be derived from ``read()``, the whole table.
@@ -110,14 +112,19 @@ class VersionedTable:
         self._publish(schema=rows.schema.jsonValue(), keys=list(keys), layers=layers, last_stream_batch=last)
 
     def _merged(
-        self, names: Sequence[str], schema: StructType, keys: Sequence[str], where: Column | None = None
+        self,
+        names: Sequence[str],
+        schema: StructType,
+        keys: Sequence[str],
+        where: Column | None = None,
+        replaced: DataFrame | None = None,
     ) -> DataFrame:
         reader = self._spark.read.schema(schema)
         layers = [reader.parquet(filesystem.join(self._root, name)) for name in names] or [reader.parquet()]
         changed_bytes = sum(filesystem.size(self._spark, filesystem.join(self._root, name)) for name in names[1:])
         has_many_changes = changed_bytes >= limit(self._spark, MIN_SIFTED_BYTES)
         chosen = [layer if where is None else layer.where(where) for layer in layers]
-        return _newest_per_key(chosen, keys, has_many_changes)
+        return _newest_per_key(chosen, keys, has_many_changes, replaced)
 
     def _write(self, rows: DataFrame) -> str:
         layer = self._folders.new_name()
@@ -138,7 +145,9 @@ class VersionedTable:
         return _Commit(**json.loads(filesystem.read_text(self._spark, path))) if path else _Commit()
 
 
-def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str], has_many_changes: bool) -> DataFrame:
+def _newest_per_key(
+    layers: Sequence[DataFrame], keys: Sequence[str], has_many_changes: bool, replaced: DataFrame | None
+) -> DataFrame:
     """The base is only filtered by the changed keys, so while those are few it is read without a shuffle.
 
     Once they are many, just the rows that they may have replaced are shuffled.
@@ -147,10 +156,13 @@ def _newest_per_key(layers: Sequence[DataFrame], keys: Sequence[str], has_many_c
     if not above:
         return base
     changes = union_all(layer.withColumn("_layer", F.lit(height)) for height, layer in enumerate(above))
-    same_key = reduce(operator.and_, (F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys))
-    replaced = base.select(*keys).alias("old").join(changes.alias("new"), same_key, "left_semi")
-    *untouched, doubtful = sift(base, replaced, keys) if has_many_changes else [base]
-    unchanged = union_all([*untouched, doubtful.alias("old").join(changes.alias("new"), same_key, "left_anti")])
+    if replaced is None:
+        same_key = reduce(operator.and_, (F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys))
+        replaced = base.select(*keys).alias("old").join(changes.alias("new"), same_key, "left_semi")
+        *untouched, doubtful = sift(base, replaced, keys) if has_many_changes else [base]
+        unchanged = union_all([*untouched, doubtful.alias("old").join(changes.alias("new"), same_key, "left_anti")])
+    else:
+        unchanged = without_keys(base, replaced, keys)
     if len(above) > 1:
         newest_first = Window.partitionBy(*keys).orderBy(F.desc("_layer"))
         changes = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")

@@ -4,10 +4,13 @@ import random
 
 import pytest
 
-from revscope.plans.merge import run_merge
+from revscope.operators import sizing
+from revscope.plans.merge import log_changes, run_merge
 from revscope.session import session_settings
+from revscope.sinks.tables import VersionedTable, publish_table
+from tests.compare import assert_same_rows, rows_of
 from tests.made_up import history_of, log_of, record
-from tests.traffic import bytes_shuffled
+from tests.traffic import bytes_shuffled, rows_scanned
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -25,3 +28,36 @@ def test_only_copies_and_corrections_are_shuffled_whole(spark, tmp_path):
         zip(comments.values(), ["kept"] * 297 + ["updated"] * 3 + ["inserted"] * 300)
     )
     assert n_bytes < sum(map(len, comments.values())) / 10
+
+
+def test_the_ids_are_read_once_for_copies_changes_and_the_result(spark, tmp_path):
+    history = publish_table(history_of(spark, *[{}] * 1000), str(tmp_path / "history"))
+    log = log_of(spark, record(revision_id=1), record(revision_id=1001))
+    with session_settings(spark, {sizing.MIN_SIFTED_BYTES: "0"}):
+        n_rows = rows_scanned(spark, lambda: run_merge(history, log, str(tmp_path)).collect())
+    # The history's ids, its rows with and without copies, and the table.
+    assert n_rows < 4.1 * 1000
+
+
+@pytest.mark.parametrize("max_broadcast_rows", ["1", "1000"], ids=["many_corrections", "few_corrections"])
+def test_missing_and_repeated_ids_are_merged_to_one_row_each(spark, tmp_path, max_broadcast_rows):
+    ids = [None, None, 1, 2, 2, 3, 4, 4]
+    history = history_of(spark, *[{"revision_id": number, "editor": f"H{n}"} for n, number in enumerate(ids)])
+    # Made-up records, the last five of them damaged.
+    texts = [record(revision_id=number, editor=f"L{n}") for n, number in enumerate([3, 4, 4, 5, 6, 6, "x", "x"])]
+    log = log_of(spark, *texts, None, "", "REVISION 1 1")
+    with session_settings(spark, {sizing.MAX_BROADCAST_ROWS: max_broadcast_rows}):
+        merged = run_merge(history, log, str(tmp_path))
+    kept = [(None, "H0", "kept"), (1, "H2", "kept"), (2, "H3", "kept")]
+    changed = [(3, "L0", "updated"), (4, "L2", "updated"), (5, "L3", "inserted"), (6, "L5", "inserted")]
+    shown = ["revision_id", "editor", "status"]
+    assert_same_rows(rows_of(merged.select(shown)), kept + changed)
+    assert rows_of(log_changes(history, log).select(shown)) == changed
+    assert rows_of(VersionedTable(spark, str(tmp_path / "revisions")).read()) == rows_of(merged)
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 5
+
+
+def test_a_later_merge_replaces_rows_that_its_history_does_not_have(spark, tmp_path):
+    run_merge(history_of(spark, {}, {}, {}), log_of(spark, record(revision_id=1, editor="Bob")), str(tmp_path))
+    merged = run_merge(history_of(spark), log_of(spark, record(revision_id=2, editor="Cy")), str(tmp_path))
+    assert rows_of(merged.select("revision_id", "editor")) == [(1, "Bob"), (2, "Cy"), (3, "Ann")]
