export_history_dumps: sort each file of copies in its own task

Symptom: When one revision was repeated very often, the step that drops copies held more in a task than it needed to.
Evidence: Stored copies compress so well that Spark packed several of their files into one task, which then sorted them all.
Fix: Read those files one to a task, so that a task sorts only the copies of one input split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1096 -> 609 s, shuffle 0.16 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 1.98 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4542 -> 2824 s, shuffle 1.09 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 22.45 -> 11.99 GB, longest task 62 -> 49 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1024 -> 596 s, shuffle 0.16 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.00 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revscope.operators.ranking import first_per_group
 from revscope.operators.sizing import MAX_BROADCAST_ROWS, limit
+from revscope.session import session_settings
 
 # Adds rows to one table, partitioned by the named column, and returns all of that table.
 Store = Callable[[DataFrame, str], DataFrame]
@@ -70,5 +71,8 @@ def once_per_key(
     firsts = first_per_group(others, keys, order)
     if store is None:
         return single.unionByName(firsts)
-    single_and_firsts, _ = _split(store(firsts.withColumn(_IS_CLEAR, F.lit(True)), _IS_CLEAR))
+    # A task for each file of doubtful rows. Copies compress so well that one task would be given many files to sort.
+    split_bytes = rows.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
+    with session_settings(rows.sparkSession, {"spark.sql.files.openCostInBytes": split_bytes}):
+        single_and_firsts, _ = _split(store(firsts.withColumn(_IS_CLEAR, F.lit(True)), _IS_CLEAR))
     return single_and_firsts

@@ -4,11 +4,12 @@ import random
 from datetime import datetime
 
 from revscope.plans.exports import export_history
+from revscope.session import session_settings
 from revscope.sinks.tables import publish_table
 from revscope.sources.log_text import read_records
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import history_of
-from tests.traffic import bytes_shuffled, rows_scanned
+from tests.traffic import bytes_shuffled, rows_scanned, task_metrics
 
 
 def test_only_copies_are_shuffled_whole(spark, tmp_path):
@@ -31,6 +32,13 @@ def test_the_history_is_read_whole_once_and_the_quarantine_reads_only_its_own_ro
     assert rows_scanned(spark, lambda: export_history(history, str(tmp_path)).collect()) < 4.1 * 300
 
 
+def test_the_copies_of_one_revision_are_not_gathered_in_one_task(spark, tmp_path):
+    history = spark.range(800, numPartitions=8).crossJoin(history_of(spark, {}).hint("broadcast")).drop("id")
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        tasks = task_metrics(spark, lambda: export_history(history, str(tmp_path)))
+    assert max(task["Input Metrics"]["Records Read"] for task in tasks) == 100
+
+
 def test_of_rows_with_one_id_the_earliest_year_is_exported_or_quarantined_whole(spark, tmp_path):
     earlier = datetime(2011, 1, 1)
     # Made-up damage: missing and clashing ids, missing names and a line break in a comment.
